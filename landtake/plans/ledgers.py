@@ -97,7 +97,7 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) ->
 
 def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
                 cfg: AssessmentConfig = AssessmentConfig(), pieces: DataFrame | None = None,
-                with_geometry: bool = True) -> DataFrame:
+                with_geometry: bool = True, with_outline: bool = False) -> DataFrame:
     """Ledger of every parcel of a land class the corridor touches (fields or ponds).
 
     Columns are ``LAND_COLUMNS`` and, with ``with_geometry``, ``geom``: the clipped part as a
@@ -119,7 +119,7 @@ def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
         .withColumnRenamed("t_type", "type")
         .withColumnRenamed("o_id", "id")
     )
-    cols = LAND_COLUMNS + (["geom"] if with_geometry else [])
+    cols = LAND_COLUMNS + (["geom"] if with_geometry else []) + (["outline"] if with_outline else [])
     return priced.select(*cols)
 
 
