@@ -115,6 +115,11 @@ def outside_range(geom: ColumnOrName, xmin, ymin, xmax, ymax) -> Column:
     return _call("geom_outside_range", geom, _lit(xmin), _lit(ymin), _lit(xmax), _lit(ymax))
 
 
+def cell_share(geoms: ColumnOrName, xmin, ymin, xmax, ymax) -> Column:
+    """Struct(area, chi, left, bottom, corner) of the union of ``geoms`` within one grid cell."""
+    return _call("geom_cell_share", geoms, _lit(xmin), _lit(ymin), _lit(xmax), _lit(ymax))
+
+
 def _lit(v) -> Column:
     if isinstance(v, Column):
         return v

@@ -61,6 +61,16 @@ CONTACT_TYPE = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("points", T.IntegerType())]
 )
 
+CELL_SHARE_TYPE = T.StructType(
+    [
+        T.StructField("area", T.DoubleType()),
+        T.StructField("chi", T.IntegerType()),
+        T.StructField("left", T.IntegerType()),
+        T.StructField("bottom", T.IntegerType()),
+        T.StructField("corner", T.IntegerType()),
+    ]
+)
+
 CELL_TYPE = T.StructType([T.StructField("cx", T.LongType()), T.StructField("cy", T.LongType())])
 
 # SQL function name -> (nested Java class, return type)
@@ -85,6 +95,7 @@ FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geom_is_usable_polygon": ("IsUsablePolygon", T.BooleanType()),
     "geom_outside_range": ("OutsideRange", T.BooleanType()),
     "geom_covered_by": ("CoveredBy", T.BooleanType()),
+    "geom_cell_share": ("CellShare", CELL_SHARE_TYPE),
 }
 
 

@@ -102,3 +102,54 @@ def candidate_pairs(
         & (F.col("ymax") >= F.col("r_ymin") - m)
     )
     return joined.drop("_level", "_cx", "_cy")
+
+
+def _own_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size: float,
+               max_cells: int) -> Column:
+    level = F.lit(LEVELS - 1)
+    for k in reversed(range(LEVELS - 1)):
+        size = cell_size * LEVEL_FACTOR**k
+        level = F.when(_span(xmin, xmax, size) * _span(ymin, ymax, size) <= max_cells, F.lit(k)).otherwise(level)
+    return level
+
+
+def _explode_levels(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column, own: str,
+                    cell_size: float) -> DataFrame:
+    """Replicates rows to their box cells at their own level and every coarser one."""
+    lv = F.explode(F.sequence(F.col(own), F.lit(LEVELS - 1)))
+    out = df.withColumn("_level", lv)
+    size = F.lit(cell_size) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_level"))
+    return (
+        out.withColumn("_cx", F.explode(F.sequence(F.floor(x0 / size), F.floor(x1 / size))))
+        .withColumn("_cy", F.explode(F.sequence(F.floor(y0 / size), F.floor(y1 / size))))
+    )
+
+
+def box_pairs(left: DataFrame, right: DataFrame, cell_size: float, margin: float = 0.0,
+              max_cells: int = 64) -> DataFrame:
+    """Every left x right pair whose boxes overlap (right box grown by ``margin``), exactly once.
+
+    Left rows carry ``xmin..ymax``, right rows ``r_xmin..r_ymax``. Each side picks its own grid
+    level from its box and is replicated to its box cells at that level and all coarser ones; a
+    pair is kept only at the coarser of the two levels and only in the cell holding the
+    lower-left corner of the two boxes' overlap, so no pair is emitted twice and no
+    de-duplication shuffle is needed.
+    """
+    m = F.lit(float(margin))
+    lhs = left.filter(F.col("xmin").isNotNull()).withColumn(
+        "_la", _own_level(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), cell_size, max_cells))
+    rx0, ry0 = F.col("r_xmin") - m, F.col("r_ymin") - m
+    rx1, ry1 = F.col("r_xmax") + m, F.col("r_ymax") + m
+    rhs = right.filter(F.col("r_xmin").isNotNull()).withColumn("_lb", _own_level(rx0, ry0, rx1, ry1, cell_size, max_cells))
+    lc = _explode_levels(lhs, F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), "_la", cell_size)
+    rc = _explode_levels(rhs, rx0, ry0, rx1, ry1, "_lb", cell_size)
+    joined = lc.join(rc, ["_level", "_cx", "_cy"], "inner")
+    size = F.lit(cell_size) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_level"))
+    keep = (
+        (F.col("_level") == F.greatest("_la", "_lb"))
+        & (F.col("xmin") <= rx1) & (F.col("xmax") >= rx0)
+        & (F.col("ymin") <= ry1) & (F.col("ymax") >= ry0)
+        & (F.col("_cx") == F.floor(F.greatest(F.col("xmin"), rx0) / size))
+        & (F.col("_cy") == F.floor(F.greatest(F.col("ymin"), ry0) / size))
+    )
+    return joined.filter(keep).drop("_level", "_cx", "_cy", "_la", "_lb")

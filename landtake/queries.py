@@ -255,3 +255,40 @@ def owner_totals_report(spark: SparkSession, base: str) -> DataFrame:
 
 def full_assessment(spark: SparkSession, base: str) -> DataFrame:
     return assessment.full_assessment(_in(spark, base), f"{output_root(spark)}/assessments", CFG)
+
+
+# Networks, clusters and the dissolved corridor ---------------------------------------------------
+
+def road_intersections(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.road_intersections(_in(spark, base), CFG)
+
+
+def road_network_components(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.road_network_components(_in(spark, base), CFG)
+
+
+def adjacent_house_clusters(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.adjacent_house_clusters(_in(spark, base), 5.0, CFG)
+
+
+def overlapping_parcels(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.overlapping_parcels(_in(spark, base), CFG)
+
+
+def corridor_area(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.corridor_area(_in(spark, base), CFG)
+
+
+def approx_corridor_area(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.approx_corridor_area(_in(spark, base), CFG)
+
+
+def corridor_parts(spark: SparkSession, base: str) -> DataFrame:
+    from landtake.plans import networks
+    return networks.corridor_parts(_in(spark, base), CFG)
