@@ -159,18 +159,9 @@ def footprint_areas(footprints: DataFrame, nums: DataFrame) -> DataFrame:
     )
 
 
-def house_ledger(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
-                 pieces: DataFrame | None = None, with_geometry: bool = True) -> DataFrame:
-    """Ledger of every registered building in a compound the corridor touches.
-
-    Columns are ``HOUSE_COLUMNS`` and, with ``with_geometry``, ``geom``: the whole footprint.
-    """
-    pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
-    footprints = inputs.house_footprints
-    compounds = touched_compound_codes(footprints, pieces, cfg)
-    houses = register_side(expand_compounds(compounds, inputs.house_register, cfg.compound_prefix),
-                           with_floor=True)
-    areas = footprint_areas(footprints, houses.select("num"))
+def price_houses(houses: DataFrame, areas: DataFrame, inputs: Inputs,
+                 cfg: AssessmentConfig = AssessmentConfig(), with_geometry: bool = True) -> DataFrame:
+    """Prices register rows (``register_side`` form with floor) given ``num, geom, area``."""
     joined = enrich(houses.join(areas, "num", "left"), inputs.house_types, inputs.owners)
     priced = (
         joined.withColumn("area_money",
@@ -185,6 +176,21 @@ def house_ledger(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
     return priced.select(*cols)
 
 
+def house_ledger(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
+                 pieces: DataFrame | None = None, with_geometry: bool = True) -> DataFrame:
+    """Ledger of every registered building in a compound the corridor touches.
+
+    Columns are ``HOUSE_COLUMNS`` and, with ``with_geometry``, ``geom``: the whole footprint.
+    """
+    pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
+    footprints = inputs.house_footprints
+    compounds = touched_compound_codes(footprints, pieces, cfg)
+    houses = register_side(expand_compounds(compounds, inputs.house_register, cfg.compound_prefix),
+                           with_floor=True)
+    areas = footprint_areas(footprints, houses.select("num"))
+    return price_houses(houses, areas, inputs, cfg, with_geometry)
+
+
 def ledger(inputs: Inputs, asset: str, cfg: AssessmentConfig = AssessmentConfig(),
            pieces: DataFrame | None = None, with_geometry: bool = False) -> DataFrame:
     """The ledger of one asset class by name: 'field', 'pond' or 'house'."""

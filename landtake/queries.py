@@ -292,3 +292,13 @@ def approx_corridor_area(spark: SparkSession, base: str) -> DataFrame:
 def corridor_parts(spark: SparkSession, base: str) -> DataFrame:
     from landtake.plans import networks
     return networks.corridor_parts(_in(spark, base), CFG)
+
+
+def field_ledger_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merges the field ledger into a newly created stored table; every number is an insert."""
+    import uuid
+
+    from landtake.plans.merge import merge_ledger
+
+    led = L.land_ledger(_in(spark, base), L.FIELD, CFG, with_geometry=True)
+    return merge_ledger(spark, led, f"{output_root(spark)}/stored/{uuid.uuid4().hex}")
