@@ -50,3 +50,33 @@ def fault_summary(inputs: Inputs) -> DataFrame:
         parts.append(f.select(F.lit(asset).alias("class"), F.explode(reasons).alias("reason")))
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.groupBy("class", "reason").agg(F.count(F.lit(1)).alias("faults"))
+
+
+# Reference SQL of the fault reports, over the input tables as views of the same names.
+def _faults(register: str, tariffs: str, layer: str) -> str:
+    return f"""
+SELECT r.num, o.id AS id, t.type AS type, (g.num IS NOT NULL) AS has_geom
+FROM {register} r
+LEFT JOIN {tariffs} t ON r.type = t.type
+LEFT JOIN owners o ON r.id = o.id
+LEFT JOIN (SELECT DISTINCT num FROM {layer} WHERE geom IS NOT NULL AND num IS NOT NULL) g ON g.num = r.num
+WHERE o.id IS NULL OR t.type IS NULL OR g.num IS NULL
+"""
+
+
+FIELD_FAULTS_SQL = _faults("field_register", "field_types", "field_parcels")
+POND_FAULTS_SQL = _faults("pond_register", "pond_types", "pond_parcels")
+HOUSE_FAULTS_SQL = _faults("house_register", "house_types", "house_footprints")
+
+FAULT_SUMMARY_SQL = f"""
+WITH f AS (
+  SELECT 'field' AS class, * FROM ({FIELD_FAULTS_SQL})
+  UNION ALL SELECT 'pond', * FROM ({POND_FAULTS_SQL})
+  UNION ALL SELECT 'house', * FROM ({HOUSE_FAULTS_SQL})
+), r AS (
+  SELECT class, 'no_owner' AS reason FROM f WHERE id IS NULL
+  UNION ALL SELECT class, 'no_tariff' FROM f WHERE type IS NULL
+  UNION ALL SELECT class, 'no_geometry' FROM f WHERE NOT has_geom
+)
+SELECT class, reason, count(*) AS faults FROM r GROUP BY class, reason
+"""

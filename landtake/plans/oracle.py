@@ -1,111 +1,21 @@
-"""Reference SQL for the checks that need no geometry, as plain statements over the input tables.
+"""Reference SQL of the checks that need no geometry, by query name.
 
-Each statement reads the input tables as views named after them and returns exactly the rows of
-the query of the same name. Tests run them in DuckDB and compare with the Spark jobs.
+The statements live beside their queries; each reads the input tables as views named after them
+and returns exactly the rows of the query of the same name.
 """
 
 from __future__ import annotations
 
-
-def _faults(register: str, tariffs: str, layer: str) -> str:
-    return f"""
-SELECT r.num, o.id AS id, t.type AS type, (g.num IS NOT NULL) AS has_geom
-FROM {register} r
-LEFT JOIN {tariffs} t ON r.type = t.type
-LEFT JOIN owners o ON r.id = o.id
-LEFT JOIN (SELECT DISTINCT num FROM {layer} WHERE geom IS NOT NULL AND num IS NOT NULL) g ON g.num = r.num
-WHERE o.id IS NULL OR t.type IS NULL OR g.num IS NULL
-"""
-
-
-FIELD_FAULTS_SQL = _faults("field_register", "field_types", "field_parcels")
-POND_FAULTS_SQL = _faults("pond_register", "pond_types", "pond_parcels")
-HOUSE_FAULTS_SQL = _faults("house_register", "house_types", "house_footprints")
-
-FAULT_SUMMARY_SQL = f"""
-WITH f AS (
-  SELECT 'field' AS class, * FROM ({FIELD_FAULTS_SQL})
-  UNION ALL SELECT 'pond', * FROM ({POND_FAULTS_SQL})
-  UNION ALL SELECT 'house', * FROM ({HOUSE_FAULTS_SQL})
-), r AS (
-  SELECT class, 'no_owner' AS reason FROM f WHERE id IS NULL
-  UNION ALL SELECT class, 'no_tariff' FROM f WHERE type IS NULL
-  UNION ALL SELECT class, 'no_geometry' FROM f WHERE NOT has_geom
-)
-SELECT class, reason, count(*) AS faults FROM r GROUP BY class, reason
-"""
-
-TYPE_USAGE_SQL = """
-SELECT 'field' AS class, r.type, count(*) AS assets, bool_or(t.type IS NOT NULL) AS known,
-       bool_or(t.price IS NOT NULL) AS priced
-FROM field_register r LEFT JOIN field_types t ON r.type = t.type GROUP BY r.type
-UNION ALL
-SELECT 'pond', r.type, count(*), bool_or(t.type IS NOT NULL), bool_or(t.price IS NOT NULL)
-FROM pond_register r LEFT JOIN pond_types t ON r.type = t.type GROUP BY r.type
-UNION ALL
-SELECT 'house', r.type, count(*), bool_or(t.type IS NOT NULL), bool_or(t.price IS NOT NULL)
-FROM house_register r LEFT JOIN house_types t ON r.type = t.type GROUP BY r.type
-"""
-
-OWNER_ASSET_COUNTS_SQL = """
-SELECT o.id,
-  (SELECT count(*) FROM field_register r WHERE r.id = o.id) AS fields,
-  (SELECT count(*) FROM pond_register r WHERE r.id = o.id) AS ponds,
-  (SELECT count(*) FROM house_register r WHERE r.id = o.id) AS houses
-FROM owners o
-"""
-
-
-def _coverage(cls: str, register: str, layer: str) -> str:
-    return f"""
-SELECT '{cls}' AS class,
-  (SELECT count(DISTINCT num) FROM {register} WHERE num IN (SELECT num FROM {layer} WHERE geom IS NOT NULL)) AS both,
-  (SELECT count(DISTINCT num) FROM {register} WHERE num NOT IN (SELECT num FROM {layer} WHERE geom IS NOT NULL AND num IS NOT NULL)) AS register_only,
-  (SELECT count(DISTINCT num) FROM {layer} WHERE num IS NOT NULL AND num NOT IN (SELECT num FROM {register})) AS layer_only,
-  (SELECT count(*) FROM {layer} WHERE num IS NULL) AS null_num_rows
-"""
-
-
-REGISTER_GEOMETRY_COVERAGE_SQL = " UNION ALL ".join([
-    _coverage("field", "field_register", "field_parcels"),
-    _coverage("pond", "pond_register", "pond_parcels"),
-    _coverage("house", "house_register", "house_footprints"),
-])
-
-
-def _unregistered(layer: str, register: str) -> str:
-    return f"""
-SELECT '{layer}' AS layer, num, count(*) AS rows FROM {layer}
-WHERE num IS NOT NULL AND num NOT IN (SELECT num FROM {register}) GROUP BY num
-"""
-
-
-UNREGISTERED_GEOMETRIES_SQL = " UNION ALL ".join([
-    _unregistered("field_parcels", "field_register"),
-    _unregistered("pond_parcels", "pond_register"),
-    _unregistered("house_footprints", "house_register"),
-])
-
-
-def _duplicates(layer: str) -> str:
-    return f"""
-SELECT '{layer}' AS layer, num, count(*) AS rows, count(DISTINCT geom) AS outlines FROM {layer}
-WHERE num IS NOT NULL GROUP BY num HAVING count(*) >= 2
-"""
-
-
-DUPLICATE_GEOMETRY_NUMS_SQL = " UNION ALL ".join(
-    _duplicates(x) for x in ("field_parcels", "pond_parcels", "house_footprints")
-)
+from landtake.plans import faults, registers
 
 STATEMENTS = {
-    "field_faults": FIELD_FAULTS_SQL,
-    "pond_faults": POND_FAULTS_SQL,
-    "house_faults": HOUSE_FAULTS_SQL,
-    "fault_summary": FAULT_SUMMARY_SQL,
-    "type_usage": TYPE_USAGE_SQL,
-    "owner_asset_counts": OWNER_ASSET_COUNTS_SQL,
-    "register_geometry_coverage": REGISTER_GEOMETRY_COVERAGE_SQL,
-    "unregistered_geometries": UNREGISTERED_GEOMETRIES_SQL,
-    "duplicate_geometry_nums": DUPLICATE_GEOMETRY_NUMS_SQL,
+    "field_faults": faults.FIELD_FAULTS_SQL,
+    "pond_faults": faults.POND_FAULTS_SQL,
+    "house_faults": faults.HOUSE_FAULTS_SQL,
+    "fault_summary": faults.FAULT_SUMMARY_SQL,
+    "type_usage": registers.TYPE_USAGE_SQL,
+    "owner_asset_counts": registers.OWNER_ASSET_COUNTS_SQL,
+    "register_geometry_coverage": registers.REGISTER_GEOMETRY_COVERAGE_SQL,
+    "unregistered_geometries": registers.UNREGISTERED_GEOMETRIES_SQL,
+    "duplicate_geometry_nums": registers.DUPLICATE_GEOMETRY_NUMS_SQL,
 }
