@@ -103,6 +103,11 @@ def layer_catalog(spark: SparkSession, base: str) -> DataFrame:
     return registers.layer_catalog(_in(spark, base))
 
 
+def quarantined_geometries(spark: SparkSession, base: str) -> DataFrame:
+    """Layer and road rows whose geometry bytes cannot be decoded as WKB."""
+    return registers.undecodable_geometries(_in(spark, base))
+
+
 def layer_areas(spark: SparkSession, base: str) -> DataFrame:
     return registers.layer_areas(_in(spark, base))
 
