@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,18 +80,20 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) ->
     A number is dropped when its rows carry two different outlines. Only numbers that touch the
     corridor are checked for conflicts, so the whole layer is never shuffled by number.
     """
-    hits = hit_pairs(layer, pieces, cfg)
-    hit_nums = hits.select("num").distinct()
-    single = (
-        layers.single_outline(layers.present(layer).join(hit_nums, "num", "left_semi"))
-        .filter(~F.col("conflict"))
-        .select("num")
-    )
+    # Touched parcels are a small share of the layer; keeping them once spares a second spatial
+    # join for the conflict check.
     grouped = (
-        hits.join(single, "num", "left_semi")
+        hit_pairs(layer, pieces, cfg)
         .groupBy("num")
         .agg(F.first("geom").alias("outline"), F.collect_list("r_geom").alias("_cover"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    single = (
+        layers.single_outline(layers.present(layer).join(grouped.select("num"), "num", "left_semi"))
+        .filter(~F.col("conflict"))
+        .select("num")
     )
+    grouped = grouped.join(single, "num", "left_semi")
     clipped = grouped.select("num", "outline", G.clip(F.col("outline"), F.col("_cover")).alias("geom"))
     return clipped.withColumn("area", G.area(F.col("geom")))
 
