@@ -16,4 +16,4 @@ def compound_code(num: Column, prefix_len: int = 6) -> Column:
 
 def is_clean_phone(phone: Column) -> Column:
     """True when the stored phone is exactly 11 ASCII digits."""
-    return F.coalesce(phone.rlike(r"^[0-9]{11}$"), F.lit(False))
+    return F.coalesce(phone.rlike(r"\A[0-9]{11}\z"), F.lit(False))

@@ -197,7 +197,12 @@ def near_miss_parcels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clipped_parcel_layer(spark: SparkSession, base: str) -> DataFrame:
-    return corridor_reports.clipped_parcel_layer(_in(spark, base), CFG)
+    """Writes the taken part of each touched land parcel as a Parquet layer with WKB geometry."""
+    run = store.new_run(spark, f"{output_root(spark)}/layers/clipped_parcels", label="clipped_parcel_layer")
+    store.write_table(corridor_reports.clipped_parcel_layer(_in(spark, base), CFG), run.path("data"))
+    layer = spark.read.parquet(run.path("data"))
+    store.mark_complete(spark, run, {"clipped_parcel_layer": layer.count()})
+    return layer
 
 
 def parcel_remnants(spark: SparkSession, base: str) -> DataFrame:

@@ -159,7 +159,8 @@ def stream_house_ledger(inputs: Inputs, stream_path: str, out: str, checkpoint:
         rows.unpersist()
 
     _run(_read_stream(spark, stream_path, "house_footprints", files_per_batch), on_batch, checkpoint, "house_ledger")
-    return latest(changes.read(), ["num"]).select(*L.HOUSE_COLUMNS)
+    cols = [c for c in L.HOUSE_COLUMNS if c != "floor"] + ["floor"]
+    return latest(changes.read(), ["num"]).select(*cols)
 
 
 def stream_fault_report(inputs: Inputs, stream_path: str, out: str, checkpoint: str,
