@@ -100,7 +100,12 @@ def owner_asset_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return registers.layer_catalog(_in(spark, base))
+    """Stores the decoded layers, road buffers and quarantine, and returns the catalog."""
+    from landtake.plans.prepare import prepare_inputs
+
+    inputs = _in(spark, base)
+    prepare_inputs(inputs, f"{output_root(spark)}/prepared", CFG)
+    return registers.layer_catalog(inputs)
 
 
 def quarantined_geometries(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +186,12 @@ def payment_blockers(spark: SparkSession, base: str) -> DataFrame:
 # Corridor geometry ----------------------------------------------------------------------------
 
 def road_buffers(spark: SparkSession, base: str) -> DataFrame:
-    return corridor_reports.road_buffers(_in(spark, base), CFG).drop("buffer")
+    """Stores every road's buffer polygon and returns length and buffer area per road row."""
+    from landtake.plans.prepare import stored_road_buffers
+
+    inputs = _in(spark, base)
+    store.replace_table(spark, stored_road_buffers(inputs, CFG), f"{output_root(spark)}/stored", "road_buffers")
+    return corridor_reports.road_buffers(inputs, CFG).drop("buffer")
 
 
 def corridor_hits(spark: SparkSession, base: str) -> DataFrame:
@@ -290,8 +300,14 @@ def overlapping_parcels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def corridor_area(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the dissolved corridor as a grid-tiled polygon layer and returns its measures."""
     from landtake.plans import networks
-    return networks.corridor_area(_in(spark, base), CFG)
+    from landtake.plans.prepare import corridor_tiles
+
+    inputs = _in(spark, base)
+    tiles = corridor_tiles(inputs, CFG.cell_size * networks.CORRIDOR_CELL_FACTOR, CFG)
+    store.replace_table(spark, tiles, f"{output_root(spark)}/stored", "corridor")
+    return networks.corridor_area(inputs, CFG)
 
 
 def approx_corridor_area(spark: SparkSession, base: str) -> DataFrame:

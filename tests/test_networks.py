@@ -56,3 +56,13 @@ def test_connected_components_chain(spark):
     comp = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert {comp[i] for i in range(20)} == {0}
     assert {comp[i] for i in range(20, n)} == {20}
+
+
+def test_corridor_tiles_add_up(spark, data_dir):
+    from landtake.plans.prepare import corridor_tiles
+
+    inp = load_inputs(spark, str(data_dir / "sf0.01"))
+    whole = whole_corridor(inp)
+    tiles = corridor_tiles(inp, 300.0)
+    total = tiles.agg(F.sum(G.area(F.col("geom")))).first()[0]
+    assert total == pytest.approx(whole["area"], rel=1e-9)
