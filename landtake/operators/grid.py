@@ -92,7 +92,8 @@ def candidate_pairs(
     """
     lcells = explode_box_cells(left.filter(F.col("xmin").isNotNull()), cell_size, max_cells)
     rcells = explode_geometry_cells(right, right_geom, cell_size)
-    if broadcast_limit_bytes is not None and within_bytes(right, F.col(right_geom), broadcast_limit_bytes):
+    # The broadcast side is the cell-replicated one, so its replicated bytes are what is checked.
+    if broadcast_limit_bytes is not None and within_bytes(rcells, F.col(right_geom), broadcast_limit_bytes):
         rcells = F.broadcast(rcells)
     m = F.lit(float(margin))
     joined = lcells.join(rcells, ["_level", "_cx", "_cy"], "inner").filter(
