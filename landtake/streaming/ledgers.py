@@ -131,7 +131,9 @@ def stream_house_ledger(inputs: Inputs, stream_path: str, out: str, checkpoint:
     sample = L.house_ledger(inputs, cfg, pieces).limit(0)
     change_schema = T.StructType(list(sample.schema.fields) + [T.StructField("deleted", T.BooleanType())])
     changes = BatchLog(spark, f"{out}/changes", change_schema)
-    code = lambda c: compound_code(c, cfg.compound_prefix)
+
+    def code(c):
+        return compound_code(c, cfg.compound_prefix)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         rows = layers.present(batch).persist()
