@@ -30,15 +30,33 @@ def output_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/landtake"
 
 
+def work_folder(spark: SparkSession) -> str:
+    """Folder for intermediate tables, which every executor must reach.
+
+    It lies under the shared checkpoint folder. Without one, a local session may use its warehouse
+    folder; on a cluster that could be each machine's own disk, so it is an error there.
+    """
+    shared = checkpoint_dir(spark)
+    if shared:
+        return f"{shared.rstrip('/')}/landtake-work"
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/landtake-work"
+
+
+def save_work(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to a new compressed table in the work folder and returns it as read back."""
+    path = f"{work_folder(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialises ``df`` reliably: a checkpoint in the shared folder, else a written table."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    shared = checkpoint_dir(spark)
-    if shared:
+    if not spark.sparkContext.getCheckpointDir():
+        shared = checkpoint_dir(spark)
+        if not shared:
+            return save_work(df)
         spark.sparkContext.setCheckpointDir(shared)
-        return df.checkpoint(eager=True)
-    path = f"{output_root(spark)}/scratch/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.checkpoint(eager=True)
