@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from landtake.llm.labelled import part
 from landtake.llm.wordarrays import buffers, slices
+from landtake.session import ship_package
 
 GRAM_BITS = 15
 BLOCK_BYTES = 64
@@ -74,6 +75,7 @@ def train(docs: DataFrame) -> Model:
             used = np.flatnonzero(own)
             yield pa.record_batch({"lang": pa.array([lang] * len(used), pa.string()), "gram": pa.array(used, pa.int64()), "n": pa.array(own[used], pa.int64())})
 
+    ship_package(docs.sparkSession)
     known = docs.select("text", "lang").filter("text is not null and lang is not null")
     rows = known.mapInArrow(counted, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(pc.unique(rows["lang"]).to_pylist())
@@ -141,6 +143,7 @@ def detect(docs: DataFrame, model: Model) -> DataFrame:
     no letter are ``und`` with score 0, as are all texts if the model knows no language. Of equal
     proportions the first language by name wins. Existing columns of these names are replaced.
     """
+    ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "score", "languages")
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landtake.session import save_work
+from landtake.session import save_work, ship_package
 
 WINDOW = 2048
 OPEN_WINDOWS = 16
@@ -196,6 +196,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, open_windows: in
         windows.merge(False)
         return windows.take()
 
+    ship_package(docs.sparkSession)
     packed = save_work(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(stream, PIECES))
     left = packed.filter("open").withColumn("tasks", F.expr(f"shiftright(sequence_id, 32) div {MERGED_TASKS}"))
     merged = left.groupBy("tasks").applyInPandas(merge, PIECES)

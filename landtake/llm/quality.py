@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from landtake.llm.labelled import part, sample
 from landtake.llm.wordarrays import Words, buffers, slices
+from landtake.session import ship_package
 
 #: Labelled documents that a model is fitted on, at most about so many.
 TRAINING_DOCUMENTS = 40_000
@@ -136,6 +137,7 @@ def train(training: DataFrame) -> Trees:
                 values = statistics(data, offsets[i : j + 1])
                 yield pa.record_batch({"y": batch.column(1)[i:j], "x": pa.array(list(values), pa.list_(pa.float32()))})
 
+    ship_package(training.sparkSession)
     rows = training.mapInArrow(measured, "y int, x array<float>").toArrow()
     x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(STATISTICS))
     y = rows["y"].to_numpy().astype(float)
@@ -148,6 +150,7 @@ def score(docs: DataFrame, model: Trees) -> DataFrame:
 
     A null text scores as an empty one; an existing column named score is replaced.
     """
+    ship_package(docs.sparkSession)
     docs = docs.drop("score")
     text = docs.columns.index("text")
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.llm.wordarrays import Words, buffers, mixed
+from landtake.session import ship_package
 
 #: Words of a grid block; windows have twice as many.
 BLOCK = 10
@@ -220,6 +221,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     The chunks are the only copy of the texts that is shuffled, once for all three readers.
     """
+    ship_package(docs.sparkSession)
     clash = {"n_words", "n_removed"} & set(docs.columns)
     docs = docs.drop(*clash)
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

@@ -79,15 +79,27 @@ class Words:
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.bounds = np.searchsorted(self.starts, self.offsets)
         self._hashes: np.ndarray | None = None
+        self._running: tuple[np.ndarray, np.ndarray] | None = None
+
+    def _sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of the bytes' polynomial, and its inverse steps."""
+        if self._running is None:
+            powers, inverse = _steps(len(self.data))
+            values = powers * (self.data.astype(np.uint64) + np.uint64(1))
+            self._running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)]), inverse
+        return self._running
+
+    def beginnings(self, words: np.ndarray, length: int) -> np.ndarray:
+        """Hash of the first bytes of some words; it differs from that of a whole word."""
+        sums, inverse = self._sums()
+        starts = self.starts[words]
+        return mixed((sums[starts + length] - sums[starts]) * inverse[starts] + np.uint64(length))
 
     @property
     def hashes(self) -> np.ndarray:
         if self._hashes is None:
-            powers, inverse = _steps(len(self.data))
-            values = powers * (self.data.astype(np.uint64) + np.uint64(1))
-            sums = np.cumsum(values, dtype=np.uint64)
-            whole = sums[self.ends - 1] - sums[self.starts] + values[self.starts]
-            self._hashes = mixed(whole * inverse[self.starts])
+            sums, inverse = self._sums()
+            self._hashes = mixed((sums[self.ends] - sums[self.starts]) * inverse[self.starts])
         return self._hashes
 
     @property
