@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import io
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,3 +64,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             return save_work(df)
         spark.sparkContext.setCheckpointDir(shared)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in the session's Python workers, once for each application."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="landtake-")) / "landtake-package.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for file in sorted(package.rglob("*.py")):
+            archive.write(file, file.relative_to(package.parent).as_posix())
+    context.addPyFile(str(target))
+    _SHIPPED.add(context.applicationId)
