@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landtake.llm.wordarrays import Words, buffers, mixed
+from landtake.llm.wordarrays import Words, buffers, five, from_five, mixed
 from landtake.session import ship_package
 
 #: Words of a grid block; windows have twice as many.
@@ -33,17 +33,6 @@ ENTRIES = "bucket long, chunk long, hashes binary, docs binary, doc binary"
 FOUND = "chunk long, bucket long, hashes binary"
 
 
-def _five(values: np.ndarray) -> bytes:
-    """40-bit numbers as five bytes each."""
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
-
-
-def _from_five(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), dtype=np.uint8)
-    out[:, :5] = np.frombuffer(data, dtype=np.uint8).reshape(-1, 5)
-    return out.view("<u8").ravel()
-
-
 def _ordered(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("_order", "ascending"), ("_text_hash", "ascending")])
 
@@ -85,7 +74,7 @@ def _probe(bits: int):
         value = (key & np.uint64((1 << KEPT_BITS) - 1)) << np.uint64(2) | flags
         chunk = docs["_chunk"][0].as_py()
         cuts = _cut(key << low, bits)
-        return _entries([(b, chunk, _five(value[i:j]), b"", b"") for b, i, j in cuts])
+        return _entries([(b, chunk, five(value[i:j]), b"", b"") for b, i, j in cuts])
 
     return probe
 
@@ -115,7 +104,7 @@ def _back(entries: pa.Table, parts: list[np.ndarray], hit: np.ndarray, pack) ->
 
 def _match(entries: pa.Table) -> pa.Table:
     """Blocks that occur more than once, at least once on the grid."""
-    parts = [_from_five(h) for h in entries["hashes"].to_pylist()]
+    parts = [from_five(h) for h in entries["hashes"].to_pylist()]
     values = np.concatenate(parts)
     order = np.argsort(values >> np.uint64(2), kind="stable")
     ranked = values[order]
@@ -125,7 +114,7 @@ def _match(entries: pa.Table) -> pa.Table:
     good = ((flags & np.uint64(ON_GRID)) > 0) & ((count > 1) | ((flags & np.uint64(SEVERAL)) > 0))
     hit = np.zeros(len(values), dtype=bool)
     hit[order] = np.repeat(good, count)
-    return _back(entries, parts, hit, _five)
+    return _back(entries, parts, hit, five)
 
 
 def _candidates(bits: int, window_bits: int):
@@ -139,7 +128,7 @@ def _candidates(bits: int, window_bits: int):
         words = Words(*buffers(docs["text"]))
         block, whole, window, fits = _windows(words)
         known = np.concatenate([
-            np.uint64(b) << np.uint64(KEPT_BITS) | _from_five(h) >> np.uint64(2)
+            np.uint64(b) << np.uint64(KEPT_BITS) | from_five(h) >> np.uint64(2)
             for b, h in zip(hits["bucket"].to_pylist(), hits["hashes"].to_pylist(), strict=True)
         ])
         hit = np.isin((block >> np.uint64(1)) >> low, known) & whole
