@@ -19,14 +19,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    # The minima are stored first: a join of two plain shuffles can split the many neighbours of one node.
     nb = _both_ways(edges)
-    m = nb.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = cut_lineage(nb.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return nb.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter(F.col("u") != F.col("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = cut_lineage(oriented.groupBy("u").agg(F.min("v").alias("m")))
     j = oriented.join(m, "u")
     out = j.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(j.select("u", F.col("m").alias("v")))
     return out.filter(F.col("u") != F.col("v")).distinct()
@@ -37,16 +38,17 @@ def _signature(edges: DataFrame) -> tuple:
     return (r["n"], r["h"])
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Labels every node with the smallest node id of its component.
 
-    ``nodes`` has column ``id``; ``edges`` has ``u, v`` (either direction, repeats allowed).
+    ``nodes`` has column ``id``; ``edges`` has ``u, v`` (either direction, repeats allowed). Rounds go
+    on until the edges no longer change.
     Returns ``id, component``.
     """
     e = edges.select("u", "v").filter(F.col("u") != F.col("v")).distinct()
     e = cut_lineage(e)
     previous = _signature(e)
-    for _ in range(max_rounds):
+    while previous[0]:
         e = cut_lineage(_small_star(_large_star(e)))
         current = _signature(e)
         if current == previous:
