@@ -22,7 +22,9 @@ TABLES = 3
 STORED_CELLS = 4
 #: Times that every table is peeled before larger ones are tried.
 PASSES = 5
-#: Ids that follow each other in one group while the next id of each is sought.
+#: Documents with neighbouring ids that are handled together, as a power of two.
+NEIGHBOUR_BITS = 8
+#: The same for bare numbers whose next smaller one is sought.
 GROUP_BITS = 12
 
 
@@ -82,7 +84,7 @@ def differences(pairs: DataFrame) -> DataFrame:
     ``pairs`` has pair (a unique number) and the arrays a and b, each of distinct digests.
     """
     total = F.size("a") + F.size("b")
-    waiting, done, factor = pairs, [], 0.25
+    waiting, done, factor = pairs, [], 0.5
     while True:
         # Exchanged once; every later step keeps the rows of a pair together.
         sized = waiting.withColumn("cells", F.ceil(total * factor + 3)).repartition("pair")
@@ -135,26 +137,31 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     In the edited version the last third of the characters (rounded down) is replaced by as many from
     the beginning of the next document, the one with the next smaller id; after the last comes the
     first. Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and
-    near_next. A null text is an empty one. Rows without an id come last. Rows that share an id have
-    the same next document, and count as one, that with the smallest text, where they are the next.
-    An empty table gives no rows.
+    near_next. A null text is an empty one. Rows that share an id follow each other by their text.
+    Rows without an id come last, in an order by their text's hash. An empty table gives no rows.
+
+    Texts are shuffled once, in groups of neighbouring ids, where the next row is at hand. Only the
+    last row of a group takes its text from another one.
     """
     text = F.coalesce("text", F.lit(""))
-    last = F.lit(-(2**63)).cast("long")
-    base = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("id"), text.alias("text"))
-    ids = save_work(base.groupBy("id").agg((F.max(F.char_length("text")) / 3).cast("int").alias("most")))
-    links = next_below(ids.select("id"))
-    first = ids.agg(F.max("id")).first()[0]
-    links = save_work(links.join(ids, "id").select(F.col("id").alias("taker"), F.coalesce("next", F.lit(first)).alias("id"), "most"))
-    head = F.struct(F.left("text", F.col("most")).alias("head"), digests(F.col("text")).alias("next"))
-    given = base.join(links, "id").select(F.col("taker").alias("id"), head.alias("given")).groupBy("id").agg(F.min("given").alias("given"))
+    unnamed = F.shiftrightunsigned(F.xxhash64(text), 2) - F.lit(2**63 - 1) - 1
+    base = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("id"), text.alias("text"))
+    base = base.withColumn("group", F.shiftright("id", NEIGHBOUR_BITS))
+    greatest = save_work(base.groupBy("group").agg(F.max("id").alias("id")))
+    top = greatest.agg(F.max("group")).first()[0]
+    after = next_below(greatest.select(F.col("group").alias("id")), 1)
+    after = after.select(F.col("id").alias("taker"), F.coalesce("next", F.lit(top)).alias("group"))
+    edges = save_work(after.join(greatest, "group").select("taker", "id"))
+    given = base.join(edges, "id").groupBy(F.col("taker").alias("group")).agg(F.min("text").alias("given"))
+    in_order = Window.partitionBy("group").orderBy(F.desc("id"), "text")
+    base = base.withColumn("following", F.lead("text").over(in_order)).join(given, "group").withColumn("following", F.coalesce("following", "given"))
     n = F.char_length("text")
     taken = F.floor(n / 3).cast("int")
-    edited = F.concat(F.left("text", n - taken), F.left("given.head", taken))
-    versions = base.join(given, "id").select("id", n.cast("long").alias("n_chars"), "text", edited.alias("edited"), F.col("given.next").alias("next"))
+    edited = F.concat(F.left("text", n - taken), F.left("following", taken))
+    versions = base.select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edited"), "following")
     versions = versions.select(
-        "id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), "next")
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("following")).alias("next"))
     versions = save_work(versions.withColumn("row", F.monotonically_increasing_id()))
     other = F.explode(F.array(F.struct(F.lit(0).alias("k"), F.col("changed").alias("b")), F.struct(F.lit(1).alias("k"), F.col("next").alias("b"))))
     pairs = versions.select("row", F.col("own").alias("a"), other.alias("o")).select((F.col("row") * 2 + F.col("o.k")).alias("pair"), "a", "o.b")
@@ -163,7 +170,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("pair") % 2 == 1, F.col("differing"))).alias("from_next"))
     near = lambda b, differing: likeness(F.size("own"), F.size(b), F.coalesce(differing, F.lit(0)))
     return versions.join(found, "row", "left").select(
-        F.when(F.col("id") != last, F.col("id")).alias("doc_id"), "n_chars", "edited_sha256",
+        "doc_id", "n_chars", "edited_sha256",
         fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
         near("changed", "from_edited").alias("near_edited"), near("next", "from_next").alias("near_next"))
 
