@@ -114,11 +114,10 @@ def _own_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size
     return level
 
 
-def _explode_levels(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column, own: str,
-                    cell_size: float) -> DataFrame:
-    """Replicates rows to their box cells at their own level and every coarser one."""
-    lv = F.explode(F.sequence(F.col(own), F.lit(LEVELS - 1)))
-    out = df.withColumn("_level", lv)
+def _in_cells(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column, levels: Column,
+              cell_size: float) -> DataFrame:
+    """Replicates rows to the cells of their box at each of the given levels."""
+    out = df.withColumn("_level", F.explode(levels))
     size = F.lit(cell_size) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_level"))
     return (
         out.withColumn("_cx", F.explode(F.sequence(F.floor(x0 / size), F.floor(x1 / size))))
@@ -131,9 +130,10 @@ def box_pairs(left: DataFrame, right: DataFrame, cell_size: float, margin: float
     """Every left x right pair whose boxes overlap (right box grown by ``margin``), exactly once.
 
     Left rows carry ``xmin..ymax``, right rows ``r_xmin..r_ymax``. Each side picks its own grid
-    level from its box and is replicated to its box cells at that level and all coarser ones; a
-    pair is kept only at the coarser of the two levels and only in the cell holding the
-    lower-left corner of the two boxes' overlap, so no pair is emitted twice and no
+    level from its box, and a pair meets at the coarser of the two: left rows at their own level
+    meet right rows of that and all finer levels, then right rows at their own level meet left rows
+    of finer ones. So small boxes never meet each other in a large cell. A pair is kept only in the
+    cell holding the lower-left corner of the boxes' overlap, so none is emitted twice and no
     de-duplication shuffle is needed.
     """
     m = F.lit(float(margin))
@@ -142,13 +142,18 @@ def box_pairs(left: DataFrame, right: DataFrame, cell_size: float, margin: float
     rx0, ry0 = F.col("r_xmin") - m, F.col("r_ymin") - m
     rx1, ry1 = F.col("r_xmax") + m, F.col("r_ymax") + m
     rhs = right.filter(F.col("r_xmin").isNotNull()).withColumn("_lb", _own_level(rx0, ry0, rx1, ry1, cell_size, max_cells))
-    lc = _explode_levels(lhs, F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), "_la", cell_size)
-    rc = _explode_levels(rhs, rx0, ry0, rx1, ry1, "_lb", cell_size)
-    joined = lc.join(rc, ["_level", "_cx", "_cy"], "inner")
+    box = (F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"))
+    coarsest = F.lit(LEVELS - 1)
+    cell = ["_level", "_cx", "_cy"]
+    joined = _in_cells(lhs, *box, F.array("_la"), cell_size).join(
+        _in_cells(rhs, rx0, ry0, rx1, ry1, F.sequence(F.col("_lb"), coarsest), cell_size), cell
+    ).unionByName(
+        _in_cells(lhs.filter(F.col("_la") < coarsest), *box, F.sequence(F.col("_la") + 1, coarsest), cell_size).join(
+            _in_cells(rhs, rx0, ry0, rx1, ry1, F.array("_lb"), cell_size), cell)
+    )
     size = F.lit(cell_size) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("_level"))
     keep = (
-        (F.col("_level") == F.greatest("_la", "_lb"))
-        & (F.col("xmin") <= rx1) & (F.col("xmax") >= rx0)
+        (F.col("xmin") <= rx1) & (F.col("xmax") >= rx0)
         & (F.col("ymin") <= ry1) & (F.col("ymax") >= ry0)
         & (F.col("_cx") == F.floor(F.greatest(F.col("xmin"), rx0) / size))
         & (F.col("_cy") == F.floor(F.greatest(F.col("ymin"), ry0) / size))

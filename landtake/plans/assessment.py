@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from landtake.config import AssessmentConfig
 from landtake.plans import ledgers as L
 from landtake.plans.faults import stored_fault_table
-from landtake.plans.reports import LAYOUTS, write_report
+from landtake.plans.reports import LAYOUTS, read_csv_report, write_report
 from landtake.plans.totals import LedgerSet, owner_totals
 from landtake.sources import store
 from landtake.sources.tables import Inputs
@@ -56,7 +56,7 @@ def assess(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConf
                          ("house_report", "house"), ("owner_totals_report", "owner_totals")):
         for fmt in report_formats:
             write_report(stored[source], run.path(f"reports/{name}/{fmt}"), LAYOUTS[source], fmt)
-        counts[name] = spark.read.option("header", True).csv(run.path(f"reports/{name}/csv")).count() \
+        counts[name] = read_csv_report(spark, run.path(f"reports/{name}/csv"), LAYOUTS[source]).count() \
             if "csv" in report_formats else counts.get(f"{source}_ledger", counts.get(source, 0))
     ls.pieces.unpersist()
     store.mark_complete(spark, run, counts)

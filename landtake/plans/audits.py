@@ -9,6 +9,7 @@ from landtake.config import AssessmentConfig
 from landtake.functions.codes import compound_code, is_clean_phone
 from landtake.plans import ledgers as L
 from landtake.plans.totals import LedgerSet, owner_totals
+from landtake.session import cut_lineage
 from landtake.sources.tables import Inputs
 
 CLASS_ORDER = ("field", "pond", "house")
@@ -24,7 +25,8 @@ def top_ranked(df: DataFrame, value: str, k: int = 100) -> DataFrame:
     The k-th largest value is found with a distributed top-k (per-partition heaps merged), then
     only rows at or above it are ranked, so the ranking window never sees the whole table.
     """
-    ranked_values = df.filter(F.col(value).isNotNull())
+    # Stored, because sums of doubles can differ in the last bits from one calculation to the next.
+    ranked_values = cut_lineage(df.filter(F.col(value).isNotNull()))
     kth = ranked_values.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).first()[0]
     if kth is None:
         return ranked_values.withColumn("rank", F.lit(None).cast("int")).limit(0)

@@ -75,13 +75,14 @@ def house_clip_area(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
 def near_miss_parcels(inputs: Inputs, d: float = 5.0, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
     """Numbers whose usable outlines all miss the corridor but lie within distance ``d`` of it."""
     base = L.pieces_for(inputs, cfg)
-    reach = G.buffer(F.col("r_geom"), F.lit(float(d)))
+    # The buffer's arcs are polygons that lie up to half a percent inside the true distance.
+    reach = G.buffer(F.col("r_geom"), F.lit(1.01 * d))
     widened = base.withColumn("r_reach", reach)
     parts = []
     for name in schemas.LAYERS:
         outlines = layers.usable_outlines(inputs.table(name)).select("num", "geom", "xmin", "ymin", "xmax", "ymax")
         pairs = candidate_pairs(outlines, widened, cfg.cell_size, right_geom="r_reach",
-                                broadcast_limit_bytes=cfg.broadcast_limit_bytes, margin=d)
+                                broadcast_limit_bytes=cfg.broadcast_limit_bytes, margin=1.01 * d)
         dist = pairs.select("num", G.distance(F.col("geom"), F.col("r_geom")).alias("distance"))
         parts.append(
             dist.groupBy("num").agg(F.min("distance").alias("distance"))

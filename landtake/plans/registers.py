@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landtake import schemas
 from landtake.operators import layers
+from landtake.operators.lookups import small_lookup
 from landtake.plans.ledgers import CLASSES
 from landtake.sources.tables import Inputs
 
@@ -47,7 +48,7 @@ def type_usage(inputs: Inputs) -> DataFrame:
             F.col("type").alias("t_type"), F.col("price").isNotNull().alias("_priced")
         )
         parts.append(
-            used.join(F.broadcast(tariffs), F.col("type") == F.col("t_type"), "left").select(
+            used.join(small_lookup(tariffs), F.col("type") == F.col("t_type"), "left").select(
                 F.lit(asset).alias("class"),
                 "type",
                 "assets",
@@ -75,9 +76,9 @@ def register_geometry_coverage(inputs: Inputs) -> DataFrame:
         with_geom = F.coalesce(F.col("_with_geom"), F.lit(False))
         parts.append(
             j.agg(
-                F.sum(F.when(F.col("_reg") & with_geom, 1).otherwise(0)).cast("long").alias("both"),
-                F.sum(F.when(F.col("_reg") & ~with_geom, 1).otherwise(0)).cast("long").alias("register_only"),
-                F.sum(F.when(F.col("_reg").isNull() & F.col("l_num").isNotNull(), 1).otherwise(0)).cast("long").alias("layer_only"),
+                F.count_if(F.col("_reg") & with_geom).alias("both"),
+                F.count_if(F.col("_reg") & ~with_geom).alias("register_only"),
+                F.count_if(F.col("_reg").isNull() & F.col("l_num").isNotNull()).alias("layer_only"),
                 F.coalesce(F.sum(F.when(F.col("_reg").isNull() & F.col("l_num").isNull(), F.col("_rows"))), F.lit(0)).cast("long").alias("null_num_rows"),
             ).select(F.lit(asset).alias("class"), "both", "register_only", "layer_only", "null_num_rows")
         )

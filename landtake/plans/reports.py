@@ -41,13 +41,17 @@ def to_report(df: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
     return df.select(*[c for c, _ in layout])
 
 
+#: Blanks around a value stay, and quotes are doubled as spreadsheets expect.
+EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_report(df: DataFrame, path: str, layout: list[tuple[str, str]], fmt: str = "csv") -> None:
     """Writes a report with one heading row: CSV part files or one workbook per partition."""
     rows = to_report(df, layout)
     headings = [h for _, h in layout]
     if fmt == "csv":
         rows.toDF(*headings).write.mode("errorifexists").option("header", True) \
-            .option("encoding", "UTF-8").option("nullValue", "").option("emptyValue", "\"\"").csv(path)
+            .option("encoding", "UTF-8").option("nullValue", "").option("emptyValue", "\"\"").options(**EXACT).csv(path)
     elif fmt == "xlsx":
         xlsx.register(rows.sparkSession)
         rows.write.format(xlsx.FORMAT).option("path", path).option("headings", json.dumps(headings)) \
@@ -58,5 +62,5 @@ def write_report(df: DataFrame, path: str, layout: list[tuple[str, str]], fmt: s
 
 def read_csv_report(spark, path: str, layout: list[tuple[str, str]]) -> DataFrame:
     """Reads a CSV report back with every cell as text, renamed to its column names."""
-    df = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    df = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True).options(**EXACT).csv(path)
     return df.toDF(*[c for c, _ in layout])

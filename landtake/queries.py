@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landtake.config import AssessmentConfig
 from landtake.plans import assessment, audits, corridor_reports, faults, registers, totals
 from landtake.plans import ledgers as L
-from landtake.plans.reports import LAYOUTS, to_report, write_report
+from landtake.plans.reports import LAYOUTS, read_csv_report, to_report, write_report
 from landtake.session import output_root
 from landtake.sources import store
 from landtake.sources.tables import Inputs, load_inputs
@@ -252,7 +252,7 @@ def _report(spark: SparkSession, base: str, source: str) -> DataFrame:
     rows = spark.read.parquet(run.path("rows"))
     for fmt in ("csv", "xlsx"):
         write_report(rows, run.path(fmt), LAYOUTS[source], fmt)
-    written = spark.read.option("header", True).csv(run.path("csv")).count()
+    written = read_csv_report(spark, run.path("csv"), LAYOUTS[source]).count()
     store.mark_complete(spark, run, {f"{source}_report": written})
     return to_report(rows, LAYOUTS[source])
 
