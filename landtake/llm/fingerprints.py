@@ -22,6 +22,8 @@ TABLES = 3
 STORED_CELLS = 4
 #: Times that every table is peeled before larger ones are tried.
 PASSES = 5
+#: Numbers of failed pairs, of eight bytes each, that are sent to all executors; more are joined by a shuffle.
+SENT_PAIRS = 2_000_000
 #: Documents with neighbouring ids that are handled together, as a power of two.
 NEIGHBOUR_BITS = 8
 #: The same for bare numbers whose next smaller one is sought.
@@ -100,8 +102,11 @@ def differences(pairs: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("cell") == -1, F.col("count")).otherwise(0)).alias("differing"), F.max("cell").alias("left")))
         done.append(result.filter("left = -1").select("pair", "differing"))
         failed = result.filter("left >= 0").select("pair")
-        if failed.isEmpty():
+        left = failed.count()
+        if not left:
             break
+        if left <= SENT_PAIRS:  # spares a shuffle of all digests for the few that are tried again
+            failed = F.broadcast(failed)
         waiting, factor = waiting.join(failed, "pair", "left_semi"), factor * 2.2
     found = done[0]
     for more in done[1:]:
@@ -168,11 +173,16 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     found = differences(pairs).groupBy(F.shiftright("pair", 1).alias("row")).agg(
         F.sum(F.when(F.col("pair") % 2 == 0, F.col("differing"))).alias("from_edited"),
         F.sum(F.when(F.col("pair") % 2 == 1, F.col("differing"))).alias("from_next"))
-    near = lambda b, differing: likeness(F.size("own"), F.size(b), F.coalesce(differing, F.lit(0)))
-    return versions.join(found, "row", "left").select(
+    # Only the next document's number of digests travels to the join.
+    sized = versions.withColumn("next", F.size("next"))
+
+    def near(size: Column, differing: str) -> Column:
+        return likeness(F.size("own"), size, F.coalesce(differing, F.lit(0)))
+
+    return sized.join(found, "row", "left").select(
         "doc_id", "n_chars", "edited_sha256",
         fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        near("changed", "from_edited").alias("near_edited"), near("next", "from_next").alias("near_next"))
+        near(F.size("changed"), "from_edited").alias("near_edited"), near(F.col("next"), "from_next").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
