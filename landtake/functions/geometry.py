@@ -45,6 +45,21 @@ def intersects(a: ColumnOrName, b: ColumnOrName) -> Column:
     return _call("geom_intersects", a, b)
 
 
+def outline_box(geom: ColumnOrName) -> Column:
+    """Struct of xmin, ymin, xmax, ymax of a polygonal geometry; NULL for any other or an empty one."""
+    return _call("geom_outline_box", geom)
+
+
+def outline_meets(outline: ColumnOrName, other: ColumnOrName) -> Column:
+    """Whether ``outline`` is a usable polygon that shares a point with ``other``."""
+    return _call("geom_outline_meets", outline, other)
+
+
+def merges(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Whether two polygons unite to one: they share area or boundary, not just single points."""
+    return _call("geom_merges", a, b)
+
+
 def union_all(geoms: ColumnOrName) -> Column:
     """Union of an array of geometries (ST_Union as an aggregate over a collected list)."""
     return _call("geom_union_all", geoms)

@@ -80,6 +80,9 @@ FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geom_length": ("Length", T.DoubleType()),
     "geom_buffer": ("Buffer", T.BinaryType()),
     "geom_intersects": ("Intersects", T.BooleanType()),
+    "geom_outline_box": ("OutlineBox", T.StructType(_BBOX_FIELDS)),
+    "geom_outline_meets": ("OutlineMeets", T.BooleanType()),
+    "geom_merges": ("Merges", T.BooleanType()),
     "geom_union_all": ("UnionAll", T.BinaryType()),
     "geom_clip": ("Clip", T.BinaryType()),
     "geom_intersection_area": ("IntersectionArea", T.DoubleType()),

@@ -47,6 +47,32 @@ def usable_outlines(layer: DataFrame) -> DataFrame:
     return decoded(present(layer)).filter(F.col("usable"))
 
 
+def boxed_outlines(layer: DataFrame) -> DataFrame:
+    """Numbered polygonal rows with their bounding box; each geometry is decoded once.
+
+    The box comes from a generator, so the planner doesn't repeat the call for each of its columns.
+    Validity is left to be checked on the few rows that a join keeps.
+    """
+    box = F.inline(F.array(G.outline_box(F.col("geom"))))
+    return present(layer).select("num", "geom", box).filter(F.col("xmin").isNotNull())
+
+
+def quarantined(layer: DataFrame) -> DataFrame:
+    """Layer rows that can't enter a ledger: ``num, geom, reason``.
+
+    Reasons are ``no_number``, ``unusable_outline`` and ``conflicting_outlines``. Rows without
+    geometry hold nothing to pay and are left out.
+    """
+    rows = layer.filter(F.col("geom").isNotNull()).select("num", "geom")
+    reason = F.when(F.col("num").isNull(), F.lit("no_number")).when(~G.is_usable_polygon(F.col("geom")), F.lit("unusable_outline"))
+    faulty = rows.select("num", "geom", F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    # Only numbers on several rows can conflict; so few outlines are shuffled.
+    repeated = rows.filter(F.col("num").isNotNull()).groupBy("num").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("num")
+    conflicting = single_outline(rows.join(repeated, "num", "left_semi")).filter("conflict").select("num")
+    usable = rows.join(conflicting, "num", "left_semi").filter(G.is_usable_polygon(F.col("geom")))
+    return faulty.unionByName(usable.withColumn("reason", F.lit("conflicting_outlines")))
+
+
 def single_outline(rows: DataFrame) -> DataFrame:
     """Per number, its outline when all its rows carry byte-identical geometry, else NULL.
 

@@ -9,9 +9,12 @@ after every output is written.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from landtake.config import AssessmentConfig
+from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
 from landtake.plans.faults import stored_fault_table
 from landtake.plans.reports import LAYOUTS, read_csv_report, write_report
@@ -19,6 +22,8 @@ from landtake.plans.totals import LedgerSet, owner_totals
 from landtake.sources import store
 from landtake.sources.tables import Inputs
 
+LOG = logging.getLogger(__name__)
+
 OUTPUTS = (
     "field_ledger", "pond_ledger", "house_ledger", "field_faults", "pond_faults", "house_faults",
     "owner_totals", "field_report", "pond_report", "house_report", "owner_totals_report",
@@ -63,6 +68,27 @@ def assess(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConf
     return run
 
 
+def assess_class(inputs: Inputs, asset: str, out_root: str, cfg: AssessmentConfig = AssessmentConfig(),
+                 report_formats: tuple[str, ...] = ("csv", "xlsx")) -> store.Run:
+    """Assesses one asset class into a new run folder, which replaces the class's stored tables.
+
+    Outputs: ``ledger`` (with geometry), ``faults`` (with the found outlines), ``quarantine`` (layer
+    rows that can't enter the ledger, with the reason) and ``report/<format>``.
+    """
+    spark = inputs.spark
+    run = store.new_run(spark, out_root, label=f"{asset}_ledger")
+    kept: list[DataFrame] = []
+    store.write_table(L.ledger(inputs, asset, cfg, with_geometry=True, kept=kept), run.path("ledger"))
+    for cached in kept:
+        cached.unpersist()
+    store.write_table(stored_fault_table(inputs, asset), run.path("faults"))
+    store.write_table(quarantined(inputs.table(L.CLASSES[asset].layer)), run.path("quarantine"))
+    for fmt in report_formats:
+        write_report(spark.read.parquet(run.path("ledger")), run.path(f"report/{fmt}"), LAYOUTS[asset], fmt)
+    store.mark_complete(spark, run, {name: store.count_rows(spark, run.path(name)) for name in ("ledger", "faults", "quarantine")})
+    return run
+
+
 def full_assessment(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
     """Runs the assessment and returns its manifest: one row per output with its row count."""
     run = assess(inputs, out_root, cfg)
@@ -70,8 +96,10 @@ def full_assessment(inputs: Inputs, out_root: str, cfg: AssessmentConfig = Asses
 
 
 def resume_assessment(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
-    """Reruns after a stopped run: partial runs are left untouched and ignored, a new run is made.
+    """Reruns after a stopped run: partial runs are reported and left untouched, a new run is made.
 
     Returns the manifest of the new complete run, identical in rows to an uninterrupted run.
     """
+    for stopped in store.incomplete_runs(inputs.spark, out_root):
+        LOG.warning("run %s under %s was not completed; its outputs are ignored", stopped, out_root)
     return full_assessment(inputs, out_root, cfg)

@@ -62,10 +62,9 @@ def hit_pairs(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) -> Dat
     Columns: ``num, geom, r_key, r_geom``. A pair whose boxes share several grid cells appears
     once per cell; aggregate by key downstream.
     """
-    outlines = layers.usable_outlines(layer).select("num", "geom", "xmin", "ymin", "xmax", "ymax")
-    pairs = candidate_pairs(outlines, pieces, cfg.cell_size,
+    pairs = candidate_pairs(layers.boxed_outlines(layer), pieces, cfg.cell_size,
                             broadcast_limit_bytes=cfg.broadcast_limit_bytes)
-    return pairs.filter(G.intersects(F.col("geom"), F.col("r_geom"))).select(
+    return pairs.filter(G.outline_meets(F.col("geom"), F.col("r_geom"))).select(
         "num", "geom", "r_key", "r_geom"
     )
 
@@ -74,11 +73,13 @@ def pieces_for(inputs: Inputs, cfg: AssessmentConfig) -> DataFrame:
     return corridor_pieces(inputs.roads, cfg.extra_width, cfg.integer_width)
 
 
-def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) -> DataFrame:
+def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
+                 kept: list[DataFrame] | None = None) -> DataFrame:
     """One row per touched parcel number: ``num, outline, geom`` (clipped), ``area``.
 
     A number is dropped when its rows carry two different outlines. Only numbers that touch the
-    corridor are checked for conflicts, so the whole layer is never shuffled by number.
+    corridor are checked for conflicts, so the whole layer is never shuffled by number. The cached
+    table of touched parcels is added to ``kept``, for callers that release it.
     """
     # Touched parcels are a small share of the layer; keeping them once spares a second spatial
     # join for the conflict check.
@@ -88,6 +89,8 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) ->
         .agg(F.first("geom").alias("outline"), F.collect_list("r_geom").alias("_cover"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if kept is not None:
+        kept.append(grouped)
     single = (
         layers.single_outline(layers.present(layer).join(grouped.select("num"), "num", "left_semi"))
         .filter(~F.col("conflict"))
@@ -100,14 +103,15 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) ->
 
 def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
                 cfg: AssessmentConfig = AssessmentConfig(), pieces: DataFrame | None = None,
-                with_geometry: bool = True, with_outline: bool = False) -> DataFrame:
+                with_geometry: bool = True, with_outline: bool = False,
+                kept: list[DataFrame] | None = None) -> DataFrame:
     """Ledger of every parcel of a land class the corridor touches (fields or ponds).
 
     Columns are ``LAND_COLUMNS`` and, with ``with_geometry``, ``geom``: the clipped part as a
-    multipolygon, empty when the parcel only touches the corridor.
+    multipolygon, empty when the parcel only touches the corridor. ``kept`` collects cached tables.
     """
     pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
-    clipped = clip_parcels(inputs.table(asset.layer), pieces, cfg)
+    clipped = clip_parcels(inputs.table(asset.layer), pieces, cfg, kept)
     joined = enrich(
         clipped.join(register_side(inputs.table(asset.register)), "num", "left"),
         inputs.table(asset.tariffs),
@@ -195,8 +199,9 @@ def house_ledger(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
 
 
 def ledger(inputs: Inputs, asset: str, cfg: AssessmentConfig = AssessmentConfig(),
-           pieces: DataFrame | None = None, with_geometry: bool = False) -> DataFrame:
+           pieces: DataFrame | None = None, with_geometry: bool = False,
+           kept: list[DataFrame] | None = None) -> DataFrame:
     """The ledger of one asset class by name: 'field', 'pond' or 'house'."""
     if asset == "house":
         return house_ledger(inputs, cfg, pieces, with_geometry)
-    return land_ledger(inputs, CLASSES[asset], cfg, pieces, with_geometry)
+    return land_ledger(inputs, CLASSES[asset], cfg, pieces, with_geometry, kept=kept)

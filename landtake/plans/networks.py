@@ -138,7 +138,7 @@ def _part_components(parts: DataFrame, cfg: AssessmentConfig) -> DataFrame:
                          F.col("xmin").alias("r_xmin"), F.col("ymin").alias("r_ymin"),
                          F.col("xmax").alias("r_xmax"), F.col("ymax").alias("r_ymax"))
     pairs = box_pairs(left, right, cfg.cell_size).filter(F.col("part") < F.col("r_part"))
-    edges = pairs.filter(G.intersects(F.col("geom"), F.col("r_geom"))).select(
+    edges = pairs.filter(G.merges(F.col("geom"), F.col("r_geom"))).select(
         F.col("part").alias("u"), F.col("r_part").alias("v"))
     return connected_components(parts.select(F.col("part").alias("id")), edges)
 

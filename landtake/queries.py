@@ -26,19 +26,25 @@ def _in(spark: SparkSession, base: str) -> Inputs:
 
 # Ledgers -----------------------------------------------------------------------------------
 
+def _stored_ledger(spark: SparkSession, base: str, asset: str) -> DataFrame:
+    """Replaces a class's stored ledger, faults, quarantine and report; returns the ledger's rows."""
+    run = assessment.assess_class(_in(spark, base), asset, f"{output_root(spark)}/stored/{asset}", CFG)
+    return spark.read.parquet(run.path("ledger")).drop("geom")
+
+
 def field_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Compensation ledger of every field parcel the corridor touches."""
-    return L.land_ledger(_in(spark, base), L.FIELD, CFG, with_geometry=False)
+    return _stored_ledger(spark, base, "field")
 
 
 def pond_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Compensation ledger of every pond the corridor touches."""
-    return L.land_ledger(_in(spark, base), L.POND, CFG, with_geometry=False)
+    return _stored_ledger(spark, base, "pond")
 
 
 def house_ledger(spark: SparkSession, base: str) -> DataFrame:
     """Compensation ledger of every registered building in a touched compound."""
-    return L.house_ledger(_in(spark, base), CFG, with_geometry=False)
+    return _stored_ledger(spark, base, "house")
 
 
 def touched_compounds(spark: SparkSession, base: str) -> DataFrame:
@@ -51,16 +57,26 @@ def untouched_sibling_houses(spark: SparkSession, base: str) -> DataFrame:
 
 # Faults and register checks ------------------------------------------------------------------
 
+def _stored_faults(spark: SparkSession, base: str, asset: str) -> DataFrame:
+    """Replaces a class's stored fault table, which keeps the found outlines; returns its rows."""
+    found = faults.stored_fault_table(_in(spark, base), asset)
+    path = store.replace_table(spark, found, f"{output_root(spark)}/stored", f"{asset}_faults")
+    return spark.read.parquet(path).select(*faults.FAULT_COLUMNS)
+
+
 def field_faults(spark: SparkSession, base: str) -> DataFrame:
-    return faults.fault_report(_in(spark, base), "field")
+    """Field register rows whose owner, tariff or geometry is missing."""
+    return _stored_faults(spark, base, "field")
 
 
 def pond_faults(spark: SparkSession, base: str) -> DataFrame:
-    return faults.fault_report(_in(spark, base), "pond")
+    """Pond register rows whose owner, tariff or geometry is missing."""
+    return _stored_faults(spark, base, "pond")
 
 
 def house_faults(spark: SparkSession, base: str) -> DataFrame:
-    return faults.fault_report(_in(spark, base), "house")
+    """House register rows whose owner, tariff or geometry is missing."""
+    return _stored_faults(spark, base, "house")
 
 
 def fault_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -3,17 +3,20 @@
 Each write task streams its partition into its own workbook (one sheet, heading row first),
 so rows never pass through the driver. A workbook is a zip of a few XML parts; strings are
 written inline, so IDs and phone numbers stay text with their leading zeros. A partition larger
-than a sheet's row limit continues in a further workbook. Files are staged under a temporary
-name and renamed when complete, so a retried task replaces its own output.
+than a sheet's row limit continues in a further workbook. Tasks write into a staging folder of the
+same file system, which all executors share; the commit moves the workbooks of successful tasks out
+of it and removes it, and so does a failed job.
 """
 
 from __future__ import annotations
 
 import json
-import os
+import uuid
 import zipfile
+from dataclasses import dataclass
 from xml.sax.saxutils import escape
 
+from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from landtake.session import ship_package
@@ -74,13 +77,20 @@ def _row(values) -> str:
     return "<row>" + "".join(_cell(v) for v in values) + "</row>"
 
 
+class _Sink:
+    """Only what a zip archive needs of a stream that can't go back."""
+
+    def __init__(self, stream):
+        self.write, self.flush = stream.write, stream.flush
+
+
 class _Book:
-    """One workbook being streamed to disk."""
+    """One workbook being streamed to a file system."""
 
-    def __init__(self, final_path: str, headings: list[str]):
-        self.final_path = final_path
-        self.tmp_path = final_path + ".inprogress"
-        self.zip = zipfile.ZipFile(self.tmp_path, "w", compression=zipfile.ZIP_DEFLATED)
+    def __init__(self, files: fs.FileSystem, path: str, headings: list[str]):
+        self.path = path
+        self.stream = files.open_output_stream(path)
+        self.zip = zipfile.ZipFile(_Sink(self.stream), "w", compression=zipfile.ZIP_DEFLATED)
         self.zip.writestr("[Content_Types].xml", _CONTENT_TYPES)
         self.zip.writestr("_rels/.rels", _ROOT_RELS)
         self.zip.writestr("xl/workbook.xml", _WORKBOOK)
@@ -98,29 +108,40 @@ class _Book:
         self.sheet.write(_SHEET_TAIL.encode())
         self.sheet.close()
         self.zip.close()
-        os.replace(self.tmp_path, self.final_path)
+        self.stream.close()
 
 
-def write_workbooks(rows, folder: str, stem: str, headings: list[str], max_rows: int = MAX_ROWS) -> list[str]:
+def write_workbooks(rows, folder: str, stem: str, headings: list[str], max_rows: int = MAX_ROWS,
+                    files: fs.FileSystem | None = None) -> list[str]:
     """Streams rows into as many workbooks as the sheet row limit needs; returns their paths."""
-    os.makedirs(folder, exist_ok=True)
+    files = files or fs.LocalFileSystem()
+    files.create_dir(folder, recursive=True)
     written: list[str] = []
     book = None
     for row in rows:
         if book is None or book.rows >= max_rows:
             if book is not None:
                 book.close()
-                written.append(book.final_path)
-            book = _Book(os.path.join(folder, f"{stem}-{len(written):03d}.xlsx"), headings)
+            book = _Book(files, f"{folder}/{stem}-{len(written):03d}.xlsx", headings)
+            written.append(book.path)
         book.add(list(row))
     if book is not None:
         book.close()
-        written.append(book.final_path)
     return written
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _place(path: str) -> tuple[fs.FileSystem, str]:
+    """File system and path in it of a URI or a plain local path."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
+
+
+@dataclass
+class Workbooks(WriterCommitMessage):
+    """Staged workbooks of one successful task."""
+
+    paths: list[str]
 
 
 class XlsxDataSource(DataSource):
@@ -136,26 +157,33 @@ class XlsxDataSource(DataSource):
 
 class XlsxWriter(DataSourceWriter):
     def __init__(self, options, schema):
-        self.folder = _local(options["path"])
+        self.path = options["path"].rstrip("/")
+        self.staging = f"_staging-{uuid.uuid4().hex}"
         self.headings = json.loads(options["headings"]) if "headings" in options else schema.fieldNames()
         self.max_rows = int(options.get("max_rows", MAX_ROWS))
 
     def write(self, iterator) -> WriterCommitMessage:
         from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        stem = f"part-{ctx.partitionId():05d}"
-        write_workbooks(iterator, self.folder, stem, self.headings, self.max_rows)
-        return WriterCommitMessage()
+        files, folder = _place(self.path)
+        task = TaskContext.get()
+        attempt = f"{folder}/{self.staging}/{task.taskAttemptId()}"
+        return Workbooks(write_workbooks(iterator, attempt, f"part-{task.partitionId():05d}", self.headings, self.max_rows, files))
 
     def commit(self, messages) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        if not any(n.endswith(".xlsx") for n in os.listdir(self.folder)):
-            # An empty result still gets its heading row.
-            write_workbooks(iter(()), self.folder, "part-00000", self.headings)
-            book = os.path.join(self.folder, "part-00000-000.xlsx")
-            if not os.path.exists(book):
-                _Book(book, self.headings).close()
+        files, folder = _place(self.path)
+        files.create_dir(f"{folder}/{self.staging}", recursive=True)
+        staged = [path for m in messages if m is not None for path in m.paths]
+        for path in staged:
+            files.move(path, f"{folder}/{path.rsplit('/', 1)[1]}")
+        if not staged:  # an empty result still gets its heading row
+            _Book(files, f"{folder}/part-00000-000.xlsx", self.headings).close()
+        files.delete_dir(f"{folder}/{self.staging}")
+
+    def abort(self, messages) -> None:
+        files, folder = _place(self.path)
+        if files.get_file_info(f"{folder}/{self.staging}").type == fs.FileType.Directory:
+            files.delete_dir(f"{folder}/{self.staging}")
 
 
 def register(spark) -> None:

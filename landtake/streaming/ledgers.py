@@ -4,13 +4,14 @@ Layer rows (or register rows, or roads) arrive as a Structured Streaming file so
 tables are read whole. Stateless work (the fault report) is a stream-static join written to a
 file sink, which the checkpoint makes exactly-once. Stateful work runs in ``foreachBatch``:
 each batch appends what it learned to a *facts* log and the rows it changed to a *changes* log,
-both keyed by the batch id. A batch replayed after a failure writes a second, identical attempt
-under the same batch id, and readers collapse attempts, so no row is lost or counted twice. The
-current table is the newest change per key.
+both keyed by the batch id. A batch replayed after a failure writes a second attempt under the same
+batch id, which may differ if a tariff changed meanwhile. Readers take the last finished attempt
+only, so no row is lost or counted twice. The current table is the newest change per key.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from landtake.plans.totals import LedgerSet, owner_totals
 from landtake.sources.tables import Inputs, from_frames
 
 BUCKETS = 64
+ATTEMPTS = "batch long, attempt string"
 
 
 class BatchLog:
@@ -41,21 +43,25 @@ class BatchLog:
         self.partition = partition
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        """Writes a batch's rows as a new attempt, then names that attempt as the batch's valid one."""
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
         writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
         if self.partition:
             writer = writer.partitionBy(self.partition)
-        writer.parquet(path)
+        writer.parquet(f"{self.root}/batch={batch_id}/attempt={attempt}")
+        self.spark.createDataFrame([(batch_id, attempt)], ATTEMPTS).coalesce(1).write.parquet(f"{self.root}-attempts/{attempt}")
 
     def read(self) -> DataFrame:
-        """All logged rows with their ``batch`` id; repeated attempts of one batch collapse."""
+        """Rows of each batch's last finished attempt, with their ``batch`` id."""
         full = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType()),
                                                         T.StructField("attempt", T.StringType())])
         try:
+            attempts = self.spark.read.schema(ATTEMPTS).parquet(f"{self.root}-attempts/*")
             df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
         except AnalysisException:
             return self.spark.createDataFrame([], full).drop("attempt")
-        return df.drop("attempt").distinct()
+        last = attempts.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return df.join(last, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def _static_frames(inputs: Inputs, **override: DataFrame) -> Inputs:
@@ -104,7 +110,8 @@ def stream_land_ledger(inputs: Inputs, asset: str, stream_path: str, out: str, c
         cur = known.groupBy("num").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
         outlines = cur.filter(F.col("lo") == F.col("hi")).select("num", F.col("lo").alias("geom"))
         view = _static_frames(inputs, **{cls.layer: outlines})
-        led = L.land_ledger(view, cls, cfg, pieces).persist()
+        kept: list[DataFrame] = []
+        led = L.land_ledger(view, cls, cfg, pieces, kept=kept).persist()
         gone = new.select("num").join(led.select("num"), "num", "left_anti")
         tomb = gone
         for f in sample.schema.fields:
@@ -112,10 +119,11 @@ def stream_land_ledger(inputs: Inputs, asset: str, stream_path: str, out: str, c
                 tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
         out_rows = led.withColumn("deleted", F.lit(False)).unionByName(tomb.withColumn("deleted", F.lit(True)))
         changes.append(out_rows, batch_id)
-        led.unpersist()
-        new.unpersist()
+        for cached in (led, new, *kept):
+            cached.unpersist()
 
     _run(_read_stream(spark, stream_path, cls.layer, files_per_batch), on_batch, checkpoint, f"{asset}_ledger")
+    pieces.unpersist()
     return latest(changes.read(), ["num"]).select(*L.LAND_COLUMNS)
 
 
@@ -161,6 +169,7 @@ def stream_house_ledger(inputs: Inputs, stream_path: str, out: str, checkpoint:
         rows.unpersist()
 
     _run(_read_stream(spark, stream_path, "house_footprints", files_per_batch), on_batch, checkpoint, "house_ledger")
+    pieces.unpersist()
     cols = [c for c in L.HOUSE_COLUMNS if c != "floor"] + ["floor"]
     return latest(changes.read(), ["num"]).select(*cols)
 

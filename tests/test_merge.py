@@ -26,3 +26,11 @@ def test_merge_inserts_then_nothing_then_changes(spark, scratch_dir):
     stored = store.read_table(spark, scratch_dir, "field_ledger")
     assert stored.count() == 10
     assert stored.filter(F.col("num") == "F009").first()["area"] == 50
+
+
+def test_merge_reports_rows_whose_tariff_changed(spark, scratch_dir):
+    before = ledgers.land_ledger(village.inputs(spark), ledgers.FIELD, CFG)
+    merge_ledger(spark, before, scratch_dir)
+    dearer = village.inputs(spark, field_types=[("F1", 10, "水稻田"), ("F2", 30, "菜地")])
+    changes = merge_ledger(spark, ledgers.land_ledger(dearer, ledgers.FIELD, CFG), scratch_dir).collect()
+    assert [(r["num"], r["change"]) for r in changes] == [("F002", "update")]

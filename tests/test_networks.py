@@ -49,6 +49,19 @@ def test_corridor_with_hole(spark):
     assert sum(p["area"] for p in parts) == pytest.approx(whole["area"], rel=1e-9)
 
 
+def test_corridor_pieces_that_touch_at_a_point(spark):
+    from wkb import linestring
+
+    # Round caps of radius 5 meet at (10, 0): first of two separate roads, then of a ring that closes there.
+    apart = [(1, "A", linestring((-50, 0), (5, 0)), 10.0), (2, "A", linestring((15, 0), (60, 0)), 10.0)]
+    sides = [(3, "B", linestring((-50, 0), (-50, 60)), 10.0), (4, "B", linestring((-50, 60), (60, 60)), 10.0),
+             (5, "B", linestring((60, 60), (60, 0)), 10.0)]
+    for roads, parts, holes in ((apart, 2, [0, 0]), (apart + sides, 1, [1])):
+        inp = village.inputs(spark, roads=roads)
+        assert whole_corridor(inp)["parts"] == parts
+        assert [p["holes"] for p in networks.corridor_parts(inp, AssessmentConfig(cell_size=60.0)).collect()] == holes
+
+
 def test_connected_components_chain(spark):
     n = 40
     nodes = spark.range(n).withColumnRenamed("id", "id")
