@@ -125,6 +125,17 @@ def is_usable_polygon(geom: ColumnOrName) -> Column:
     return _call("geom_is_usable_polygon", geom)
 
 
+def declared_srid(geom: ColumnOrName) -> Column:
+    """Coordinate system that the header of extended WKB declares; 0 if none."""
+    head = F.hex(F.substring(_c(geom), 1, 9))
+    little = F.substring(head, 1, 2) == "01"
+    flags = F.conv(F.substring(head, F.when(little, F.lit(9)).otherwise(F.lit(3)), F.lit(2)), 16, 10).cast("int")
+    swapped = F.concat(*(F.substring(head, at, 2) for at in (17, 15, 13, 11)))
+    number = F.conv(F.when(little, swapped).otherwise(F.substring(head, 11, 8)), 16, 10).cast("long")
+    declared = (F.length(head) == 18) & F.substring(head, 1, 2).isin("00", "01") & (flags.bitwiseAND(0x20) != 0)
+    return F.when(declared, number).otherwise(F.lit(0))
+
+
 def outside_range(geom: ColumnOrName, xmin, ymin, xmax, ymax) -> Column:
     """Whether any coordinate lies outside the given ranges."""
     return _call("geom_outside_range", geom, _lit(xmin), _lit(ymin), _lit(xmax), _lit(ymax))

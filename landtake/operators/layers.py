@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtake.functions import geometry as G
@@ -57,20 +57,39 @@ def boxed_outlines(layer: DataFrame) -> DataFrame:
     return present(layer).select("num", "geom", box).filter(F.col("xmin").isNotNull())
 
 
-def quarantined(layer: DataFrame) -> DataFrame:
-    """Layer rows that can't enter a ledger: ``num, geom, reason``.
+def _digest(geom: str = "geom") -> Column:
+    """Stands for a geometry's bytes where only their equality counts, so these needn't be shuffled."""
+    return F.sha2(F.col(geom), 256)
 
-    Reasons are ``no_number``, ``unusable_outline`` and ``conflicting_outlines``. Rows without
-    geometry hold nothing to pay and are left out.
+
+def quarantined(layer: DataFrame, srid: int) -> DataFrame:
+    """Layer rows that no ledger may price, unaltered, with all reasons: ``num, geom, reasons``.
+
+    Reasons, sorted: ``conflict`` (the number has several different outlines), ``null_num``,
+    ``other_srid`` (the bytes declare another coordinate system than ``srid``) and ``unusable`` (not a
+    valid, non-empty polygon). Rows without geometry hold nothing to pay and are left out.
     """
     rows = layer.filter(F.col("geom").isNotNull()).select("num", "geom")
-    reason = F.when(F.col("num").isNull(), F.lit("no_number")).when(~G.is_usable_polygon(F.col("geom")), F.lit("unusable_outline"))
-    faulty = rows.select("num", "geom", F.explode(F.array_compact(F.array(reason))).alias("reason"))
-    # Only numbers on several rows can conflict; so few outlines are shuffled.
-    repeated = rows.filter(F.col("num").isNotNull()).groupBy("num").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("num")
-    conflicting = single_outline(rows.join(repeated, "num", "left_semi")).filter("conflict").select("num")
-    usable = rows.join(conflicting, "num", "left_semi").filter(G.is_usable_polygon(F.col("geom")))
-    return faulty.unionByName(usable.withColumn("reason", F.lit("conflicting_outlines")))
+    numbered = rows.filter(F.col("num").isNotNull())
+    conflicts = numbered.groupBy("num").agg(F.min(_digest()).alias("_lo"), F.max(_digest()).alias("_hi")).filter(
+        "_lo != _hi").select("num", F.lit("conflict").alias("_conflict"))
+    # Rows without a number stay out of the join, where they would all meet in one task.
+    marked = numbered.join(conflicts, "num", "left").unionByName(
+        rows.filter(F.col("num").isNull()).withColumn("_conflict", F.lit(None).cast("string")))
+    declared = G.declared_srid(F.col("geom"))
+    reasons = F.array_compact(F.array(
+        F.col("_conflict"),
+        F.when(F.col("num").isNull(), F.lit("null_num")),
+        F.when((declared != 0) & (declared != srid), F.lit("other_srid")),
+        F.when(~F.coalesce(G.is_usable_polygon(F.col("geom")), F.lit(False)), F.lit("unusable"))))
+    return marked.select("num", "geom", reasons.alias("reasons")).filter(F.size("reasons") > 0)
+
+
+def outline_areas(layer: DataFrame) -> DataFrame:
+    """Area of each number's one usable outline: ``num, area``; NULL if it conflicts or is unusable."""
+    area = F.when(G.is_usable_polygon(F.col("geom")), G.area(F.col("geom")))
+    measured = present(layer).select("num", _digest().alias("_d"), area.alias("_a"))
+    return measured.groupBy("num").agg(F.when(F.min("_d") == F.max("_d"), F.max("_a")).alias("area"))
 
 
 def single_outline(rows: DataFrame) -> DataFrame:

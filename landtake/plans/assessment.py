@@ -73,7 +73,7 @@ def assess_class(inputs: Inputs, asset: str, out_root: str, cfg: AssessmentConfi
     """Assesses one asset class into a new run folder, which replaces the class's stored tables.
 
     Outputs: ``ledger`` (with geometry), ``faults`` (with the found outlines), ``quarantine`` (layer
-    rows that can't enter the ledger, with the reason) and ``report/<format>``.
+    rows that can't enter the ledger, with the reasons) and ``report/<format>``.
     """
     spark = inputs.spark
     run = store.new_run(spark, out_root, label=f"{asset}_ledger")
@@ -82,7 +82,7 @@ def assess_class(inputs: Inputs, asset: str, out_root: str, cfg: AssessmentConfi
     for cached in kept:
         cached.unpersist()
     store.write_table(stored_fault_table(inputs, asset), run.path("faults"))
-    store.write_table(quarantined(inputs.table(L.CLASSES[asset].layer)), run.path("quarantine"))
+    store.write_table(quarantined(inputs.table(L.CLASSES[asset].layer), cfg.srid), run.path("quarantine"))
     for fmt in report_formats:
         write_report(spark.read.parquet(run.path("ledger")), run.path(f"report/{fmt}"), LAYOUTS[asset], fmt)
     store.mark_complete(spark, run, {name: store.count_rows(spark, run.path(name)) for name in ("ledger", "faults", "quarantine")})

@@ -105,7 +105,7 @@ def clipped_parts(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
     parts = []
     for c in L.LAND_CLASSES:
         parts.append(L.clip_parcels(inputs.table(c.layer), pieces, cfg).select(
-            F.lit(c.name).alias("class"), "num", "outline", "geom", "area"))
+            F.lit(c.name).alias("class"), "num", "outline", "cover", "geom", "area"))
     return _union(parts)
 
 
@@ -125,24 +125,10 @@ def parcel_remnants(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig())
     )
 
 
-def _land_pairs(inputs: Inputs, cfg: AssessmentConfig, pieces: DataFrame) -> DataFrame:
-    """Distinct (class, num, road buffer) pairs of touched, conflict-free land parcels."""
-    parts = []
-    for c in L.LAND_CLASSES:
-        clipped = L.clip_parcels(inputs.table(c.layer), pieces, cfg).select("num", "outline")
-        hits = L.hit_pairs(inputs.table(c.layer), pieces, cfg).join(clipped, "num", "left_semi")
-        parts.append(hits.select(F.lit(c.name).alias("class"), "num", "geom", "r_key", "r_geom")
-                     .dropDuplicates(["num", "r_key"]))
-    return _union(parts)
-
-
 def severed_parcels(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
     """Land parcels the corridor cuts into two or more remaining pieces."""
-    pieces = L.pieces_for(inputs, cfg)
-    pairs = _land_pairs(inputs, cfg, pieces)
-    grouped = pairs.groupBy("class", "num").agg(F.first("geom").alias("outline"),
-                                                F.collect_list("r_geom").alias("_cover"))
-    rest = grouped.select("class", "num", G.remainder(F.col("outline"), F.col("_cover")).alias("r"))
+    rest = clipped_parts(inputs, cfg).select(
+        "class", "num", G.remainder(F.col("outline"), F.col("cover.r_geom")).alias("r"))
     return rest.filter(F.col("r.pieces") >= 2).select(
         "class", "num", F.col("r.pieces").alias("pieces"), F.col("r.area").alias("remnant_area"),
         F.col("r.smallest").alias("smallest_piece"),
@@ -151,16 +137,10 @@ def severed_parcels(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig())
 
 def crossing_overlap_area(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
     """Per land ledger row: distinct roads meeting it, summed per-road clipped area, ledger area."""
-    pieces = L.pieces_for(inputs, cfg)
-    pairs = _land_pairs(inputs, cfg, pieces)
-    per = pairs.groupBy("class", "num").agg(
-        F.count(F.lit(1)).alias("roads"),
-        F.sum(G.intersection_area(F.col("geom"), F.col("r_geom"))).alias("per_road_area"),
-    )
-    areas = clipped_parts(inputs, cfg, pieces).select("class", "num", "area")
-    return areas.join(per, ["class", "num"], "left").select(
-        "class", "num", F.coalesce("roads", F.lit(0)).cast("long").alias("roads"),
-        F.coalesce("per_road_area", F.lit(0.0)).alias("per_road_area"), "area",
+    shares = F.transform("cover", lambda road: G.intersection_area(F.col("outline"), road["r_geom"]))
+    return clipped_parts(inputs, cfg).select(
+        "class", "num", F.size("cover").cast("long").alias("roads"),
+        F.aggregate(shares, F.lit(0.0), lambda total, share: total + share).alias("per_road_area"), "area",
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtake.operators import layers
-from landtake.operators.lookups import find_faults
+from landtake.operators.lookups import find_faults, small_lookup
 from landtake.plans.ledgers import CLASSES
 from landtake.sources.tables import Inputs
 
@@ -52,6 +55,49 @@ def fault_summary(inputs: Inputs) -> DataFrame:
     return out.groupBy("class", "reason").agg(F.count(F.lit(1)).alias("faults"))
 
 
+#: Characters with the Unicode property White_Space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def _loose(value: Column) -> Column:
+    """A key without white space at its ends and with a to z as capitals; NULL if nothing is left."""
+    bare = F.translate(F.btrim(value, F.lit(WHITE_SPACE)), ascii_lowercase, ascii_uppercase)
+    return F.when(bare != "", bare)
+
+
+def _proposals(stored: DataFrame, keys: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Keys that equal an unmatched ``stored`` value but for blanks and case: ``num, stored, proposed``.
+
+    Keys that are also in ``taken`` belong to another row and are not proposed.
+    """
+    failed = stored.join(keys.select(F.col("key").alias("stored")), "stored", "left_anti")
+    free = keys if taken is None else keys.join(taken, "key", "left_anti")
+    near = free.select(F.col("key").alias("proposed"), _loose(F.col("key")).alias("_loose"))
+    return failed.withColumn("_loose", _loose(F.col("stored"))).join(near, "_loose").select("num", "stored", "proposed").distinct()
+
+
+def fault_repairs(inputs: Inputs) -> DataFrame:
+    """Corrections for register rows whose lookups fail only for blanks at the ends or letter case.
+
+    One row per failed lookup (``owner``, ``tariff`` or ``geometry``) and key it may have meant. The
+    registers are not changed. Layer numbers that another register row has are no proposals.
+    """
+    parts = []
+    for asset, c in CLASSES.items():
+        register = inputs.table(c.register)
+        nums = register.select("num", F.col("num").alias("stored"))
+        outlines = layers.present(inputs.table(c.layer)).select(F.col("num").alias("key"))
+        found = {
+            "owner": _proposals(register.select("num", F.col("id").alias("stored")), inputs.owners.select(F.col("id").alias("key"))),
+            "tariff": _proposals(register.select("num", F.col("type").alias("stored")),
+                                 small_lookup(inputs.table(c.tariffs).select(F.col("type").alias("key")))),
+            "geometry": _proposals(nums, outlines, taken=register.select(F.col("num").alias("key"))),
+        }
+        parts += [rows.select(F.lit(asset).alias("class"), "num", F.lit(lookup).alias("lookup"), "stored", "proposed")
+                  for lookup, rows in found.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL of the fault reports, over the input tables as views of the same names.
 def _faults(register: str, tariffs: str, layer: str) -> str:
     return f"""

@@ -75,7 +75,9 @@ def pieces_for(inputs: Inputs, cfg: AssessmentConfig) -> DataFrame:
 
 def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
                  kept: list[DataFrame] | None = None) -> DataFrame:
-    """One row per touched parcel number: ``num, outline, geom`` (clipped), ``area``.
+    """One row per touched parcel number: ``num, outline, cover, geom`` (clipped), ``area``.
+
+    ``cover`` lists the road buffers that meet the outline, as structs of ``r_key`` and ``r_geom``.
 
     A number is dropped when its rows carry two different outlines. Only numbers that touch the
     corridor are checked for conflicts, so the whole layer is never shuffled by number. The cached
@@ -86,7 +88,7 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
     grouped = (
         hit_pairs(layer, pieces, cfg)
         .groupBy("num")
-        .agg(F.first("geom").alias("outline"), F.collect_list("r_geom").alias("_cover"))
+        .agg(F.first("geom").alias("outline"), F.collect_set(F.struct("r_key", "r_geom")).alias("cover"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     if kept is not None:
@@ -97,18 +99,19 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
         .select("num")
     )
     grouped = grouped.join(single, "num", "left_semi")
-    clipped = grouped.select("num", "outline", G.clip(F.col("outline"), F.col("_cover")).alias("geom"))
+    clipped = grouped.select("num", "outline", "cover", G.clip(F.col("outline"), F.col("cover.r_geom")).alias("geom"))
     return clipped.withColumn("area", G.area(F.col("geom")))
 
 
 def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
                 cfg: AssessmentConfig = AssessmentConfig(), pieces: DataFrame | None = None,
-                with_geometry: bool = True, with_outline: bool = False,
+                with_geometry: bool = True, with_outline: bool = False, with_cover: bool = False,
                 kept: list[DataFrame] | None = None) -> DataFrame:
     """Ledger of every parcel of a land class the corridor touches (fields or ponds).
 
     Columns are ``LAND_COLUMNS`` and, with ``with_geometry``, ``geom``: the clipped part as a
-    multipolygon, empty when the parcel only touches the corridor. ``kept`` collects cached tables.
+    multipolygon, empty when the parcel only touches the corridor. ``with_outline`` adds the whole
+    outline, ``with_cover`` the buffers that meet it. ``kept`` collects cached tables.
     """
     pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
     clipped = clip_parcels(inputs.table(asset.layer), pieces, cfg, kept)
@@ -127,6 +130,7 @@ def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
         .withColumnRenamed("o_id", "id")
     )
     cols = LAND_COLUMNS + (["geom"] if with_geometry else []) + (["outline"] if with_outline else [])
+    cols += ["cover"] if with_cover else []
     return priced.select(*cols)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
-from landtake.plans import assessment, audits, corridor_reports, faults, registers, totals
+from landtake.plans import assessment, audits, corridor_reports, faults, households, registers, routes, totals
+from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
 from landtake.plans.reports import LAYOUTS, read_csv_report, to_report, write_report
 from landtake.session import output_root
@@ -24,6 +25,11 @@ def _in(spark: SparkSession, base: str) -> Inputs:
     return load_inputs(spark, base)
 
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replaces a stored table and returns it as read back."""
+    return spark.read.parquet(store.replace_table(spark, df, f"{output_root(spark)}/stored", name))
+
+
 # Ledgers -----------------------------------------------------------------------------------
 
 def _stored_ledger(spark: SparkSession, base: str, asset: str) -> DataFrame:
@@ -79,6 +85,19 @@ def house_faults(spark: SparkSession, base: str) -> DataFrame:
     return _stored_faults(spark, base, "house")
 
 
+def fault_repairs(spark: SparkSession, base: str) -> DataFrame:
+    """Proposed corrections for lookups that fail only for blanks or letter case."""
+    return faults.fault_repairs(_in(spark, base))
+
+
+def layer_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Replaces the stored quarantine of layer rows that no ledger may price; returns its rows."""
+    inputs = _in(spark, base)
+    aside = [quarantined(inputs.table(c.layer), CFG.srid).select(F.lit(c.layer).alias("layer"), "num", "geom", "reasons")
+             for c in L.CLASSES.values()]
+    return _stored(spark, aside[0].unionByName(aside[1]).unionByName(aside[2]), "layer_quarantine")
+
+
 def fault_summary(spark: SparkSession, base: str) -> DataFrame:
     return faults.fault_summary(_in(spark, base))
 
@@ -199,6 +218,17 @@ def payment_blockers(spark: SparkSession, base: str) -> DataFrame:
     return audits.payment_blockers(_in(spark, base))
 
 
+def settlement_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every affected household's statement, its lines together and in order."""
+    statements = households.settlement_statements(_in(spark, base), CFG)
+    return _stored(spark, households.in_statement_order(statements), "settlement_statements")
+
+
+def household_losses(spark: SparkSession, base: str) -> DataFrame:
+    """Buildings and land each affected household holds, against what is taken."""
+    return households.household_losses(_in(spark, base), CFG)
+
+
 # Corridor geometry ----------------------------------------------------------------------------
 
 def road_buffers(spark: SparkSession, base: str) -> DataFrame:
@@ -255,6 +285,16 @@ def widened_corridor_cost(spark: SparkSession, base: str) -> DataFrame:
     return corridor_reports.widened_corridor_cost(_in(spark, base), (0.0, 2.0, 4.0, 6.0), CFG)
 
 
+def route_removal_savings(spark: SparkSession, base: str) -> DataFrame:
+    """Assets, land and compensation saved by dropping each road route."""
+    return routes.route_removal_savings(_in(spark, base), CFG)
+
+
+def corridor_land_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Corridor ground covered by each asset class and by no outline."""
+    return routes.corridor_land_balance(_in(spark, base), CFG)
+
+
 # Reports and stored outputs -------------------------------------------------------------------
 
 def _report(spark: SparkSession, base: str, source: str) -> DataFrame:

@@ -19,8 +19,8 @@ def test_class_run_stores_ledger_faults_and_quarantine(spark, scratch_dir):
                ("F002", box(90, -10, 110, 10)), ("F002", box(90, -10, 110, 10)), ("F004", None)]
     run = assess_class(village.inputs(spark, field_parcels=parcels), "field", scratch_dir, CFG)
     assert [r["num"] for r in spark.read.parquet(run.path("ledger")).collect()] == ["F002"]
-    aside = sorted((r["num"] or "", r["reason"]) for r in spark.read.parquet(run.path("quarantine")).collect())
-    assert aside == [("", "no_number"), ("F001", "unusable_outline"), ("F003", "conflicting_outlines"), ("F003", "conflicting_outlines")]
+    aside = sorted((r["num"] or "", *r["reasons"]) for r in spark.read.parquet(run.path("quarantine")).collect())
+    assert aside == [("", "null_num"), ("F001", "unusable"), ("F003", "conflict"), ("F003", "conflict")]
     faults = {r["num"]: r["has_geom"] for r in spark.read.parquet(run.path("faults")).collect()}
     assert "F002" not in faults and faults["F004"] is False
 
