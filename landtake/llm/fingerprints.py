@@ -20,6 +20,9 @@ from landtake.session import save_work
 TABLES = 3
 #: Cells in each table of the stored fingerprint.
 STORED_CELLS = 4
+#: A few words of a paragraph. Certain letters at a word's end close a piece, so that after an insertion the
+#: pieces soon are the same again. Without any such place, a piece has 160 characters.
+PIECE = r"[^\n]{12,160}?(?:[dlry.!?][ \t]+|[。，、！？])|[^\n]{1,160}"
 #: Times that every table is peeled before larger ones are tried.
 PASSES = 5
 #: Numbers of failed pairs, of eight bytes each, that are sent to all executors; more are joined by a shuffle.
@@ -31,13 +34,13 @@ GROUP_BITS = 12
 
 
 def digests(text: Column) -> Column:
-    """Distinct digests of the paragraphs, and of pairs of words at the very beginning.
+    """Distinct digests of the paragraphs and of the pieces of every paragraph.
 
-    The latter let short texts be partly alike.
+    The latter let texts be partly alike whose paragraphs are long or few.
     """
     paragraphs = F.filter(F.split(text, "\n+"), lambda p: p != "")
-    pairs = F.regexp_extract_all(F.left(text, F.lit(160)), F.lit(r"\S++\s*+(?:\S++)?"), F.lit(0))
-    return F.array_distinct(F.concat(F.transform(paragraphs, lambda p: F.xxhash64(p)), F.transform(pairs, lambda p: F.xxhash64(p, F.lit("pair")))))
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    return F.array_distinct(F.concat(F.transform(paragraphs, lambda p: F.xxhash64(p)), F.transform(pieces, lambda p: F.xxhash64(p, F.lit("piece")))))
 
 
 def _cell(digest: Column, table: int, cells: Column) -> Column:

@@ -114,7 +114,7 @@ def test_fingerprints_equal_brute_force(docs, rows):
     order = sorted(texts, reverse=True)
 
     def parts(text):
-        return {p for p in text.split("\n") if p} | {(p,) for p in re.findall(r"[^ \t\n]+[ \t\n]*(?:[^ \t\n]+)?", text[:160])}
+        return {p for p in text.split("\n") if p} | {(p,) for p in re.findall(fingerprints.PIECE, text)}
 
     for doc_id, following in zip(order, order[1:] + order[:1]):
         text = texts[doc_id]
@@ -129,6 +129,25 @@ def test_fingerprints_equal_brute_force(docs, rows):
         assert by_text.setdefault(text, got[doc_id].fingerprint) == got[doc_id].fingerprint
 
 
+def test_likeness_follows_the_whole_text(spark):
+    rng = random.Random(11)
+    words = lambda k: ["".join(rng.choices("abdeilnorsty", k=rng.randint(2, 8))) for _ in range(k)]
+    opening = words(40)
+    texts = [" ".join(opening + words(k)) for k in (400, 300, 500, 350)]  # one paragraph each, alike only at the start
+    got = {r.doc_id: r for r in fingerprints.compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+
+    def runs(text):
+        w = text.split()
+        return set(zip(w, w[1:], w[2:]))
+
+    for i, text in enumerate(texts):
+        following = texts[i - 1]
+        edited = text[: len(text) - len(text) // 3] + following[: len(text) // 3]
+        for near, other in ((got[i].near_edited, edited), (got[i].near_next, following)):
+            a, b = runs(text), runs(other)
+            assert near == pytest.approx(len(a & b) / len(a | b), abs=0.12)
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectortrees, "SHARD_ROWS", 300)
     rng = np.random.default_rng(1)
