@@ -180,18 +180,15 @@ def _keep(docs: pa.Table, later: pa.Table) -> pa.Table:
     np.add.at(covers, at[repeated] + 2 * BLOCK, -1)
     kept = np.cumsum(covers)[:-1] == 0
 
-    # Bytes of kept words, and one space after each but the last of a text.
+    # A removed word goes with the white space behind it; all other bytes stay.
     kept_before = np.concatenate([[0], np.cumsum(kept)])
-    rows = words.rows
-    more = kept & (kept_before[words.bounds[rows + 1]] > kept_before[1:])
-    change = np.zeros(len(words.data) + 2, dtype=np.int64)
-    change[words.starts[kept]] += 1
-    np.add.at(change, words.ends[kept] + more[kept], -1)
-    inside = np.cumsum(change)[: len(words.data)] > 0
-    data = words.data.copy()
-    data[words.ends[more]] = 32
-    offsets = np.concatenate([[0], np.cumsum(inside)])[words.offsets]
-    text = pa.Array.from_buffers(pa.large_string(), len(docs), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[inside])])
+    behind = np.minimum(np.append(words.starts[1:], len(words.data)), words.offsets[words.rows + 1])
+    change = np.zeros(len(words.data) + 1, dtype=np.int64)
+    change[words.starts[~kept]] += 1
+    change[behind[~kept]] -= 1
+    stays = np.cumsum(change)[:-1] == 0
+    offsets = np.concatenate([[0], np.cumsum(stays)])[words.offsets]
+    text = pa.Array.from_buffers(pa.large_string(), len(docs), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[stays])])
     n_words = np.diff(words.bounds)
     docs = docs.set_column(docs.column_names.index("text"), "text", text.cast(docs.schema.field("text").type))
     docs = docs.append_column("n_words", pa.array(n_words, pa.int64()))
@@ -203,10 +200,11 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """Documents without the words of any 20-word window that also starts earlier.
 
     Earlier is a smaller ``doc_id``, or an earlier place in the same document; windows are judged on
-    the texts as given. Returns all columns, ``text`` with the kept words joined by one space, and
-    n_words and n_removed. A null text has no words and becomes an empty one. Rows without an id come
-    after all others, in an order by their text; of rows that share an id, the one whose text has the
-    smaller hash comes first. An empty table gives no rows.
+    the texts as given. Returns all columns, ``text`` without the removed words and the white space
+    behind each, and n_words and n_removed. All else in a text stays as it is. A null text has no words
+    and becomes an empty one. Rows without an id come after all others, in an order by their text; of
+    rows that share an id, the one whose text has the smaller hash comes first. An empty table gives no
+    rows.
 
     The chunks are the only copy of the texts that is shuffled, once for all three readers.
     """
@@ -230,7 +228,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words each document loses, and a checksum of what it keeps."""
+    """How many words each document loses, and a checksum of the words it keeps, joined by one space."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    kept = F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    joined = F.trim(F.regexp_replace("text", r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
+    kept = F.sha2(joined.cast("binary"), 256).alias("kept_sha256")
     return drop_repeats(docs).select("doc_id", "n_words", "n_removed", kept)

@@ -89,10 +89,24 @@ def test_repeats_equal_brute_force(docs, rows, monkeypatch):
             if window in seen:
                 keep[i : i + 20] = [False] * 20
             seen.add(window)
-        assert got[doc_id].text == " ".join(w for w, k in zip(words, keep) if k)
+        assert split(got[doc_id].text) == [w for w, k in zip(words, keep) if k]
+        spaced = re.findall(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*", text or "")
+        before = re.match(r"[\x20\x09-\x0D]*", text or "")[0]
+        assert got[doc_id].text == before + "".join(w for w, k in zip(spaced, keep) if k)
         assert (got[doc_id].n_words, got[doc_id].n_removed) == (len(words), keep.count(False))
 
 
+def test_repeats_leave_white_space(spark, scratch_dir):
+    passage = " ".join(f"w{i}" for i in range(25))
+    texts = [f"\tdef f():\n\n    {passage}\r\n", f"  one\n\n{passage}\n\ttwo  three\n", "a\n  b\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [texts[0], "  one\n\ntwo  three\n", texts[2]]
+    assert [r.text for r in repeats.drop_repeats(df).sort("doc_id").collect()] == kept
+    df.write.parquet(f"{scratch_dir}/documents.parquet")
+    sums = [r.kept_sha256 for r in repeats.documents_without_repeats(spark, scratch_dir).sort("doc_id").collect()]
+    assert sums == [hashlib.sha256(" ".join(t.split()).encode()).hexdigest() for t in kept]
+
+
 def test_near_duplicates_equal_brute_force(docs, rows, monkeypatch):
     monkeypatch.setattr(chosenpaths, "SMALL", 4)  # buckets are split, and compared in blocks
     monkeypatch.setattr(chosenpaths, "BLOCK", 3)
