@@ -41,6 +41,9 @@ _LOWER[65:91] += 32
 _LETTER = _FOLD > 0
 _SIGN = np.zeros(256, dtype=bool)
 _SIGN[np.frombuffer("".join(SIGNS).encode(), dtype=np.uint8)] = True
+#: Signs that stand for a letter also at a word's end, where an exclamation mark is one.
+_CLOSING_SIGN = _SIGN.copy()
+_CLOSING_SIGN[ord("!")] = False
 
 
 def count_letters(docs: DataFrame) -> np.ndarray:
@@ -70,33 +73,40 @@ def count_letters(docs: DataFrame) -> np.ndarray:
     return np.log((n + 2 * pairs[None]) / (n.sum(2, keepdims=True) + 2))
 
 
+def _reach(paths: dict[tuple[int, int], tuple[float, str]], state: tuple[int, int], score: float, letters: str) -> None:
+    """Keeps the likelier of two readings that end alike."""
+    if state not in paths or paths[state][0] < score:
+        paths[state] = (score, letters)
+
+
 def restore(text: str, model: np.ndarray) -> str:
-    """The likeliest original of a disguised stretch, in lower case letters.
+    """The likeliest original of a disguised stretch, in lower case letters and with spaces between words.
 
     Every character is itself, a letter that its sign stands for, a repetition of the letter before,
-    or a separator that is left out. Among all readings, the language model chooses.
+    or a separator that is left out or ends a word. Among all readings, the language model chooses.
     """
+    text = text.lower()
     paths = {(0, 0): (0.0, "")}
-    code = lambda c: int(_FOLD[c.encode("utf-8")[0]])
-    for i, char in enumerate(text.lower()):
+    closing = len(text.rstrip("!?.,;:"))
+    for i, char in enumerate(text):
         signs = SIGNS.get(char, "")
         readings = [(c, NOISE) for c in signs] if signs else [(char, 0.0)] if char.isalpha() else []
         after: dict[tuple[int, int], tuple[float, str]] = {}
-
-        def reach(state: tuple[int, int], score: float, letters: str) -> None:
-            if state not in after or after[state][0] < score:
-                after[state] = (score, letters)  # noqa: B023
-
         for (a, b), (score, letters) in paths.items():
-            if not readings or (char == "!" and i == len(text) - 1):
-                reach((a, b), score, letters)
+            if not readings or i >= closing:
+                _reach(after, (a, b), score, letters)
+                if b:
+                    _reach(after, (b, 0), score + model[a, b, 0], letters + " ")
             for letter, cost in readings:
-                c = code(letter)
-                reach((b, c), score + cost + model[a, b, c], letters + letter)
+                before, last, likely = a, b, score + cost
+                for c in _FOLD[list(letter.encode("utf-8"))].tolist():
+                    likely += model[before, last, c]
+                    before, last = last, c
+                _reach(after, (before, last), likely, letters + letter)
                 if letters[-1:] == letter:
-                    reach((a, b), score + REPETITION, letters)
+                    _reach(after, (a, b), score + REPETITION, letters)
         paths = after
-    return max((score + model[a, b, 0], letters) for (a, b), (score, letters) in paths.items())[1]
+    return max((score + (model[a, b, 0] if b else 0.0), letters) for (a, b), (score, letters) in paths.items())[1].strip()
 
 
 def _stretches(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -105,15 +115,19 @@ def _stretches(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     odd = np.zeros(n, dtype=bool)
     if n > 2:
         odd[:-1] = _SIGN[data[:-1]] & letter[1:]
-        odd[1:] |= _SIGN[data[1:]] & (data[1:] < 58) & (data[1:] > 47) & letter[:-1]
+        odd[1:] |= _CLOSING_SIGN[data[1:]] & letter[:-1]
         low = _LOWER[data]
         odd[2:] |= (low[2:] == low[1:-1]) & (low[1:-1] == low[:-2]) & letter[2:] & (data[2:] < 128)
+    first_byte = (data & 0xC0) != 0x80
+    chars = np.flatnonzero(first_byte)
     # Words with letters set apart inside, as s-t-u-p-i-d.
-    if n > 6:
-        odd[:-6] |= letter[:-6] & letter[2:-4] & letter[4:-2] & letter[6:] & ~(letter[1:-5] | letter[3:-3] | letter[5:-1])
+    if len(chars) > 6:
+        c = letter[chars]
+        odd[chars[:-6]] |= c[:-6] & c[2:-4] & c[4:-2] & c[6:] & ~(c[1:-5] | c[3:-3] | c[5:-1])
     odd_before = np.concatenate([[0], np.cumsum(odd)])
     suspicious = odd_before[words.ends] > odd_before[words.starts]
-    single = (words.ends - words.starts == 1) & letter[words.starts]
+    chars_before = np.concatenate([[0], np.cumsum(first_byte)])
+    single = (chars_before[words.ends] - chars_before[words.starts] == 1) & letter[words.starts]
     rows = words.rows
     joined = single[1:] & single[:-1] & (rows[1:] == rows[:-1])
     begins = single & ~np.concatenate([[False], joined])

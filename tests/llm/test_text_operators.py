@@ -215,6 +215,25 @@ def test_toxicity_of_held_out_and_disguised_texts(spark):
     assert all((r.score >= 0.3) == (r.text in disguised) for r in scored)
 
 
+def test_toxicity_of_spaced_words_and_closing_signs(spark):
+    rng = random.Random(2)  # the labelled texts are made up, too
+    plain = "you are such a good friend and this is the old house of an honest man la vie est une école il a été là".split()
+    texts = []
+    for i in range(400):
+        words = rng.choices(plain, k=30)
+        if i % 4 == 0:
+            words[rng.randrange(30)] = ("loser", "idiot", "débile", "ass")[i // 4 % 4]
+        texts.append((" ".join(words), int(i % 4 == 0)))
+    df = spark.createDataFrame(texts, "text string, y int")
+    model = toxicity.train(df, df)
+    meant = {"a l o s e r": "a loser", "y o u i d i o t": "you idiot", "d é b i l e": "débile", "a$$": "ass", "a$$!!": "ass", "é c o l e": "école"}
+    assert {t: toxicity.restore(t, model.letters) for t in meant} == meant
+    toxic = ["such a l o s e r", "y o u i d i o t", "il est d é b i l e", "you a$$", "d-é-b-i-l-e"]
+    clean = ["such a f r i e n d", "é c o l e", "the old house"]
+    scored = toxicity.score(spark.createDataFrame([(t,) for t in toxic + clean], "text string"), model).collect()
+    assert [r.text for r in scored if r.score >= 0.3] == toxic
+
+
 def test_languages_and_their_mixture(spark):
     rng = random.Random(9)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ent", "urg", "olf"], "cc": ["ez", "ix", "oq", "uy"]}
