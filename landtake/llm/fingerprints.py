@@ -6,6 +6,9 @@ hashes. Subtracting two tables leaves only the paragraphs that differ. A cell th
 gives its digest away; taking that out of the other tables frees further ones, until nothing is left.
 If something is left, the tables were too small, and larger ones are filled from the digests.
 
+The stored fingerprint has the same few cells for any text. It tells whether two texts are equal, and
+which digests differ if they are about ten at most. For more, ``differences`` fills larger tables.
+
 All of it runs on DataFrame operations: cells are rows, and peeling a table is one pass that rewrites
 its single cells into changes of the other two.
 """
@@ -64,16 +67,17 @@ def fingerprint(own: Column) -> Column:
         "-", F.size(held).cast("string"), F.hex(_xor(held)), F.hex(_xor(F.transform(held, lambda d: F.xxhash64(d)))))), ".")
 
 
+def _row(cell: Column, count: Column) -> Column:
+    return F.struct(cell.cast("long").alias("cell"), count.cast("long").alias("count"), "digest", "check")
+
+
 def _peel(cells: DataFrame, table: int) -> DataFrame:
-    """Takes the single digests of one table out of all; cell -1 counts those taken."""
-    n, at = F.col("cells"), F.col("cell")
+    """Takes the single digests of one table out of all; each moves to a negative cell of its own."""
+    n, at, count = F.col("cells"), F.col("cell"), F.col("count")
     single = (F.abs("count") == 1) & (F.xxhash64("digest") == F.col("check")) & (at >= table * n) & (at < (table + 1) * n)
-    row = lambda cell, count, digest, check: F.struct(
-        cell.cast("long").alias("cell"), count.cast("long").alias("count"), digest.alias("digest"), check.alias("check"))
-    nothing = F.lit(0).cast("long")
-    others = [row(_cell(F.col("digest"), t, n), -F.col("count"), F.col("digest"), F.col("check")) for t in range(TABLES) if t != table]
-    rows = F.when(single, F.array(row(F.lit(-1), F.lit(1), nothing, nothing), *others)).otherwise(
-        F.array(row(at, F.col("count"), F.col("digest"), F.col("check"))))
+    others = [_row(_cell(F.col("digest"), t, n), -count) for t in range(TABLES) if t != table]
+    own = F.col("digest").bitwiseOR(F.lit(-(2**63)))
+    rows = F.when(single, F.array(_row(own, count), *others)).otherwise(F.array(_row(at, count)))
     return _summed(cells.select("pair", "cells", F.inline(rows)))
 
 
@@ -84,9 +88,10 @@ def _summed(cells: DataFrame) -> DataFrame:
 
 
 def differences(pairs: DataFrame) -> DataFrame:
-    """Number of digests that only one of two sets holds: ``pair, differing``.
+    """The digests that only one of two sets holds: ``pair, digest, side``.
 
-    ``pairs`` has pair (a unique number) and the arrays a and b, each of distinct digests.
+    ``pairs`` has pair (a unique number) and the arrays a and b, each of distinct digests. side is 1
+    for a digest of a and -1 for one of b. Equal sets give no rows.
     """
     total = F.size("a") + F.size("b")
     waiting, done, factor = pairs, [], 0.5
@@ -101,15 +106,18 @@ def differences(pairs: DataFrame) -> DataFrame:
         cells = _summed(held)
         for turn in range(PASSES * TABLES):
             cells = _peel(cells, turn % TABLES)
-        result = save_work(cells.groupBy("pair").agg(
-            F.sum(F.when(F.col("cell") == -1, F.col("count")).otherwise(0)).alias("differing"), F.max("cell").alias("left")))
-        done.append(result.filter("left = -1").select("pair", "differing"))
-        failed = result.filter("left >= 0").select("pair")
+        left_over = F.col("cell") >= 0
+        result = save_work(cells.select("pair", F.when(~left_over, F.col("digest")).alias("digest"), F.when(~left_over, F.col("count")).cast("int").alias("side")))
+        taken = result.filter("side is not null")
+        failed = result.filter("side is null").select("pair").distinct()
         left = failed.count()
         if not left:
+            done.append(taken)
             break
+        failed = save_work(failed)
         if left <= SENT_PAIRS:  # spares a shuffle of all digests for the few that are tried again
             failed = F.broadcast(failed)
+        done.append(taken.join(failed, "pair", "left_anti"))
         waiting, factor = waiting.join(failed, "pair", "left_semi"), factor * 2.2
     found = done[0]
     for more in done[1:]:
@@ -174,8 +182,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     other = F.explode(F.array(F.struct(F.lit(0).alias("k"), F.col("changed").alias("b")), F.struct(F.lit(1).alias("k"), F.col("next").alias("b"))))
     pairs = versions.select("row", F.col("own").alias("a"), other.alias("o")).select((F.col("row") * 2 + F.col("o.k")).alias("pair"), "a", "o.b")
     found = differences(pairs).groupBy(F.shiftright("pair", 1).alias("row")).agg(
-        F.sum(F.when(F.col("pair") % 2 == 0, F.col("differing"))).alias("from_edited"),
-        F.sum(F.when(F.col("pair") % 2 == 1, F.col("differing"))).alias("from_next"))
+        F.count_if(F.col("pair") % 2 == 0).alias("from_edited"), F.count_if(F.col("pair") % 2 == 1).alias("from_next"))
     # Only the next document's number of digests travels to the join.
     sized = versions.withColumn("next", F.size("next"))
 

@@ -143,6 +143,16 @@ def test_fingerprints_equal_brute_force(docs, rows):
         assert by_text.setdefault(text, got[doc_id].fingerprint) == got[doc_id].fingerprint
 
 
+def test_differences_are_the_digests_of_one_side(spark):
+    rng = random.Random(4)
+    pairs = [(0, [], []), (1, [5], [5]), (2, [0, 7], [7, -3])]
+    for i in range(3, 40):
+        both, a, b = ([rng.randrange(-(2**63), 2**63) for _ in range(rng.randint(0, 15 * i))] for _ in range(3))
+        pairs.append((i, both + a, b + both))
+    got = {(r.pair, r.digest, r.side) for r in fingerprints.differences(spark.createDataFrame(pairs, "pair long, a array<long>, b array<long>")).collect()}
+    assert got == {(i, d, 1) for i, a, b in pairs for d in set(a) - set(b)} | {(i, d, -1) for i, a, b in pairs for d in set(b) - set(a)}
+
+
 def test_likeness_follows_the_whole_text(spark):
     rng = random.Random(11)
     words = lambda k: ["".join(rng.choices("abdeilnorsty", k=rng.randint(2, 8))) for _ in range(k)]
