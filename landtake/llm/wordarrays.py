@@ -74,13 +74,14 @@ class Words:
     """Words of the texts between consecutive offsets.
 
     starts and ends: byte places in ``data``; bounds: for each text the number of words before it,
-    and at last the number of all; hashes: one well mixed 64-bit number for each word.
+    and at last the number of all; hashes: one well mixed 64-bit number for each word. ``separator``
+    tells for each byte value whether it stands between words.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SEPARATOR) -> None:
         self.data = data[offsets[0] : offsets[-1]]
         self.offsets = offsets - offsets[0]
-        inside = ~SEPARATOR[self.data]
+        inside = ~separator[self.data]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
