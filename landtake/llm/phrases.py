@@ -36,16 +36,16 @@ SEPARATES = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 SMALL_LETTER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
 
-#: Texts are read in slices of about so many bytes, so that equal pairs of words are counted together.
-SLICE_BYTES = 4 << 20
 #: Text behind the phrases that are counted in one task.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
+#: Occurrences that are joined in one task.
+LOT = 500_000
 
 
 def _read(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
     """Row, position in the text, hash and small letters of every word, for some rows at a time."""
     data, offsets = buffers(texts)
-    for i, j in slices(offsets, SLICE_BYTES):
+    for i, j in slices(offsets):
         words = Words(SMALL_LETTER[data[offsets[i] : offsets[j]]], offsets[i : j + 1] - offsets[i], SEPARATES)
         bounds = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
         letters = words.data[~SEPARATES[words.data]]
@@ -66,15 +66,22 @@ def _joined(first: pa.Array, second: pa.Array) -> pa.Array:
 
 
 def _counted(buckets: int):
-    """Words and pairs of words with their occurrences in a slice, in one list for each language and bucket."""
+    """Words and pairs of words with their occurrences in some texts, packed for each language and bucket.
+
+    ``data`` holds the ``count`` numbers of occurrences, then the phrases, each with a line end behind it.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column("lang").dictionary_encode()
             for rows, place, hashes, words in _read(batch.column("text")):
                 words = words.dictionary_encode()
-                known, size = words.dictionary, max(1, len(words.dictionary))
-                word = words.indices.to_numpy().astype(np.int64)
+                # Numbered in alphabetical order, neighbours look alike and pack well.
+                order = pc.array_sort_indices(words.dictionary)
+                known, size = words.dictionary.take(order), max(1, len(order))
+                number = np.empty(len(order), dtype=np.int64)
+                number[order.to_numpy()] = np.arange(len(order))
+                word = number[words.indices.to_numpy()]
                 own, first = lang.indices.to_numpy()[rows] * size + word, _pairs(rows, place)
                 single, one, times = np.unique(own, return_index=True, return_counts=True)
                 double, two, often = np.unique(own[first] * size + word[first + 1], return_index=True, return_counts=True)
@@ -84,11 +91,15 @@ def _counted(buckets: int):
                 part = np.concatenate([single // size, double // size // size]) * buckets + bucket.astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 part, begins = np.unique(part[order], return_index=True)
-                ends = pa.array(np.append(begins, len(order)).astype(np.int32))
+                ends = np.append(begins[1:], len(order))
+                lines = pc.binary_join_element_wise(phrases.take(pa.array(order)), pa.scalar("", phrases.type), pa.scalar("\n", phrases.type))
+                text, offsets = buffers(lines)
+                a = np.concatenate([times, often])[order].astype("<u4")
+                data = [a[i:j].tobytes() + text[offsets[i] : offsets[j]].tobytes() for i, j in zip(begins, ends, strict=True)]
                 yield pa.record_batch({
                     "bucket": pa.array(part % buckets), "lang": lang.dictionary.take(pa.array(part // buckets)),
-                    "phrases": pa.ListArray.from_arrays(ends, phrases.take(pa.array(order)).cast(pa.string())),
-                    "a": pa.ListArray.from_arrays(ends, pa.array(np.concatenate([times, often])[order])),
+                    "count": pa.array(ends - begins), "size": pa.array([len(d) for d in data], pa.int64()),
+                    "data": pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary()),
                 })
 
     return counted
@@ -97,19 +108,22 @@ def _counted(buckets: int):
 def _summed(least: int):
     """Occurrences of the words, and of the frequent pairs, of a bucket."""
 
-    def summed(lists: pa.Table) -> pa.Table:
-        lists = lists.combine_chunks()
-        lang = lists["lang"].combine_chunks().dictionary_encode()
-        phrases, a = (lists[c].combine_chunks().flatten() for c in ("phrases", "a"))
-        phrases = phrases.dictionary_encode()
+    def summed(packed: pa.Table) -> pa.Table:
+        lang, count = packed["lang"].combine_chunks().dictionary_encode(), packed["count"].to_numpy()
+        data = [pa.decompress(d.as_buffer(), n, "zstd", asbytes=True) for d, n in zip(packed["data"], packed["size"].to_pylist(), strict=True)]
+        a = np.concatenate([np.frombuffer(d, "<u4", n) for d, n in zip(data, count, strict=True)]).astype(np.int64)
+        text = b"".join(d[4 * n :] for d, n in zip(data, count, strict=True))
+        ends = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + 1])
+        phrases = pa.LargeStringArray.from_buffers(len(a), pa.py_buffer(ends), pa.py_buffer(text)).dictionary_encode()
         size = max(1, len(phrases.dictionary))
-        key = np.repeat(lang.indices.to_numpy().astype(np.int64), pc.list_value_length(lists["a"]).to_numpy()) * size + phrases.indices.to_numpy()
+        key = np.repeat(lang.indices.to_numpy().astype(np.int64), count) * size + phrases.indices.to_numpy()
         order = np.argsort(key, kind="stable")
         key, begins = np.unique(key[order], return_index=True)
-        total = np.add.reduceat(a.to_numpy()[order], begins) if len(key) else np.zeros(0, np.int64)
+        total = np.add.reduceat(a[order], begins) if len(key) else np.zeros(0, np.int64)
         phrase = phrases.dictionary.take(pa.array(key % size))
-        found = pa.table({"lang": lang.dictionary.take(pa.array(key // size)), "phrase": phrase, "a": total})
-        return found.filter(pc.or_(pc.invert(pc.match_substring(phrase, " ")), pa.array(total >= least)))
+        wanted = pc.or_(pc.invert(pc.match_substring(phrase, " ")), pa.array(total >= least))
+        found = pa.table({"lang": lang.dictionary.take(pa.array(key // size)), "phrase": phrase, "a": total}).filter(wanted)
+        return found.set_column(1, "phrase", pc.utf8_slice_codeunits(found["phrase"], 0, -1).cast(pa.string()))
 
     return summed
 
@@ -123,6 +137,14 @@ def _placed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                    "phrase": _joined(words.take(pa.array(first)), words.take(pa.array(first + 1)))})
 
 
+def _neighbours(places: pa.Table) -> pa.Table:
+    """Merges occurrences, in order, with themselves by text and next position."""
+    places = places.sort_by([("row", "ascending"), ("place", "ascending")])
+    row, place, number = (places[c].to_numpy() for c in ("row", "place", "number"))
+    first = np.flatnonzero((row[1:] == row[:-1]) & (place[1:] == place[:-1] + 1))
+    return pa.table({"row": row[first], "place": place[first], "number": number[first], "next": number[first + 1]})
+
+
 def _stored(phrases: DataFrame) -> DataFrame:
     """Stores phrases with a number for each, which stands for it in the occurrence relations."""
     return save_work(phrases.withColumn("number", F.monotonically_increasing_id()))
@@ -139,7 +161,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     buckets = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = (buckets or 0) // BUCKET_BYTES + 1
     counted = save_work(
-        texts.select("lang", "text").mapInArrow(_counted(buckets), "bucket long, lang string, phrases array<string>, a array<long>")
+        texts.select("lang", "text").mapInArrow(_counted(buckets), "bucket long, lang string, count long, size long, data binary")
         .groupBy("bucket").applyInArrow(_summed(least), "lang string, phrase string, a long")
     )
     words, pairs = counted.filter(~F.contains("phrase", F.lit(" "))), counted.filter(F.contains("phrase", F.lit(" ")))
@@ -149,8 +171,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     joined = texts.mapInArrow(_placed_pairs, "lang string, row long, place long, phrase string").join(level.drop("a"), ["lang", "phrase"])
     for _ in range(3, longest + 1):
         places = save_work(joined.select("row", "place", "number").sortWithinPartitions("row", "place"))
-        after = places.select("row", (F.col("place") - 1).alias("place"), F.col("number").alias("next"))
-        longer = places.join(after.hint("merge"), ["row", "place"])
+        lot = F.pmod(F.xxhash64("row"), F.lit(places.count() // LOT + 1))
+        longer = save_work(places.groupBy(lot).applyInArrow(_neighbours, "row long, place long, number long, next long"))
         counts = longer.groupBy("number", "next").agg(F.count("*").alias("a")).filter(F.col("a") >= least)
         last = level.select(F.col("number").alias("next"), F.substring_index("phrase", " ", -1).alias("last"))
         level = _stored(
