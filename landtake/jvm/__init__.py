@@ -126,11 +126,11 @@ def _build_dir() -> Path:
     return Path(configured) if configured else _HERE / "_build"
 
 
-def build_jar() -> Path:
-    """Compiles the geometry functions once per source version and returns the jar path."""
-    digest = hashlib.sha256(_SOURCE.read_bytes()).hexdigest()[:16]
+def build_jar(source: Path = _SOURCE) -> Path:
+    """Compiles a file of functions once per version of it and returns the jar path."""
+    digest = hashlib.sha256(source.read_bytes()).hexdigest()[:16]
     out_dir = _build_dir()
-    jar = out_dir / f"landtake-geometry-{digest}.jar"
+    jar = out_dir / f"landtake-{source.stem}-{digest}.jar"
     if jar.exists():
         return jar
     out_dir.mkdir(parents=True, exist_ok=True)
@@ -140,7 +140,7 @@ def build_jar() -> Path:
     classpath = str(_spark_jars_dir() / "*")
     subprocess.run(
         [_javac(), "-nowarn", "-source", "17", "-target", "17", "-d", str(classes),
-         "-cp", classpath, str(_SOURCE)],
+         "-cp", classpath, str(source)],
         check=True,
         capture_output=True,
     )
@@ -153,19 +153,20 @@ def build_jar() -> Path:
     return jar
 
 
-def _registered(spark: SparkSession) -> bool:
-    try:
-        return bool(spark.catalog.functionExists("geom_info"))
-    except Exception:
-        return False
+def register_functions(spark: SparkSession, source: Path, name: str, functions: dict[str, tuple[str, T.DataType]]) -> None:
+    """Attaches a file of functions to the session, once, under their SQL names.
+
+    ``name`` is the Java class that holds them; ``functions`` gives for each SQL name the nested class
+    and the type of its result.
+    """
+    with _LOCK:
+        if spark.catalog.functionExists(next(iter(functions))):
+            return
+        spark.sql(f"ADD JAR '{build_jar(source)}'")
+        for sql_name, (nested, return_type) in functions.items():
+            spark.udf.registerJavaFunction(sql_name, f"{name}${nested}", return_type)
 
 
 def register_geometry_functions(spark: SparkSession) -> None:
     """Attaches the jar to the session and registers every ``geom_*`` SQL function."""
-    with _LOCK:
-        if _registered(spark):
-            return
-        jar = build_jar()
-        spark.sql(f"ADD JAR '{jar}'")
-        for name, (cls, return_type) in FUNCTIONS.items():
-            spark.udf.registerJavaFunction(name, f"{_CLASS}${cls}", return_type)
+    register_functions(spark, _SOURCE, _CLASS, FUNCTIONS)

@@ -66,3 +66,19 @@ def test_cells_skip_missed_cells(geo):
     pairs = {(c["cx"], c["cy"]) for c in cells}
     assert (0, 0) in pairs and (9, 9) in pairs
     assert (0, 9) not in pairs and len(pairs) < 40
+
+
+def test_cells_equal_a_check_of_every_cell(geo):
+    line = linestring((-730, -15), (260, 940), (300, -999), (1000, 1000))
+    cells = one(geo, G.cells(G.buffer(F.col("g"), F.lit(7.0)), 50.0), g=line)
+    boxes = [(x, y, box(x * 50.0, y * 50.0, (x + 1) * 50.0, (y + 1) * 50.0)) for x in range(-20, 25) for y in range(-25, 25)]
+    met = geo.createDataFrame(boxes, "cx long, cy long, b binary").withColumn("g", F.lit(line)).filter(
+        G.intersects(G.buffer(F.col("g"), F.lit(7.0)), F.col("b")))
+    assert sorted((c["cx"], c["cy"]) for c in cells) == sorted((r.cx, r.cy) for r in met.collect())
+
+
+def test_cells_of_a_long_diagonal(geo):
+    """A bounding box of 16 million cells, of which the line meets some eight thousand."""
+    line = linestring((0, 0), (1_000_000, 1_000_000.5))
+    cells = one(geo, G.cells(G.buffer(F.col("g"), F.lit(5.0)), 250.0), g=line)
+    assert 8_000 < len(cells) < 13_000

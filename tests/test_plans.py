@@ -1,7 +1,9 @@
 """Plan shape: spatial joins are equi-joins on grid cells, never nested loops or products."""
 
+import re
+
 from landtake import load_inputs
-from landtake.plans import ledgers
+from landtake.plans import faults, ledgers
 
 
 def plan_text(df):
@@ -16,8 +18,7 @@ def test_ledger_plans_have_no_nested_loops(spark, data_dir):
         assert "BroadcastNestedLoopJoin" not in text
 
 
-def test_scan_prunes_columns(spark, data_dir):
-    from landtake import queries
-    df = queries.field_faults(spark, str(data_dir / "sf0.001"))
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<num:string,geom:binary>" in text or "ReadSchema: struct<num:string>" in text
+def test_fault_report_reads_no_needless_column(spark, data_dir):
+    text = plan_text(faults.fault_report(load_inputs(spark, str(data_dir / "sf0.001")), "field"))
+    read = set(re.findall(r"ReadSchema: struct<([^>]*)>", text))
+    assert read == {"num:string,id:string,type:string", "type:string", "id:string", "num:string,geom:binary"}
