@@ -20,6 +20,7 @@ from landtake.plans.faults import stored_fault_table
 from landtake.plans.reports import LAYOUTS, read_csv_report, write_report
 from landtake.plans.totals import LedgerSet, owner_totals
 from landtake.sources import store
+from landtake.sources.catalogue import Publication
 from landtake.sources.tables import Inputs
 
 LOG = logging.getLogger(__name__)
@@ -68,25 +69,48 @@ def assess(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConf
     return run
 
 
-def assess_class(inputs: Inputs, asset: str, out_root: str, cfg: AssessmentConfig = AssessmentConfig(),
-                 report_formats: tuple[str, ...] = ("csv", "xlsx")) -> store.Run:
-    """Assesses one asset class into a new run folder, which replaces the class's stored tables.
-
-    Outputs: ``ledger`` (with geometry), ``faults`` (with the found outlines), ``quarantine`` (layer
-    rows that can't enter the ledger, with the reasons) and ``report/<format>``.
-    """
-    spark = inputs.spark
-    run = store.new_run(spark, out_root, label=f"{asset}_ledger")
+def store_ledger(new: Publication, inputs: Inputs, asset: str, cfg: AssessmentConfig = AssessmentConfig(),
+                 report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
+    """Writes a class's ledger (with geometry) and the report of the same rows; returns the stored ledger."""
     kept: list[DataFrame] = []
-    store.write_table(L.ledger(inputs, asset, cfg, with_geometry=True, kept=kept), run.path("ledger"))
+    ledger = new.write(f"{asset}_ledger", L.ledger(inputs, asset, cfg, with_geometry=True, kept=kept))
     for cached in kept:
         cached.unpersist()
-    store.write_table(stored_fault_table(inputs, asset), run.path("faults"))
-    store.write_table(quarantined(inputs.table(L.CLASSES[asset].layer), cfg.srid), run.path("quarantine"))
-    for fmt in report_formats:
-        write_report(spark.read.parquet(run.path("ledger")), run.path(f"report/{fmt}"), LAYOUTS[asset], fmt)
-    store.mark_complete(spark, run, {name: store.count_rows(spark, run.path(name)) for name in ("ledger", "faults", "quarantine")})
-    return run
+    _store_report(new, ledger, f"{asset}_report", LAYOUTS[asset], report_formats)
+    return ledger
+
+
+def _store_report(new: Publication, rows: DataFrame, name: str, layout: list[tuple[str, str]], formats: tuple[str, ...]) -> None:
+    folder = new.folder(name)
+    for fmt in formats:
+        write_report(rows, f"{folder}/{fmt}", layout, fmt)
+
+
+def assess_class(inputs: Inputs, asset: str, home: str, cfg: AssessmentConfig = AssessmentConfig(),
+                 report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
+    """Assesses one asset class, replaces its stored tables together and returns the stored ledger.
+
+    Tables: ``<asset>_ledger`` (with geometry), ``<asset>_faults`` (with the found outlines),
+    ``<asset>_quarantine`` (layer rows that can't enter the ledger, with the reasons) and ``<asset>_report``
+    (a folder for each format).
+    """
+    with Publication(inputs.spark, home) as new:
+        ledger = store_ledger(new, inputs, asset, cfg, report_formats)
+        new.write(f"{asset}_faults", stored_fault_table(inputs, asset))
+        new.write(f"{asset}_quarantine", quarantined(inputs.table(L.CLASSES[asset].layer), cfg.srid))
+        return ledger
+
+
+def store_totals(inputs: Inputs, home: str, fanout: bool = False, report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
+    """Replaces the stored owner totals and their report together; returns the stored totals.
+
+    With ``fanout`` both hold the amounts of joining before summing, under names of their own.
+    """
+    name = "owner_totals_fanout" if fanout else "owner_totals"
+    with Publication(inputs.spark, home) as new:
+        rows = new.write(name, owner_totals(inputs, fanout=fanout))
+        _store_report(new, rows, f"{name}_report", LAYOUTS["owner_totals"], report_formats)
+        return rows
 
 
 def full_assessment(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:

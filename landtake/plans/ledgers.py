@@ -77,7 +77,8 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
                  kept: list[DataFrame] | None = None) -> DataFrame:
     """One row per touched parcel number: ``num, outline, cover, geom`` (clipped), ``area``.
 
-    ``cover`` lists the road buffers that meet the outline, as structs of ``r_key`` and ``r_geom``.
+    ``cover`` lists the road buffers that meet the outline, as structs of ``r_key`` and ``r_geom``. Outlines that
+    declare another coordinate system than ``cfg.srid`` are left out.
 
     A number is dropped when its rows carry two different outlines. Only numbers that touch the
     corridor are checked for conflicts, so the whole layer is never shuffled by number. The cached
@@ -85,8 +86,10 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
     """
     # Touched parcels are a small share of the layer; keeping them once spares a second spatial
     # join for the conflict check.
+    declared = G.declared_srid(F.col("geom"))
     grouped = (
         hit_pairs(layer, pieces, cfg)
+        .filter((declared == 0) | (declared == cfg.srid))
         .groupBy("num")
         .agg(F.first("geom").alias("outline"), F.collect_set(F.struct("r_key", "r_geom")).alias("cover"))
         .persist(StorageLevel.MEMORY_AND_DISK)

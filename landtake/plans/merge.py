@@ -1,9 +1,9 @@
 """Keeping a stored ledger current: merge a fresh run into it by asset number.
 
-The stored table is a sequence of complete versions (see ``sources.store``). A merge compares
-the newest version with the freshly computed ledger in one full outer join on ``num``, writes the
-fresh ledger as the next version and records which numbers were inserted, updated or deleted.
-Nothing is rewritten in place, so a stopped merge leaves the previous version current.
+The stored table is the one that a ledger run replaces (see ``sources.catalogue``). A merge compares its
+current version with the freshly computed ledger in one full outer join on ``num``, publishes the fresh
+ledger as the next version and with it which numbers were inserted, updated or deleted. Nothing is
+rewritten in place, so a stopped merge leaves the previous version current.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landtake.sources import store
+from landtake.sources.catalogue import Publication
 
 
 def ledger_changes(old: DataFrame, new: DataFrame, key: str = "num") -> DataFrame:
@@ -28,14 +28,10 @@ def ledger_changes(old: DataFrame, new: DataFrame, key: str = "num") -> DataFram
     return j.select(key, change.alias("change")).filter(F.col("change").isNotNull())
 
 
-def merge_ledger(spark: SparkSession, fresh: DataFrame, table_root: str, name: str = "field_ledger") -> DataFrame:
+def merge_ledger(spark: SparkSession, fresh: DataFrame, home: str, name: str = "field_ledger") -> DataFrame:
     """Merges ``fresh`` into the stored table and returns the changes relative to before the merge."""
-    root = f"{table_root.rstrip('/')}/{name}"
-    before = store.latest_complete(spark, root)
-    run = store.new_run(spark, root, label=name)
-    store.write_table(fresh, run.path("data"))
-    new = spark.read.parquet(run.path("data"))
-    old = spark.read.parquet(before.path("data")) if before else spark.createDataFrame([], new.schema)
-    store.write_table(ledger_changes(old, new), run.path("changes"))
-    store.mark_complete(spark, run, {name: new.count()})
-    return spark.read.parquet(run.path("changes"))
+    with Publication(spark, home) as new:
+        before = new.before.get(name)
+        rows = new.write(name, fresh)
+        old = spark.read.parquet(before.path) if before else spark.createDataFrame([], rows.schema)
+        return new.write(f"{name}_changes", ledger_changes(old, rows))

@@ -1,21 +1,23 @@
 """Named jobs over an input folder: each takes ``(spark, base)`` and returns a DataFrame.
 
 ``base`` is the folder holding the eleven input tables as ``<name>.parquet``. Jobs that store
-results write them under ``landtake.session.output_root`` in new run folders.
+results replace the stored tables of that folder, under ``landtake.session.output_root``.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
-from landtake.plans import assessment, audits, corridor_reports, faults, households, registers, routes, totals
+from landtake.plans import assessment, audits, corridor_reports, faults, households, registers, routes
 from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
-from landtake.plans.reports import LAYOUTS, read_csv_report, to_report, write_report
+from landtake.plans.reports import LAYOUTS, to_report
 from landtake.session import output_root
-from landtake.sources import store
+from landtake.sources.catalogue import Publication, replace_table
 from landtake.sources.tables import Inputs, load_inputs
 
 CFG = AssessmentConfig()
@@ -25,17 +27,21 @@ def _in(spark: SparkSession, base: str) -> Inputs:
     return load_inputs(spark, base)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def _home(spark: SparkSession, base: str) -> str:
+    """Folder of the stored tables that belong to one folder of inputs."""
+    return f"{output_root(spark)}/stored/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _stored(spark: SparkSession, base: str, df: DataFrame, name: str) -> DataFrame:
     """Replaces a stored table and returns it as read back."""
-    return spark.read.parquet(store.replace_table(spark, df, f"{output_root(spark)}/stored", name))
+    return replace_table(spark, df, _home(spark, base), name)
 
 
 # Ledgers -----------------------------------------------------------------------------------
 
 def _stored_ledger(spark: SparkSession, base: str, asset: str) -> DataFrame:
     """Replaces a class's stored ledger, faults, quarantine and report; returns the ledger's rows."""
-    run = assessment.assess_class(_in(spark, base), asset, f"{output_root(spark)}/stored/{asset}", CFG)
-    return spark.read.parquet(run.path("ledger")).drop("geom")
+    return assessment.assess_class(_in(spark, base), asset, _home(spark, base), CFG).drop("geom")
 
 
 def field_ledger(spark: SparkSession, base: str) -> DataFrame:
@@ -66,8 +72,7 @@ def untouched_sibling_houses(spark: SparkSession, base: str) -> DataFrame:
 def _stored_faults(spark: SparkSession, base: str, asset: str) -> DataFrame:
     """Replaces a class's stored fault table, which keeps the found outlines; returns its rows."""
     found = faults.stored_fault_table(_in(spark, base), asset)
-    path = store.replace_table(spark, found, f"{output_root(spark)}/stored", f"{asset}_faults")
-    return spark.read.parquet(path).select(*faults.FAULT_COLUMNS)
+    return _stored(spark, base, found, f"{asset}_faults").select(*faults.FAULT_COLUMNS)
 
 
 def field_faults(spark: SparkSession, base: str) -> DataFrame:
@@ -91,11 +96,12 @@ def fault_repairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Replaces the stored quarantine of layer rows that no ledger may price; returns its rows."""
+    """Replaces the stored quarantines of all layers together; returns their rows."""
     inputs = _in(spark, base)
-    aside = [quarantined(inputs.table(c.layer), CFG.srid).select(F.lit(c.layer).alias("layer"), "num", "geom", "reasons")
-             for c in L.CLASSES.values()]
-    return _stored(spark, aside[0].unionByName(aside[1]).unionByName(aside[2]), "layer_quarantine")
+    with Publication(spark, _home(spark, base)) as new:
+        aside = [new.write(f"{c.name}_quarantine", quarantined(inputs.table(c.layer), CFG.srid))
+                 .select(F.lit(c.layer).alias("layer"), "num", "geom", "reasons") for c in L.CLASSES.values()]
+    return aside[0].unionByName(aside[1]).unionByName(aside[2])
 
 
 def fault_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -155,11 +161,13 @@ def layer_areas(spark: SparkSession, base: str) -> DataFrame:
 # Owner totals and reviews --------------------------------------------------------------------
 
 def owner_totals(spark: SparkSession, base: str) -> DataFrame:
-    return totals.owner_totals(_in(spark, base))
+    """What each household is owed by class; stored, and exported as the totals report."""
+    return assessment.store_totals(_in(spark, base), _home(spark, base))
 
 
 def owner_totals_fanout(spark: SparkSession, base: str) -> DataFrame:
-    return totals.owner_totals(_in(spark, base), fanout=True)
+    """The inflated figures of joining before summing; stored and exported like the true ones."""
+    return assessment.store_totals(_in(spark, base), _home(spark, base), fanout=True)
 
 
 def owner_grand_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -221,7 +229,7 @@ def payment_blockers(spark: SparkSession, base: str) -> DataFrame:
 def settlement_statements(spark: SparkSession, base: str) -> DataFrame:
     """Writes every affected household's statement, its lines together and in order."""
     statements = households.settlement_statements(_in(spark, base), CFG)
-    return _stored(spark, households.in_statement_order(statements), "settlement_statements")
+    return _stored(spark, base, households.in_statement_order(statements), "settlement_statements")
 
 
 def household_losses(spark: SparkSession, base: str) -> DataFrame:
@@ -236,7 +244,7 @@ def road_buffers(spark: SparkSession, base: str) -> DataFrame:
     from landtake.plans.prepare import stored_road_buffers
 
     inputs = _in(spark, base)
-    store.replace_table(spark, stored_road_buffers(inputs, CFG), f"{output_root(spark)}/stored", "road_buffers")
+    _stored(spark, base, stored_road_buffers(inputs, CFG), "road_buffers")
     return corridor_reports.road_buffers(inputs, CFG).drop("buffer")
 
 
@@ -254,11 +262,7 @@ def near_miss_parcels(spark: SparkSession, base: str) -> DataFrame:
 
 def clipped_parcel_layer(spark: SparkSession, base: str) -> DataFrame:
     """Writes the taken part of each touched land parcel as a Parquet layer with WKB geometry."""
-    run = store.new_run(spark, f"{output_root(spark)}/layers/clipped_parcels", label="clipped_parcel_layer")
-    store.write_table(corridor_reports.clipped_parcel_layer(_in(spark, base), CFG), run.path("data"))
-    layer = spark.read.parquet(run.path("data"))
-    store.mark_complete(spark, run, {"clipped_parcel_layer": layer.count()})
-    return layer
+    return _stored(spark, base, corridor_reports.clipped_parcel_layer(_in(spark, base), CFG), "clipped_parcel_layer")
 
 
 def parcel_remnants(spark: SparkSession, base: str) -> DataFrame:
@@ -297,20 +301,11 @@ def corridor_land_balance(spark: SparkSession, base: str) -> DataFrame:
 
 # Reports and stored outputs -------------------------------------------------------------------
 
-def _report(spark: SparkSession, base: str, source: str) -> DataFrame:
-    inputs = _in(spark, base)
-    if source == "owner_totals":
-        df = totals.owner_totals(inputs)
-    else:
-        df = L.ledger(inputs, source, CFG, with_geometry=False)
-    run = store.new_run(spark, f"{output_root(spark)}/reports/{source}", label=f"{source}_report")
-    store.write_table(df, run.path("rows"))
-    rows = spark.read.parquet(run.path("rows"))
-    for fmt in ("csv", "xlsx"):
-        write_report(rows, run.path(fmt), LAYOUTS[source], fmt)
-    written = read_csv_report(spark, run.path("csv"), LAYOUTS[source]).count()
-    store.mark_complete(spark, run, {f"{source}_report": written})
-    return to_report(rows, LAYOUTS[source])
+def _report(spark: SparkSession, base: str, asset: str) -> DataFrame:
+    """Replaces a class's stored ledger and its report; returns the report's rows."""
+    with Publication(spark, _home(spark, base)) as new:
+        ledger = assessment.store_ledger(new, _in(spark, base), asset, CFG)
+    return to_report(ledger, LAYOUTS[asset])
 
 
 def field_report(spark: SparkSession, base: str) -> DataFrame:
@@ -326,7 +321,7 @@ def house_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def owner_totals_report(spark: SparkSession, base: str) -> DataFrame:
-    return _report(spark, base, "owner_totals")
+    return to_report(owner_totals(spark, base), LAYOUTS["owner_totals"])
 
 
 def full_assessment(spark: SparkSession, base: str) -> DataFrame:
@@ -362,7 +357,7 @@ def corridor_area(spark: SparkSession, base: str) -> DataFrame:
 
     inputs = _in(spark, base)
     tiles = corridor_tiles(inputs, CFG.cell_size * networks.CORRIDOR_CELL_FACTOR, CFG)
-    store.replace_table(spark, tiles, f"{output_root(spark)}/stored", "corridor")
+    _stored(spark, base, tiles, "corridor")
     return networks.corridor_area(inputs, CFG)
 
 
@@ -377,10 +372,8 @@ def corridor_parts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def field_ledger_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merges the field ledger into a newly created stored table; every number is an insert."""
-    import uuid
-
+    """Merges the current field ledger into the stored one; returns the numbers that changed."""
     from landtake.plans.merge import merge_ledger
 
     led = L.land_ledger(_in(spark, base), L.FIELD, CFG, with_geometry=True)
-    return merge_ledger(spark, led, f"{output_root(spark)}/stored/{uuid.uuid4().hex}")
+    return merge_ledger(spark, led, _home(spark, base))

@@ -14,7 +14,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 STARTED = "_STARTED"
@@ -91,27 +90,3 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def count_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     return spark.read.format(fmt).load(path).count()
-
-
-def replace_table(spark: SparkSession, df: DataFrame, root: str, name: str) -> str:
-    """Writes ``df`` as a new version of a stored table and returns its path.
-
-    A stored table is a folder of versions, each marked complete; readers take the newest
-    complete version, so a rerun replaces the table whole without deleting the old files.
-    """
-    run = new_run(spark, f"{root.rstrip('/')}/{name}", label=name)
-    write_table(df, run.path("data"))
-    mark_complete(spark, run, {name: spark.read.parquet(run.path("data")).count()})
-    return run.path("data")
-
-
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The newest complete version of a stored table, or None if it was never written."""
-    run = latest_complete(spark, f"{root.rstrip('/')}/{name}")
-    return None if run is None else spark.read.parquet(run.path("data"))
-
-
-def literal_manifest(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    return spark.createDataFrame(list(counts.items()), "output string, rows long").select(
-        "output", F.col("rows")
-    )

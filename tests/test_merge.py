@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from landtake.config import AssessmentConfig
 from landtake.plans import ledgers
 from landtake.plans.merge import merge_ledger
+from landtake.sources.catalogue import read_table
 
 import village
 from wkb import box
@@ -22,8 +23,7 @@ def test_merge_inserts_then_nothing_then_changes(spark, scratch_dir):
     changed = village.inputs(spark, field_parcels=parcels, field_register=village.FIELD_REGISTER)
     got = {r["num"]: r["change"] for r in merge_ledger(spark, ledgers.land_ledger(changed, ledgers.FIELD, CFG), scratch_dir).collect()}
     assert got == {"F003": "delete", "F009": "insert"}
-    from landtake.sources import store
-    stored = store.read_table(spark, scratch_dir, "field_ledger")
+    stored = read_table(spark, scratch_dir, "field_ledger")
     assert stored.count() == 10
     assert stored.filter(F.col("num") == "F009").first()["area"] == 50
 

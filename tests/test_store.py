@@ -11,9 +11,3 @@ def test_only_complete_runs_are_visible(spark, scratch_dir):
     store.mark_complete(spark, done, {"field_ledger": 5})
     assert store.latest_complete(spark, scratch_dir).run_id == done.run_id
     assert {r["output"]: r["rows"] for r in store.manifest(spark, done).collect()} == {"field_ledger": 5}
-
-
-def test_replace_table_keeps_newest(spark, scratch_dir):
-    store.replace_table(spark, spark.range(2), scratch_dir, "t")
-    store.replace_table(spark, spark.range(7), scratch_dir, "t")
-    assert store.read_table(spark, scratch_dir, "t").count() == 7
