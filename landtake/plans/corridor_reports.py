@@ -104,7 +104,7 @@ def clipped_parts(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
     pieces = pieces if pieces is not None else L.pieces_for(inputs, cfg)
     parts = []
     for c in L.LAND_CLASSES:
-        parts.append(L.clip_parcels(inputs.table(c.layer), pieces, cfg).select(
+        parts.append(L.clip_parcels(inputs.table(c.layer), pieces, cfg, with_cover=True).select(
             F.lit(c.name).alias("class"), "num", "outline", "cover", "geom", "area"))
     return _union(parts)
 

@@ -7,7 +7,7 @@ least one footprint touches the corridor. Every ledger row carries a household a
 
 The corridor is the union of all road buffers, but it is never built as one geometry: for a
 parcel, ``P ∩ ⋃ buffers = P ∩ ⋃ (buffers that meet P)``, so each parcel is clipped against only
-the few buffers the grid join finds for it.
+the few buffers the grid join finds for it, and a very large one tile by tile.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
@@ -38,6 +38,9 @@ HOUSE_COLUMNS = [
     "area", "id", "owner_name", "members", "phone", "address",
 ]
 
+# Outlines whose box is larger than a tile of so many grid cells squared are clipped tile by tile.
+TILE_CELLS = 16
+
 
 @dataclass(frozen=True)
 class AssetClass:
@@ -59,13 +62,13 @@ CLASSES = {"field": FIELD, "pond": POND, "house": HOUSE}
 def hit_pairs(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) -> DataFrame:
     """(layer row, road buffer) pairs whose geometries meet, for usable outlines only.
 
-    Columns: ``num, geom, r_key, r_geom``. A pair whose boxes share several grid cells appears
+    Columns: ``num, geom, r_key, r_geom`` and the outline's box, ``xmin .. ymax``. A pair whose boxes share several grid cells appears
     once per cell; aggregate by key downstream.
     """
     pairs = candidate_pairs(layers.boxed_outlines(layer), pieces, cfg.cell_size,
                             broadcast_limit_bytes=cfg.broadcast_limit_bytes)
     return pairs.filter(G.outline_meets(F.col("geom"), F.col("r_geom"))).select(
-        "num", "geom", "r_key", "r_geom"
+        "num", "geom", "r_key", "r_geom", "xmin", "ymin", "xmax", "ymax"
     )
 
 
@@ -73,11 +76,35 @@ def pieces_for(inputs: Inputs, cfg: AssessmentConfig) -> DataFrame:
     return corridor_pieces(inputs.roads, cfg.extra_width, cfg.integer_width)
 
 
+def _tiles(cfg: AssessmentConfig, size: float) -> Column:
+    """Tiles in which a buffer and a very large outline may meet; one NULL for all other outlines."""
+    span = (F.col("xmax") - F.col("xmin")) * (F.col("ymax") - F.col("ymin"))
+    inside = F.filter(G.cells(F.col("r_geom"), size), lambda t: (
+        t["cx"].between(F.floor(F.col("xmin") / size), F.floor(F.col("xmax") / size))
+        & t["cy"].between(F.floor(F.col("ymin") / size), F.floor(F.col("ymax") / size))))
+    return F.when(span > size * size, inside).otherwise(F.array(F.lit(None).cast("struct<cx: bigint, cy: bigint>")))
+
+
+def covered_parts(hits: DataFrame, cfg: AssessmentConfig) -> DataFrame:
+    """The part of each outline, or of each tile of a very large one, with the buffers that meet it.
+
+    ``hits`` are ``hit_pairs``. Returns ``num, outline, part, cover``: no row gathers the buffers of more than
+    ``TILE_CELLS`` by ``TILE_CELLS`` grid cells, unless a small outline touches them all.
+    """
+    size = cfg.cell_size * TILE_CELLS
+    covered = hits.withColumn("tile", F.explode(_tiles(cfg, size))).groupBy("num", "tile").agg(
+        F.first("geom").alias("outline"), F.collect_set("r_geom").alias("cover"))
+    x, y = F.col("tile.cx") * size, F.col("tile.cy") * size
+    part = F.when(F.col("tile").isNull(), F.col("outline")).otherwise(G.clip_box(F.col("outline"), x, y, x + size, y + size))
+    return covered.select("num", "outline", part.alias("part"), "cover")
+
+
 def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
-                 kept: list[DataFrame] | None = None) -> DataFrame:
-    """One row per touched parcel number: ``num, outline, cover, geom`` (clipped), ``area``.
+                 kept: list[DataFrame] | None = None, with_cover: bool = False) -> DataFrame:
+    """One row per touched parcel number: ``num, outline, geom`` (clipped), ``area``.
 
-    ``cover`` lists the road buffers that meet the outline, as structs of ``r_key`` and ``r_geom``. Outlines that
+    ``with_cover`` adds ``cover``, the road buffers that meet the outline as structs of ``r_key`` and ``r_geom``;
+    they are then gathered in one row. Without it, very large outlines are clipped tile by tile. Outlines that
     declare another coordinate system than ``cfg.srid`` are left out.
 
     A number is dropped when its rows carry two different outlines. Only numbers that touch the
@@ -87,23 +114,24 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
     # Touched parcels are a small share of the layer; keeping them once spares a second spatial
     # join for the conflict check.
     declared = G.declared_srid(F.col("geom"))
-    grouped = (
-        hit_pairs(layer, pieces, cfg)
-        .filter((declared == 0) | (declared == cfg.srid))
-        .groupBy("num")
-        .agg(F.first("geom").alias("outline"), F.collect_set(F.struct("r_key", "r_geom")).alias("cover"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    hits = hit_pairs(layer, pieces, cfg).filter((declared == 0) | (declared == cfg.srid))
+    if with_cover:
+        grouped = hits.groupBy("num").agg(F.first("geom").alias("outline"), F.collect_set(F.struct("r_key", "r_geom")).alias("cover"))
+        clipped = grouped.withColumn("geom", G.clip(F.col("outline"), F.col("cover.r_geom")))
+    else:
+        parts = covered_parts(hits, cfg).select("num", "outline", G.clip(F.col("part"), F.col("cover")).alias("part"))
+        parts = parts.groupBy("num").agg(F.first("outline").alias("outline"), F.collect_list("part").alias("parts"))
+        whole = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(G.as_multipolygon(G.union_all(F.col("parts"))))
+        clipped = parts.select("num", "outline", whole.alias("geom"))
+    clipped = clipped.persist(StorageLevel.MEMORY_AND_DISK)
     if kept is not None:
-        kept.append(grouped)
+        kept.append(clipped)
     single = (
-        layers.single_outline(layers.present(layer).join(grouped.select("num"), "num", "left_semi"))
+        layers.single_outline(layers.present(layer).join(clipped.select("num"), "num", "left_semi"))
         .filter(~F.col("conflict"))
         .select("num")
     )
-    grouped = grouped.join(single, "num", "left_semi")
-    clipped = grouped.select("num", "outline", "cover", G.clip(F.col("outline"), F.col("cover.r_geom")).alias("geom"))
-    return clipped.withColumn("area", G.area(F.col("geom")))
+    return clipped.join(single, "num", "left_semi").withColumn("area", G.area(F.col("geom")))
 
 
 def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
@@ -117,7 +145,7 @@ def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
     outline, ``with_cover`` the buffers that meet it. ``kept`` collects cached tables.
     """
     pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
-    clipped = clip_parcels(inputs.table(asset.layer), pieces, cfg, kept)
+    clipped = clip_parcels(inputs.table(asset.layer), pieces, cfg, kept, with_cover)
     joined = enrich(
         clipped.join(register_side(inputs.table(asset.register)), "num", "left"),
         inputs.table(asset.tariffs),
