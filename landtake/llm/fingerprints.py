@@ -2,39 +2,46 @@
 
 A fingerprint is an invertible Bloom lookup table. Every paragraph's digest is added to one cell in
 each of three tables; a cell keeps a count and the exclusive or of its digests and of their check
-hashes. Subtracting two tables leaves only the paragraphs that differ. A cell that holds a single one
+hashes. Subtracting two fingerprints leaves only the paragraphs that differ. A cell that holds a single one
 gives its digest away; taking that out of the other tables frees further ones, until nothing is left.
 If something is left, the tables were too small, and larger ones are filled from the digests.
 
-The stored fingerprint has the same few cells for any text. It tells whether two texts are equal, and
-which digests differ if they are about ten at most. For more, ``differences`` fills larger tables.
-
-All of it runs on DataFrame operations: cells are rows, and peeling a table is one pass that rewrites
-its single cells into changes of the other two.
+A fingerprint grows with its text, to one cell in each table for up to eight digests; the larger of two is
+folded to the size of the smaller. So fingerprints alone tell what differs while that is a small part, and
+``differences`` tells it for any two texts. Both work inside a row: nothing is shuffled for them.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from landtake.jvm import register_functions
 from landtake.session import save_work
 
-TABLES = 3
-#: Cells in each table of the stored fingerprint.
-STORED_CELLS = 4
 #: A few words of a paragraph. Certain letters at a word's end close a piece, so that after an insertion the
 #: pieces soon are the same again. Without any such place, a piece has 160 characters.
 PIECE = r"[^\n]{12,160}?(?:[dlry.!?][ \t]+|[。，、！？])|[^\n]{1,160}"
-#: Times that every table is peeled before larger ones are tried.
-PASSES = 5
-#: Numbers of failed pairs, of eight bytes each, that are sent to all executors; more are joined by a shuffle.
-SENT_PAIRS = 2_000_000
 #: Documents with neighbouring ids that are handled together, as a power of two.
 NEIGHBOUR_BITS = 8
 #: The same for bare numbers whose next smaller one is sought.
 GROUP_BITS = 12
 
+_SIDES = T.StructType([T.StructField("only_a", T.ArrayType(T.LongType())), T.StructField("only_b", T.ArrayType(T.LongType()))])
+_FUNCTIONS = {
+    "digest_fingerprint": ("Fingerprint", T.StringType()),
+    "digest_fingerprints_subtracted": ("Subtracted", _SIDES),
+    "digest_differences": ("Differences", _SIDES),
+}
+
+
+def register(spark: SparkSession) -> None:
+    """Makes the functions of this module known to the session."""
+    register_functions(spark, Path(__file__).with_name("DigestTables.java"), "landtake.text.DigestTables", _FUNCTIONS)
+
 
 def digests(text: Column) -> Column:
     """Distinct digests of the paragraphs and of the pieces of every paragraph.
@@ -46,88 +53,28 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.concat(F.transform(paragraphs, lambda p: F.xxhash64(p)), F.transform(pieces, lambda p: F.xxhash64(p, F.lit("piece")))))
 
 
-def _cell(digest: Column, table: int, cells: Column) -> Column:
-    """Place of a digest in a table; the tables' cells are numbered one after the other."""
-    return F.pmod(F.xxhash64(digest, F.lit(table)), cells) + table * cells
-
-
-def _xor(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-
-
 def fingerprint(own: Column) -> Column:
-    """The tables of a set of digests as text: for each cell its count, digests and check hashes."""
-    cells = F.lit(STORED_CELLS).cast("long")
-
-    def table(t: int) -> Column:
-        places = F.sequence(F.lit(t * STORED_CELLS), F.lit((t + 1) * STORED_CELLS - 1))
-        return F.transform(places, lambda c: F.filter(own, lambda d: _cell(d, t, cells) == c))
-
-    return F.array_join(F.transform(F.concat(*map(table, range(TABLES))), lambda held: F.concat_ws(
-        "-", F.size(held).cast("string"), F.hex(_xor(held)), F.hex(_xor(F.transform(held, lambda d: F.xxhash64(d)))))), ".")
-
+    """The tables of a set of digests, as text. Equal sets have equal fingerprints."""
+    return F.call_function("digest_fingerprint", own)
 
-def _row(cell: Column, count: Column) -> Column:
-    return F.struct(cell.cast("long").alias("cell"), count.cast("long").alias("count"), "digest", "check")
 
+def subtracted(a: Column, b: Column) -> Column:
+    """Digests that only one of two fingerprints holds, as arrays ``only_a`` and ``only_b``; null if they are too many."""
+    return F.call_function("digest_fingerprints_subtracted", a, b)
 
-def _peel(cells: DataFrame, table: int) -> DataFrame:
-    """Takes the single digests of one table out of all; each moves to a negative cell of its own."""
-    n, at, count = F.col("cells"), F.col("cell"), F.col("count")
-    single = (F.abs("count") == 1) & (F.xxhash64("digest") == F.col("check")) & (at >= table * n) & (at < (table + 1) * n)
-    others = [_row(_cell(F.col("digest"), t, n), -count) for t in range(TABLES) if t != table]
-    own = F.col("digest").bitwiseOR(F.lit(-(2**63)))
-    rows = F.when(single, F.array(_row(own, count), *others)).otherwise(F.array(_row(at, count)))
-    return _summed(cells.select("pair", "cells", F.inline(rows)))
 
+def differences(a: Column, b: Column) -> Column:
+    """Digests that only one of two sets holds, as arrays ``only_a`` and ``only_b``.
 
-def _summed(cells: DataFrame) -> DataFrame:
-    sums = cells.groupBy("pair", "cells", "cell").agg(
-        F.sum("count").alias("count"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
-    return sums.filter("count != 0 or digest != 0 or check != 0")
-
+    Starts with tables of the size that the smaller set's fingerprint has, and doubles them until they suffice.
+    """
+    return F.call_function("digest_differences", a, b)
 
-def differences(pairs: DataFrame) -> DataFrame:
-    """The digests that only one of two sets holds: ``pair, digest, side``.
 
-    ``pairs`` has pair (a unique number) and the arrays a and b, each of distinct digests. side is 1
-    for a digest of a and -1 for one of b. Equal sets give no rows.
-    """
-    total = F.size("a") + F.size("b")
-    waiting, done, factor = pairs, [], 0.5
-    while True:
-        # Exchanged once; every later step keeps the rows of a pair together.
-        sized = waiting.withColumn("cells", F.ceil(total * factor + 3)).repartition("pair")
-        signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(1).cast("long").alias("count"))),
-                          F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(-1).cast("long").alias("count"))))
-        each = sized.select("pair", "cells", F.inline(signed))
-        held = each.select("pair", "cells", F.explode(F.array(*(_cell(F.col("digest"), t, F.col("cells")) for t in range(TABLES)))).alias("cell"),
-                           "count", "digest", F.xxhash64("digest").alias("check"))
-        cells = _summed(held)
-        for turn in range(PASSES * TABLES):
-            cells = _peel(cells, turn % TABLES)
-        left_over = F.col("cell") >= 0
-        result = save_work(cells.select("pair", F.when(~left_over, F.col("digest")).alias("digest"), F.when(~left_over, F.col("count")).cast("int").alias("side")))
-        taken = result.filter("side is not null")
-        failed = result.filter("side is null").select("pair").distinct()
-        left = failed.count()
-        if not left:
-            done.append(taken)
-            break
-        failed = save_work(failed)
-        if left <= SENT_PAIRS:  # spares a shuffle of all digests for the few that are tried again
-            failed = F.broadcast(failed)
-        done.append(taken.join(failed, "pair", "left_anti"))
-        waiting, factor = waiting.join(failed, "pair", "left_semi"), factor * 2.2
-    found = done[0]
-    for more in done[1:]:
-        found = found.unionByName(more)
-    return found
-
-
-def likeness(size_a: Column, size_b: Column, differing: Column) -> Column:
+def likeness(a: Column, b: Column) -> Column:
     """Share of common digests among all digests of two sets; two empty sets are alike."""
-    both = size_a + size_b
+    both, found = F.size(a) + F.size(b), differences(a, b)
+    differing = F.size(found["only_a"]) + F.size(found["only_b"])
     return F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing))
 
 
@@ -159,6 +106,7 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     Texts are shuffled once, in groups of neighbouring ids, where the next row is at hand. Only the
     last row of a group takes its text from another one.
     """
+    register(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     unnamed = F.shiftrightunsigned(F.xxhash64(text), 2) - F.lit(2**63 - 1) - 1
     base = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("id"), text.alias("text"))
@@ -178,21 +126,10 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     versions = versions.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("following")).alias("next"))
-    versions = save_work(versions.withColumn("row", F.monotonically_increasing_id()))
-    other = F.explode(F.array(F.struct(F.lit(0).alias("k"), F.col("changed").alias("b")), F.struct(F.lit(1).alias("k"), F.col("next").alias("b"))))
-    pairs = versions.select("row", F.col("own").alias("a"), other.alias("o")).select((F.col("row") * 2 + F.col("o.k")).alias("pair"), "a", "o.b")
-    found = differences(pairs).groupBy(F.shiftright("pair", 1).alias("row")).agg(
-        F.count_if(F.col("pair") % 2 == 0).alias("from_edited"), F.count_if(F.col("pair") % 2 == 1).alias("from_next"))
-    # Only the next document's number of digests travels to the join.
-    sized = versions.withColumn("next", F.size("next"))
-
-    def near(size: Column, differing: str) -> Column:
-        return likeness(F.size("own"), size, F.coalesce(differing, F.lit(0)))
-
-    return sized.join(found, "row", "left").select(
-        "doc_id", "n_chars", "edited_sha256",
-        fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        near(F.size("changed"), "from_edited").alias("near_edited"), near(F.col("next"), "from_next").alias("near_next"))
+    own, changed = F.col("own"), F.col("changed")
+    return versions.select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint(own).alias("fingerprint"), fingerprint(changed).alias("edited_fingerprint"),
+        likeness(own, changed).alias("near_edited"), likeness(own, F.col("next")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
