@@ -92,11 +92,12 @@ def proportions(model: Model, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
     n, many = len(offsets) - 1, len(model.languages)
     offsets = offsets - offsets[0]
     codes, inside = _inner(data, offsets)
-    edges = np.unique(np.concatenate([np.arange(0, len(data), BLOCK_BYTES), offsets[:-1]]))
-    edges = edges[edges < len(codes)]
-    if not len(edges):
+    # Every text has blocks of its own, so its result doesn't depend on its neighbours.
+    count = -(-np.maximum(np.diff(offsets) - 3, 0) // BLOCK_BYTES)
+    if not count.any():
         return np.full((n, many), 1 / many)
-    text = np.searchsorted(offsets, edges, side="right") - 1
+    text = np.repeat(np.arange(n), count)
+    edges = offsets[text] + BLOCK_BYTES * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
     blocks = np.stack([np.add.reduceat(np.where(inside, row[codes], 0), edges) for row in model.log_likelihood], 1)
     blocks = blocks.astype(np.float64) * 0.25  # runs overlap: four tell about as much as one
     top = blocks.max(1)
@@ -127,6 +128,7 @@ def proportions(model: Model, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
         if not active.any():
             break
         chosen[active], result[active], reached[active] = trial[active], share[active], total[active]
+    result[count == 0] = 1 / many
     return result
 
 
@@ -140,8 +142,9 @@ def detect(docs: DataFrame, model: Model) -> DataFrame:
     """All columns of ``docs``, then lang_pred and score, the main language and its proportion.
 
     ``languages`` maps each language of the chosen set to its proportion. Texts that are null or have
-    no letter are ``und`` with score 0, as are all texts if the model knows no language. Of equal
-    proportions the first language by name wins. Existing columns of these names are replaced.
+    no letter are ``und`` with score 0, as are all texts if the model knows no language. Texts of less than
+    four bytes tell nothing: all languages have equal proportions. Of equal proportions the first language
+    by name wins. Existing columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "score", "languages")
