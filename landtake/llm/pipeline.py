@@ -1,6 +1,7 @@
 """Stages that turn a raw corpus into packed training sequences.
 
-Each takes the session, the documents kept so far and the folder of the other tables.
+Each takes the session, the documents kept so far and the folder of the other tables. Further columns of the
+documents, whatever their names, are kept by all stages but the last. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     stay = classes.filter(same).groupBy("doc_id").count()
     alone = stay.filter("count = 1 and doc_id is not null").select("doc_id")
     repeated = stay.filter("count > 1 or doc_id is null").select(F.col("doc_id").alias("id"))
-    rest = docs.join(repeated, docs["doc_id"].eqNullSafe(F.col("id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    rest = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["id"]), "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(alone, "doc_id", "left_semi").unionByName(rest)
 
 
@@ -45,10 +46,16 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    taken = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).withColumnRenamed("doc_id", "id")
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("id"))).withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)).cast("int"))))
-    return repeated.filter("copies > 0").select(docs.columns)
+    """Documents as often as the mix of sources takes them.
+
+    A row is known by its id and text together, so rows without an id, or with one that others share, are
+    taken each by itself. Rows that repeat in both are taken together.
+    """
+    row = F.xxhash64("doc_id", "text").alias("row")
+    taken = mix(docs.select(row.alias("doc_id"), "text", "source")).filter("copies > 0")
+    taken = taken.groupBy(F.col("doc_id").alias("row")).agg(F.max("copies").cast("int").alias("copies"))
+    whole = docs.select(row, F.struct("*").alias("doc")).join(taken, "row")
+    return whole.select(F.explode(F.array_repeat("doc", F.col("copies")))).select("col.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

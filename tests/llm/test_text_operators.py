@@ -10,11 +10,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from landtake.llm import chosenpaths, fingerprints, languages, mixing, packing, quality, repeats, toxicity, vectortrees
 from landtake.llm.toolcalls import link_calls
+from landtake.llm.wordarrays import buffers
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = ["", None, " ", "word", "a b c", "x" * 50_000, "tab\tand\nline", "<|endoftext|> é 中文 🙂", "two  blanks "]
@@ -145,12 +147,29 @@ def test_fingerprints_equal_brute_force(docs, rows):
 
 def test_differences_are_the_digests_of_one_side(spark):
     rng = random.Random(4)
-    pairs = [(0, [], []), (1, [5], [5]), (2, [0, 7], [7, -3])]
-    for i in range(3, 40):
+    pairs = [(0, [], []), (1, [5], [5]), (2, [0, 7], [7, -3]), (3, [4, 4, 9], [9]), (4, [], list(range(5000)))]
+    for i in range(5, 60):
         both, a, b = ([rng.randrange(-(2**63), 2**63) for _ in range(rng.randint(0, 15 * i))] for _ in range(3))
         pairs.append((i, both + a, b + both))
-    got = {(r.pair, r.digest, r.side) for r in fingerprints.differences(spark.createDataFrame(pairs, "pair long, a array<long>, b array<long>")).collect()}
-    assert got == {(i, d, 1) for i, a, b in pairs for d in set(a) - set(b)} | {(i, d, -1) for i, a, b in pairs for d in set(b) - set(a)}
+    fingerprints.register(spark)
+    table = spark.createDataFrame(pairs, "pair long, a array<long>, b array<long>")
+    sides = fingerprints.differences(F.col("a"), F.col("b"))
+    for (_, a, b), row in zip(pairs, table.select("pair", sides.alias("d")).sort("pair").collect()):
+        assert (sorted(row.d.only_a), sorted(row.d.only_b)) == (sorted(set(a) - set(b)), sorted(set(b) - set(a)))
+
+
+def test_fingerprints_alone_tell_small_changes(spark):
+    rng = random.Random(5)
+    digests = [rng.randrange(-(2**63), 2**63) for _ in range(900)]
+    # The second set is half as large as the first allows, so its smaller tables decide.
+    pairs = [(0, digests, digests[3:]), (1, digests[:500], digests[:520]), (2, digests, digests), (3, digests[:400], digests[500:])]
+    fingerprints.register(spark)
+    table = spark.createDataFrame(pairs, "pair long, a array<long>, b array<long>")
+    found = fingerprints.subtracted(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))
+    got = [r.d for r in table.select("pair", found.alias("d")).sort("pair").collect()]
+    assert (sorted(got[0].only_a), got[0].only_b) == (sorted(digests[:3]), [])
+    assert (got[1].only_a, sorted(got[1].only_b)) == ([], sorted(digests[500:520]))
+    assert (got[2].only_a, got[2].only_b) == ([], []) and got[3] is None
 
 
 def test_likeness_follows_the_whole_text(spark):
@@ -238,8 +257,8 @@ def test_toxicity_of_spaced_words_and_closing_signs(spark):
     model = toxicity.train(df, df)
     meant = {"a l o s e r": "a loser", "y o u i d i o t": "you idiot", "d é b i l e": "débile", "a$$": "ass", "a$$!!": "ass", "é c o l e": "école"}
     assert {t: toxicity.restore(t, model.letters) for t in meant} == meant
-    toxic = ["such a l o s e r", "y o u i d i o t", "il est d é b i l e", "you a$$", "d-é-b-i-l-e"]
-    clean = ["such a f r i e n d", "é c o l e", "the old house"]
+    toxic = ["you a s s", "such a l o s e r", "y o u i d i o t", "il est d é b i l e", "you a$$", "d-é-b-i-l-e"]
+    clean = ["such a f r i e n d", "é c o l e", "the old house", "il y a", "plan a b or c d"]
     scored = toxicity.score(spark.createDataFrame([(t,) for t in toxic + clean], "text string"), model).collect()
     assert [r.text for r in scored if r.score >= 0.3] == toxic
 
@@ -256,6 +275,24 @@ def test_languages_and_their_mixture(spark):
     assert set(got[2].languages) == {"aa", "cc"} and got[2].languages["aa"] == pytest.approx(2 / 3, abs=0.1)
 
 
+def test_language_of_a_text_ignores_its_neighbours(spark):
+    rng = random.Random(12)
+    syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ent", "urg", "olf"], "cc": ["kat", "tom", "uy", "ix"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+    model = languages.train(spark.createDataFrame([(text(lang, 60), lang) for lang in syllables for _ in range(9)], "text string, lang string"))
+    texts = ["", "ka", "kato", "kat tom", *(f"{text('aa', k % 9)} {text('bb', k % 7)} {text('cc', k % 4)}" for k in range(60))]
+
+    def found(rows):
+        data, offsets = buffers(pa.array(rows))
+        return languages.proportions(model, data, offsets)
+
+    alone = np.concatenate([found([t]) for t in texts])
+    assert alone[1] == pytest.approx([1 / 3] * 3)
+    for _ in range(5):
+        order = rng.sample(range(len(texts)), len(texts))
+        assert found([texts[i] for i in order]) == pytest.approx(alone[order], abs=1e-7)  # but for rounding
+
+
 def test_tool_calls(spark):
     calls = spark.createDataFrame([
         (1, 0, "a", "find", '{"q": "x \\"y\\"", "n": 2}', None), (1, 2, "b", "find", '{"n": "2"}', ["a"]), (1, 4, "c", "find", '{"q": "z"}', ["b"]),
