@@ -134,7 +134,7 @@ def _stretches(data: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
     run = np.cumsum(begins) - 1
     length = np.bincount(run[single], minlength=run[-1] + 1 if len(run) else 0) if single.any() else np.zeros(0, int)
     first = np.flatnonzero(begins)
-    long = length >= 4
+    long = length > 1
     alone = suspicious.copy()
     alone[single] = False
     starts = np.concatenate([words.starts[alone], words.starts[first[long]]])
