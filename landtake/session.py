@@ -19,33 +19,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def output_root(spark: SparkSession) -> str:
-    """Root folder for stored tables and run folders.
+def _shared_root(spark: SparkSession) -> str:
+    """A folder that every executor reaches: the checkpoint folder, or a local session's warehouse folder.
 
-    ``landtake.output.dir`` when set, else a folder under the shared checkpoint folder, else
-    under the session's warehouse folder.
+    On a cluster the warehouse could be each machine's own disk, so a missing checkpoint folder is an error there.
     """
-    configured = spark.conf.get("landtake.output.dir", None)
-    if configured:
-        return configured.rstrip("/")
     shared = checkpoint_dir(spark)
     if shared:
-        return f"{shared.rstrip('/')}/landtake"
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/landtake"
+        return shared.rstrip("/")
+    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def work_folder(spark: SparkSession) -> str:
-    """Folder for intermediate tables, which every executor must reach.
+def output_root(spark: SparkSession) -> str:
+    """Root folder for stored tables and run folders: ``landtake.output.dir`` if set, else a shared folder."""
+    configured = spark.conf.get("landtake.output.dir", None)
+    return configured.rstrip("/") if configured else f"{_shared_root(spark)}/landtake"
 
-    It lies under the shared checkpoint folder. Without one, a local session may use its warehouse
-    folder; on a cluster that could be each machine's own disk, so it is an error there.
-    """
-    shared = checkpoint_dir(spark)
-    if shared:
-        return f"{shared.rstrip('/')}/landtake-work"
-    if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/landtake-work"
+
+def work_folder(spark: SparkSession) -> str:
+    """Folder for intermediate tables."""
+    return f"{_shared_root(spark)}/landtake-work"
 
 
 def save_work(df: DataFrame) -> DataFrame:
