@@ -31,7 +31,7 @@ RECALL = 0.999
 #: Width of a step along a direction.
 STEP = 2.0
 #: Unrelated vectors that a bucket may hold by chance.
-STRANGERS = 16
+STRANGERS = 512
 #: Members of a block of a large bucket.
 BLOCK = 1024
 #: Members of the buckets that one call compares.
