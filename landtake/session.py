@@ -33,9 +33,15 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for stored tables and run folders: ``landtake.output.dir`` if set, else a shared folder."""
+    """Root folder for stored tables and run folders: ``landtake.output.dir`` if set, else a shared folder.
+
+    The shared folder is the one that ``spark.checkpoint.dir`` names, so later sessions find the tables again;
+    a session's own checkpoint folder lies under it and has a new name every time.
+    """
     configured = spark.conf.get("landtake.output.dir", None)
-    return configured.rstrip("/") if configured else f"{_shared_root(spark)}/landtake"
+    if configured:
+        return configured.rstrip("/")
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or _shared_root(spark)).rstrip('/')}/landtake"
 
 
 def work_folder(spark: SparkSession) -> str:
