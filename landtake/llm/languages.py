@@ -103,7 +103,10 @@ def proportions(model: Model, data: np.ndarray, offsets: np.ndarray) -> np.ndarr
     top = blocks.max(1)
     likely = np.exp(blocks - top[:, None])
     many_blocks = np.maximum(np.bincount(text, minlength=n), 1)
-    per_text = lambda v: np.bincount(text, v, minlength=n)
+
+    def per_text(v):
+        return np.bincount(text, v, minlength=n)
+
     alone = np.stack([per_text(blocks[:, k]) for k in range(many)], 1)
     best = alone.argmax(1)
     chosen = np.zeros((n, many), dtype=bool)
@@ -162,7 +165,10 @@ def detect(docs: DataFrame, model: Model) -> DataFrame:
     names = F.array(*map(F.lit, model.languages))
     best = F.array_max("_shares")
     mixed = F.map_filter(F.map_from_arrays(names, "_shares"), lambda _, share: share > 0)
-    when = lambda value, other: F.when(F.col("_letters"), value).otherwise(other)
+
+    def when(value, other):
+        return F.when(F.col("_letters"), value).otherwise(other)
+
     return (
         docs.mapInArrow(found, StructType([*docs.schema, StructField("_shares", ArrayType(DoubleType()))])).withColumn("_letters", has_letter)
         .withColumns({

@@ -199,11 +199,17 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, fi
     and an empty table, give no rows.
     """
     known, totals = frequent_phrases(docs, least, longest)
-    exact = lambda c: F.col(c).cast("decimal(38,0)")
+
+    def exact(c):
+        return F.col(c).cast("decimal(38,0)")
+
     parts = F.split("phrase", " ")
     phrases = known.filter(F.contains("phrase", F.lit(" "))).withColumn("parts", parts)
     size = F.size("parts")
-    join = lambda start, length: F.array_join(F.slice("parts", start, length), " ")
+
+    def join(start, length):
+        return F.array_join(F.slice("parts", start, length), " ")
+
     # Every shorter phrase of two words or more inside a phrase, with how often the phrase occurs.
     spans = F.expr("filter(flatten(transform(sequence(1, size(parts) - 1), i -> transform(sequence(2, size(parts) - i + 1), "
                    "m -> array_join(slice(parts, i, m), ' ')))), p -> p != phrase)")

@@ -46,8 +46,13 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     size = np.maximum(np.diff(words.offsets), 1)
     n_words = np.maximum(np.diff(words.bounds), 1)
     rows = words.rows
-    per_word = lambda mask: np.bincount(rows[mask], minlength=n) / n_words
-    distinct = lambda h, ok: np.bincount(
+
+    def per_word(mask):
+        return np.bincount(rows[mask], minlength=n) / n_words
+
+    def distinct(h, ok):
+        return np.bincount(
+
         (np.unique(rows[ok].astype(np.uint64) << np.uint64(44) | h[ok] >> np.uint64(20)) >> np.uint64(44)).astype(np.int64), minlength=n)
     runs, whole = words.runs(4)
     length = words.ends - words.starts

@@ -282,7 +282,10 @@ def with_borrowed_beginnings(conversations: DataFrame, family: int = 5, most: in
     heads = conversations.select(F.col("conv_id").alias("first"), F.slice("ids", 1, most).alias("head_ids"), F.slice("sizes", 1, most).alias("head_sizes"))
     taken = (F.crc32(F.col("conv_id").cast("string").cast("binary")) % most).cast("int")
     together = conversations.withColumn("first", F.col("conv_id") - F.col("conv_id") % family).withColumn("h", taken).join(heads, "first", "left")
-    rebuilt = lambda head, own: F.concat(F.coalesce(F.slice(head, F.lit(1), F.col("h")), F.slice(own, 1, 0)), F.slice(own, F.col("h") + 1, F.size(own)))
+
+    def rebuilt(head, own):
+        return F.concat(F.coalesce(F.slice(head, F.lit(1), F.col("h")), F.slice(own, 1, 0)), F.slice(own, F.col("h") + 1, F.size(own)))
+
     return together.select("conv_id", rebuilt("head_ids", "ids").alias("ids"), rebuilt("head_sizes", "sizes").alias("sizes"))
 
 

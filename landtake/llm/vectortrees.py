@@ -94,7 +94,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, factor:
 
     def search(candidates: pa.Table, asked: pa.Table) -> pa.Table:
         own = asked["vec_id"].to_numpy()
-        rows = lambda t: t["embedding"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
+
+        def rows(t):
+            return t["embedding"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
+
         ids, values = candidates["vec_id"].to_numpy(), rows(candidates) if len(candidates) else None
         if not len(own) or not len(ids):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
@@ -107,7 +110,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, factor:
     shards = vectors.count() // SHARD_ROWS + 1
     blocks = queries.count() // QUERY_BLOCK + 1
     shard, block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shards)), F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    def every(n):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
     left = vectors.select("*", F.size("embedding").alias("length"), shard.alias("shard"), every(blocks).alias("block"))
     right = queries.select("*", F.size("embedding").alias("length"), every(shards).alias("shard"), block.alias("block"))
     key = ["length", "shard", "block"]

@@ -12,7 +12,10 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(6)
-    words = lambda k: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(k))
+
+    def words(k):
+        return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(k))
+
     texts = [words(30 + i % 40) for i in range(80)]
     # Rows without an id, two ids with several texts, copies, and texts without a word.
     ids = [None if i % 8 == 0 else 7 if i in (20, 21) else i for i in range(80)]
@@ -30,7 +33,10 @@ def test_one_of_each_group_stays(spark, docs):
 def test_mix_meets_its_targets_without_ids(spark, docs):
     mixed = pipeline.mixed_sources(spark, docs, "")
     assert mixed.schema.names == docs.columns
-    size = lambda rows, source: sum(len(r.text.split()) for r in rows if r.text and r.source == source)
+
+    def size(rows, source):
+        return sum(len(r.text.split()) for r in rows if r.text and r.source == source)
+
     before, after = docs.collect(), mixed.collect()
     a, b = size(before, "a"), size(before, "b")
     most = min(2.0 * a, 1.5 * (a + b) * 5 / 7)  # source a has weight 5, b has 2

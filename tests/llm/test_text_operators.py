@@ -26,7 +26,10 @@ def made_up(n=60, seed=3):
     """Random texts with copies, near copies and a shared passage, and the odd ones."""
     rng = random.Random(seed)
     vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 7))) for _ in range(300)]
-    words = lambda k: " ".join(rng.choices(vocabulary, k=k))
+
+    def words(k):
+        return " ".join(rng.choices(vocabulary, k=k))
+
     passage, texts = words(30), list(ODD)
     for i in range(n):
         text = words(rng.randint(1, 150))
@@ -174,7 +177,10 @@ def test_fingerprints_alone_tell_small_changes(spark):
 
 def test_likeness_follows_the_whole_text(spark):
     rng = random.Random(11)
-    words = lambda k: ["".join(rng.choices("abdeilnorsty", k=rng.randint(2, 8))) for _ in range(k)]
+
+    def words(k):
+        return ["".join(rng.choices("abdeilnorsty", k=rng.randint(2, 8))) for _ in range(k)]
+
     opening = words(40)
     texts = [" ".join(opening + words(k)) for k in (400, 300, 500, 350)]  # one paragraph each, alike only at the start
     got = {r.doc_id: r for r in fingerprints.compare_versions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
@@ -266,7 +272,10 @@ def test_toxicity_of_spaced_words_and_closing_signs(spark):
 def test_languages_and_their_mixture(spark):
     rng = random.Random(9)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ent", "urg", "olf"], "cc": ["ez", "ix", "oq", "uy"]}
-    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
     train = [(text(lang, 60), lang) for lang in syllables for _ in range(20)] + [(None, "aa"), ("x", None)]
     model = languages.train(spark.createDataFrame(train, "text string, lang string"))
     asked = [(text("aa", 40),), (text("bb", 40),), (f"{text('aa', 120)} {text('cc', 60)}",), ("123 !",), (None,), ("",)]
@@ -278,7 +287,10 @@ def test_languages_and_their_mixture(spark):
 def test_language_of_a_text_ignores_its_neighbours(spark):
     rng = random.Random(12)
     syllables = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ent", "urg", "olf"], "cc": ["kat", "tom", "uy", "ix"]}
-    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+
     model = languages.train(spark.createDataFrame([(text(lang, 60), lang) for lang in syllables for _ in range(9)], "text string, lang string"))
     texts = ["", "ka", "kato", "kat tom", *(f"{text('aa', k % 9)} {text('bb', k % 7)} {text('cc', k % 4)}" for k in range(60))]
 
