@@ -22,8 +22,8 @@ def _ledgers(inputs: Inputs, ledgers: LedgerSet | None) -> LedgerSet:
 def top_ranked(df: DataFrame, value: str, k: int = 100) -> DataFrame:
     """Rows whose ``rank`` (1 for the largest ``value``, ties share, gaps follow) is at most k.
 
-    The k-th largest value is found with a distributed top-k (per-partition heaps merged), then
-    only rows at or above it are ranked, so the ranking window never sees the whole table.
+    The k-th largest value is found with a distributed top-k (per-partition heaps merged). Ranks are
+    worked out over the distinct values from there up, at most k of them, so any number of rows may tie.
     """
     # Stored, because sums of doubles can differ in the last bits from one calculation to the next.
     ranked_values = cut_lineage(df.filter(F.col(value).isNotNull()))
@@ -31,8 +31,10 @@ def top_ranked(df: DataFrame, value: str, k: int = 100) -> DataFrame:
     if kth is None:
         return ranked_values.withColumn("rank", F.lit(None).cast("int")).limit(0)
     head = ranked_values.filter(F.col(value) >= F.lit(kth))
-    w = Window.orderBy(F.col(value).desc())
-    return head.withColumn("rank", F.rank().over(w).cast("int")).filter(F.col("rank") <= k)
+    above = Window.orderBy(F.col("_value").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = head.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_value", (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return head.join(F.broadcast(ranks), F.col(value) == F.col("_value")).drop("_value")
 
 
 def owner_grand_totals(inputs: Inputs, ledgers: LedgerSet | None = None) -> DataFrame:

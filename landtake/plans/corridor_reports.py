@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,13 +100,13 @@ def _land_rows(ls: LedgerSet, columns: list[str]) -> DataFrame:
 
 
 def clipped_parts(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
-                  pieces: DataFrame | None = None) -> DataFrame:
-    """Touched land parcels of both classes with outline, clipped part and the buffers meeting them."""
+                  pieces: DataFrame | None = None, with_cover: bool = False) -> DataFrame:
+    """Touched land parcels of both classes with outline and clipped part; ``with_cover`` adds the buffers meeting them."""
     pieces = pieces if pieces is not None else L.pieces_for(inputs, cfg)
     parts = []
     for c in L.LAND_CLASSES:
-        parts.append(L.clip_parcels(inputs.table(c.layer), pieces, cfg, with_cover=True).select(
-            F.lit(c.name).alias("class"), "num", "outline", "cover", "geom", "area"))
+        parts.append(L.clip_parcels(inputs.table(c.layer), pieces, cfg, with_cover=with_cover).select(
+            F.lit(c.name).alias("class"), "num", "outline", "geom", "area", *(["cover"] if with_cover else [])))
     return _union(parts)
 
 
@@ -127,7 +128,7 @@ def parcel_remnants(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig())
 
 def severed_parcels(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
     """Land parcels the corridor cuts into two or more remaining pieces."""
-    rest = clipped_parts(inputs, cfg).select(
+    rest = clipped_parts(inputs, cfg, with_cover=True).select(
         "class", "num", G.remainder(F.col("outline"), F.col("cover.r_geom")).alias("r"))
     return rest.filter(F.col("r.pieces") >= 2).select(
         "class", "num", F.col("r.pieces").alias("pieces"), F.col("r.area").alias("remnant_area"),
@@ -137,11 +138,18 @@ def severed_parcels(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig())
 
 def crossing_overlap_area(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
     """Per land ledger row: distinct roads meeting it, summed per-road clipped area, ledger area."""
-    shares = F.transform("cover", lambda road: G.intersection_area(F.col("outline"), road["r_geom"]))
-    return clipped_parts(inputs, cfg).select(
-        "class", "num", F.size("cover").cast("long").alias("roads"),
-        F.aggregate(shares, F.lit(0.0), lambda total, share: total + share).alias("per_road_area"), "area",
-    )
+    pieces = L.pieces_for(inputs, cfg)
+    parts = []
+    for c in L.LAND_CLASSES:
+        layer = inputs.table(c.layer)
+        hits = L.hit_pairs(layer, pieces, cfg).persist(StorageLevel.MEMORY_AND_DISK)
+        # A pair found in several grid cells counts once.
+        shares = hits.select("num", "r_key", G.intersection_area(F.col("geom"), F.col("r_geom")).alias("share"))
+        per_road = shares.groupBy("num", "r_key").agg(F.max("share").alias("share"))
+        summed = per_road.groupBy("num").agg(F.count(F.lit(1)).alias("roads"), F.sum("share").alias("per_road_area"))
+        parts.append(L.clip_parcels(layer, pieces, cfg, hits=hits).join(summed, "num").select(
+            F.lit(c.name).alias("class"), "num", "roads", "per_road_area", "area"))
+    return _union(parts)
 
 
 def road_impact_by_code(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
@@ -188,23 +196,28 @@ def road_impact_by_code(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig
     )
 
 
-def compensation_grid_cells(inputs: Inputs, cell: float = 1000.0,
-                            cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
-    """Ledger rows, area and money per square cell, placed by the centroid of the whole outline."""
+def placed_assets(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
+    """Ledger rows at the centroid of their whole outline: ``id, area, sum_money, x, y``."""
     pieces = L.pieces_for(inputs, cfg).persist()
     land = [
         L.land_ledger(inputs, c, cfg, pieces, with_geometry=False, with_outline=True)
-        .select("area", "sum_money", F.col("outline").alias("_shape"))
+        .select("id", "area", "sum_money", F.col("outline").alias("_shape"))
         for c in L.LAND_CLASSES
     ]
     house = L.house_ledger(inputs, cfg, pieces, with_geometry=True).select(
-        "area", "sum_money", F.when(G.is_usable_polygon(F.col("geom")), F.col("geom")).alias("_shape")
+        "id", "area", "sum_money", F.when(G.is_usable_polygon(F.col("geom")), F.col("geom")).alias("_shape")
     )
     rows = _union(land + [house]).filter(F.col("_shape").isNotNull())
     placed = rows.withColumn("_c", G.centroid(F.col("_shape"))).filter(F.col("_c").isNotNull())
-    return placed.groupBy(
-        F.floor(F.col("_c.x") / F.lit(float(cell))).alias("cell_x"),
-        F.floor(F.col("_c.y") / F.lit(float(cell))).alias("cell_y"),
+    return placed.select("id", "area", "sum_money", F.col("_c.x").alias("x"), F.col("_c.y").alias("y"))
+
+
+def compensation_grid_cells(inputs: Inputs, cell: float = 1000.0,
+                            cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
+    """Ledger rows, area and money per square cell, placed by the centroid of the whole outline."""
+    return placed_assets(inputs, cfg).groupBy(
+        F.floor(F.col("x") / F.lit(float(cell))).alias("cell_x"),
+        F.floor(F.col("y") / F.lit(float(cell))).alias("cell_y"),
     ).agg(F.count(F.lit(1)).alias("assets"), F.sum("area").alias("area"), F.sum("sum_money").alias("sum_money"))
 
 

@@ -100,7 +100,8 @@ def covered_parts(hits: DataFrame, cfg: AssessmentConfig) -> DataFrame:
 
 
 def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
-                 kept: list[DataFrame] | None = None, with_cover: bool = False) -> DataFrame:
+                 kept: list[DataFrame] | None = None, with_cover: bool = False,
+                 hits: DataFrame | None = None) -> DataFrame:
     """One row per touched parcel number: ``num, outline, geom`` (clipped), ``area``.
 
     ``with_cover`` adds ``cover``, the road buffers that meet the outline as structs of ``r_key`` and ``r_geom``;
@@ -109,12 +110,14 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
 
     A number is dropped when its rows carry two different outlines. Only numbers that touch the
     corridor are checked for conflicts, so the whole layer is never shuffled by number. The cached
-    table of touched parcels is added to ``kept``, for callers that release it.
+    table of touched parcels is added to ``kept``, for callers that release it. ``hits`` are the layer's
+    ``hit_pairs``, where the caller has them already.
     """
     # Touched parcels are a small share of the layer; keeping them once spares a second spatial
     # join for the conflict check.
     declared = G.declared_srid(F.col("geom"))
-    hits = hit_pairs(layer, pieces, cfg).filter((declared == 0) | (declared == cfg.srid))
+    hits = hits if hits is not None else hit_pairs(layer, pieces, cfg)
+    hits = hits.filter((declared == 0) | (declared == cfg.srid))
     if with_cover:
         grouped = hits.groupBy("num").agg(F.first("geom").alias("outline"), F.collect_set(F.struct("r_key", "r_geom")).alias("cover"))
         clipped = grouped.withColumn("geom", G.clip(F.col("outline"), F.col("cover.r_geom")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
-from landtake.plans import assessment, audits, corridor_reports, faults, households, registers, routes
+from landtake.plans import assessment, audits, corridor_reports, faults, households, public_map, registers, routes
 from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
 from landtake.plans.reports import LAYOUTS, to_report
@@ -285,6 +285,11 @@ def compensation_grid_cells(spark: SparkSession, base: str) -> DataFrame:
     return corridor_reports.compensation_grid_cells(_in(spark, base), 1000.0, CFG)
 
 
+def publishable_compensation_map(spark: SparkSession, base: str) -> DataFrame:
+    """Compensation in squares as small as they can be with at least ten households in each."""
+    return public_map.publishable_compensation_map(_in(spark, base), 10, CFG)
+
+
 def widened_corridor_cost(spark: SparkSession, base: str) -> DataFrame:
     return corridor_reports.widened_corridor_cost(_in(spark, base), (0.0, 2.0, 4.0, 6.0), CFG)
 
