@@ -70,6 +70,11 @@ def clip(geom: ColumnOrName, cover: ColumnOrName) -> Column:
     return _call("geom_clip", geom, cover)
 
 
+def without(geom: ColumnOrName, cover: ColumnOrName) -> Column:
+    """Polygonal part of ``geom`` outside the union of the ``cover`` array, as a multipolygon."""
+    return _call("geom_without", geom, cover)
+
+
 def intersection_area(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Planar area of the intersection of two geometries."""
     return _call("geom_intersection_area", a, b)

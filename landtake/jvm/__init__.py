@@ -85,6 +85,7 @@ FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geom_merges": ("Merges", T.BooleanType()),
     "geom_union_all": ("UnionAll", T.BinaryType()),
     "geom_clip": ("Clip", T.BinaryType()),
+    "geom_without": ("Without", T.BinaryType()),
     "geom_intersection_area": ("IntersectionArea", T.DoubleType()),
     "geom_remainder": ("Remainder", REMAINDER_TYPE),
     "geom_distance": ("Distance", T.DoubleType()),

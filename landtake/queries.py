@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
-from landtake.plans import assessment, audits, corridor_reports, faults, households, public_map, registers, routes
+from landtake.plans import assessment, audits, cadastre, corridor_reports, faults, households, public_map, registers, routes
 from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
 from landtake.plans.reports import LAYOUTS, to_report
@@ -285,6 +285,14 @@ def compensation_grid_cells(spark: SparkSession, base: str) -> DataFrame:
     return corridor_reports.compensation_grid_cells(_in(spark, base), 1000.0, CFG)
 
 
+def cadastre_after_acquisition(spark: SparkSession, base: str) -> DataFrame:
+    """Stores the three layers as they are once the road is built; returns their rows with areas."""
+    with Publication(spark, _home(spark, base)) as new:
+        left = [cadastre.measured(new.write(f"{name}_after_acquisition", layer), name)
+                for name, layer in cadastre.remaining_layers(_in(spark, base), CFG).items()]
+    return left[0].unionByName(left[1]).unionByName(left[2])
+
+
 def publishable_compensation_map(spark: SparkSession, base: str) -> DataFrame:
     """Compensation in squares as small as they can be with at least ten households in each."""
     return public_map.publishable_compensation_map(_in(spark, base), 10, CFG)
