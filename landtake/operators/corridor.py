@@ -62,3 +62,10 @@ def corridor_pieces(
             F.col("_i.ymax").alias("r_ymax"),
         )
     )
+
+
+def stored_pieces(buffers: DataFrame) -> DataFrame:
+    """``corridor_pieces`` from a stored table of road buffers with their boxes."""
+    distinct = usable_roads(buffers).filter(F.col("xmin").isNotNull()).dropDuplicates(["geom", "width"])
+    return distinct.select(F.xxhash64("geom", "width").alias("r_key"), F.col("buffer").alias("r_geom"),
+                           *(F.col(side).alias(f"r_{side}") for side in ("xmin", "ymin", "xmax", "ymax")))

@@ -14,6 +14,8 @@ few. No candidate is ever dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,6 +107,32 @@ def candidate_pairs(
     return joined.drop("_level", "_cx", "_cy")
 
 
+def occupied_windows(pieces: DataFrame, parts: int = 4, most: int = 16) -> list[tuple[float, float, float, float]]:
+    """At most ``most`` boxes that hold all pieces (``r_geom`` with its box), to narrow a scan by.
+
+    They are the occupied ones of about ``parts`` by ``parts`` squares, each cut to what lies in it, or a
+    single box if more are occupied.
+    """
+    sides = ("xmin", "ymin", "xmax", "ymax")
+    whole = pieces.agg(*(getattr(F, side[1:])(f"r_{side}").alias(side) for side in sides)).first()
+    if whole["xmin"] is None:
+        return []
+    size = max(whole["xmax"] - whole["xmin"], whole["ymax"] - whole["ymin"], 1.0) / parts
+    met = pieces.select(*(f"r_{side}" for side in sides), F.explode(G.cells(F.col("r_geom"), size)).alias("c"))
+    windows = met.groupBy("c").agg(
+        F.min(F.greatest("r_xmin", F.col("c.cx") * size)), F.min(F.greatest("r_ymin", F.col("c.cy") * size)),
+        F.max(F.least("r_xmax", (F.col("c.cx") + 1) * size)), F.max(F.least("r_ymax", (F.col("c.cy") + 1) * size)))
+    found = [tuple(row)[1:] for row in windows.limit(most + 1).collect()]
+    return found if len(found) <= most else [tuple(whole)]
+
+
+def within_windows(boxed: DataFrame, windows: list[tuple[float, float, float, float]]) -> DataFrame:
+    """Rows whose box meets one of the windows: plain comparisons, which reach the scan."""
+    meets = [(F.col("xmin") <= x1) & (F.col("xmax") >= x0) & (F.col("ymin") <= y1) & (F.col("ymax") >= y0)
+             for x0, y0, x1, y1 in windows]
+    return boxed.filter(reduce(lambda a, b: a | b, meets) if meets else F.lit(False))
+
+
 def _own_level(xmin: Column, ymin: Column, xmax: Column, ymax: Column, cell_size: float,
                max_cells: int) -> Column:
     level = F.lit(LEVELS - 1)

@@ -23,18 +23,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def road_buffers(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
-    """Every road row with its centre-line length, its own buffer and the buffer's area.
-
-    ``buffer`` is kept so the corridor pieces can be stored and reused by the ledgers.
-    """
-    r = inputs.roads
-    buf = G.buffer(F.col("geom"), radius("width", cfg.extra_width, cfg.integer_width))
-    return r.select(
-        "road_id", "code", "width",
-        G.length(F.col("geom")).alias("length"),
-        buf.alias("buffer"),
-    ).withColumn("buffer_area", G.area(F.col("buffer")))
+def measured_buffers(roads: DataFrame) -> DataFrame:
+    """Centre-line length and buffer area of every road row, from roads with their ``buffer``."""
+    return roads.select("road_id", "code", "width", G.length(F.col("geom")).alias("length"), G.area(F.col("buffer")).alias("buffer_area"))
 
 
 def _outline_hits(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) -> DataFrame:

@@ -23,8 +23,8 @@ from landtake.functions import geometry as G
 from landtake.functions import money
 from landtake.functions.codes import compound_code
 from landtake.operators import layers
-from landtake.operators.corridor import corridor_pieces
-from landtake.operators.grid import candidate_pairs
+from landtake.operators.corridor import corridor_pieces, stored_pieces
+from landtake.operators.grid import candidate_pairs, occupied_windows, within_windows
 from landtake.operators.lookups import enrich, register_side
 from landtake.sources.tables import Inputs
 
@@ -63,8 +63,10 @@ def hit_pairs(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) -> Dat
     """(layer row, road buffer) pairs whose geometries meet, for usable outlines only.
 
     Columns: ``num, geom, r_key, r_geom`` and the outline's box, ``xmin .. ymax``. A pair whose boxes share several grid cells appears
-    once per cell; aggregate by key downstream.
+    once per cell; aggregate by key downstream. Of a boxed layer only the ground near the pieces is read.
     """
+    if layers.is_boxed(layer):
+        layer = within_windows(layer, occupied_windows(pieces))
     pairs = candidate_pairs(layers.boxed_outlines(layer), pieces, cfg.cell_size,
                             broadcast_limit_bytes=cfg.broadcast_limit_bytes)
     return pairs.filter(G.outline_meets(F.col("geom"), F.col("r_geom"))).select(
@@ -73,6 +75,11 @@ def hit_pairs(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig) -> Dat
 
 
 def pieces_for(inputs: Inputs, cfg: AssessmentConfig) -> DataFrame:
+    """The distinct road buffers, as stored if they are up to date and of the same width."""
+    if (cfg.extra_width, cfg.integer_width) == (0.0, False):
+        stored = inputs.derived("road_buffers", "roads")
+        if stored is not None:
+            return stored_pieces(stored)
     return corridor_pieces(inputs.roads, cfg.extra_width, cfg.integer_width)
 
 
@@ -108,11 +115,14 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
     they are then gathered in one row. Without it, very large outlines are clipped tile by tile. Outlines that
     declare another coordinate system than ``cfg.srid`` are left out.
 
-    A number is dropped when its rows carry two different outlines. Only numbers that touch the
-    corridor are checked for conflicts, so the whole layer is never shuffled by number. The cached
+    A number is dropped when its rows carry two different outlines. Boxed layers tell so themselves; of others only
+    numbers that touch the corridor are checked, so the whole layer is never shuffled by number. The cached
     table of touched parcels is added to ``kept``, for callers that release it. ``hits`` are the layer's
     ``hit_pairs``, where the caller has them already.
     """
+    checked = layers.is_boxed(layer)
+    if checked:
+        layer = layer.filter(~F.col("conflict"))
     # Touched parcels are a small share of the layer; keeping them once spares a second spatial
     # join for the conflict check.
     declared = G.declared_srid(F.col("geom"))
@@ -126,6 +136,8 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
         parts = parts.groupBy("num").agg(F.first("outline").alias("outline"), F.collect_list("part").alias("parts"))
         whole = F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(G.as_multipolygon(G.union_all(F.col("parts"))))
         clipped = parts.select("num", "outline", whole.alias("geom"))
+    if checked:
+        return clipped.withColumn("area", G.area(F.col("geom")))
     clipped = clipped.persist(StorageLevel.MEMORY_AND_DISK)
     if kept is not None:
         kept.append(clipped)
@@ -148,7 +160,7 @@ def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
     outline, ``with_cover`` the buffers that meet it. ``kept`` collects cached tables.
     """
     pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
-    clipped = clip_parcels(inputs.table(asset.layer), pieces, cfg, kept, with_cover)
+    clipped = clip_parcels(inputs.outlines(asset.layer), pieces, cfg, kept, with_cover)
     joined = enrich(
         clipped.join(register_side(inputs.table(asset.register)), "num", "left"),
         inputs.table(asset.tariffs),
@@ -229,7 +241,7 @@ def house_ledger(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig(),
     """
     pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
     footprints = inputs.house_footprints
-    compounds = touched_compound_codes(footprints, pieces, cfg)
+    compounds = touched_compound_codes(inputs.outlines("house_footprints"), pieces, cfg)
     houses = register_side(expand_compounds(compounds, inputs.house_register, cfg.compound_prefix),
                            with_floor=True)
     areas = footprint_areas(footprints, houses.select("num"))

@@ -1,7 +1,7 @@
 """Stored, decoded inputs for repeated spatial work.
 
-``prepare_inputs`` decodes every layer row once and stores it with its bounding box, geometry
-type and usability, stores each road's buffer polygon with its box, and sets aside rows whose
+``prepare_inputs`` decodes every layer row once and stores it with its bounding box and usability in the
+order of a space-filling curve, stores each road's buffer polygon with its box, and sets aside rows whose
 geometry bytes cannot be decoded. ``corridor_tiles`` stores the dissolved corridor as a polygon
 layer cut along the grid: one polygon set per cell, so no tile grows with the network.
 """
@@ -14,23 +14,16 @@ from pyspark.sql import functions as F
 from landtake import schemas
 from landtake.config import AssessmentConfig
 from landtake.functions import geometry as G
-from landtake.operators import layers
 from landtake.operators.corridor import corridor_pieces, radius
+from landtake.operators.layers import boxed
 from landtake.plans.registers import undecodable_geometries
-from landtake.sources import store
-from landtake.sources.tables import Inputs
+from landtake.sources.catalogue import Publication
+from landtake.sources.tables import Inputs, files_digest
 
 
-def decoded_layer(inputs: Inputs, name: str) -> DataFrame:
-    """Every row of a layer with geometry type, usability and bounding box."""
-    return layers.decoded(inputs.table(name)).select(
-        "num", "geom", "geom_type", "usable", "xmin", "ymin", "xmax", "ymax"
-    )
-
-
-def stored_road_buffers(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:
-    """Every road row with its buffer polygon and the buffer's box."""
-    buf = inputs.roads.withColumn("buffer", G.buffer(F.col("geom"), radius("width", cfg.extra_width, cfg.integer_width)))
+def stored_road_buffers(inputs: Inputs) -> DataFrame:
+    """Every road row with the buffer polygon of its own width, and the buffer's box."""
+    buf = inputs.roads.withColumn("buffer", G.buffer(F.col("geom"), radius("width")))
     i = G.info(F.col("buffer"))
     return buf.select(
         "road_id", "code", "width", "geom", "buffer",
@@ -38,20 +31,18 @@ def stored_road_buffers(inputs: Inputs, cfg: AssessmentConfig = AssessmentConfig
     )
 
 
-def prepare_inputs(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConfig()) -> store.Run:
-    """Writes decoded layers, road buffers and the quarantine into a new run folder."""
+def prepare_inputs(inputs: Inputs, home: str, cfg: AssessmentConfig = AssessmentConfig()) -> dict[str, DataFrame]:
+    """Stores the boxed layers, the road buffers and the quarantine together, and returns them by name.
+
+    Each records the files it was made from, so the ledgers stop reading it once these change.
+    """
     spark = inputs.spark
-    run = store.new_run(spark, out_root, label="prepared_inputs")
-    counts = {}
-    for name in schemas.LAYERS:
-        store.write_table(decoded_layer(inputs, name), run.path(name))
-        counts[name] = store.count_rows(spark, run.path(name))
-    store.write_table(stored_road_buffers(inputs, cfg), run.path("road_buffers"))
-    counts["road_buffers"] = store.count_rows(spark, run.path("road_buffers"))
-    store.write_table(undecodable_geometries(inputs), run.path("quarantine"))
-    counts["quarantine"] = store.count_rows(spark, run.path("quarantine"))
-    store.mark_complete(spark, run, counts)
-    return run
+    with Publication(spark, home) as new:
+        made = {f"{name}_boxed": new.write(f"{name}_boxed", boxed(inputs.table(name), cfg.cell_size),
+                                           files_digest(spark, inputs.path(name))) for name in schemas.LAYERS}
+        made["road_buffers"] = new.write("road_buffers", stored_road_buffers(inputs), files_digest(spark, inputs.path("roads")))
+        made["undecodable"] = new.write("undecodable", undecodable_geometries(inputs))
+        return made
 
 
 def corridor_tiles(inputs: Inputs, cell: float, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:

@@ -147,11 +147,6 @@ def undecodable_geometries(inputs: Inputs) -> DataFrame:
     )
 
 
-def with_bounding_boxes(inputs: Inputs, name: str) -> DataFrame:
-    """A layer with its decoded bounding box, ready to be stored for later spatial joins."""
-    return layers.decoded(inputs.table(name)).select("num", "geom", "xmin", "ymin", "xmax", "ymax")
-
-
 def invalid_geometries(inputs: Inputs) -> DataFrame:
     """Rows with geometry unusable for pricing: not polygonal, empty or invalid."""
     parts = []

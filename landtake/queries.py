@@ -18,13 +18,13 @@ from landtake.plans import ledgers as L
 from landtake.plans.reports import LAYOUTS, to_report
 from landtake.session import output_root
 from landtake.sources.catalogue import Publication, replace_table
-from landtake.sources.tables import Inputs, load_inputs
+from landtake.sources.tables import Inputs, files_digest, load_inputs
 
 CFG = AssessmentConfig()
 
 
 def _in(spark: SparkSession, base: str) -> Inputs:
-    return load_inputs(spark, base)
+    return load_inputs(spark, base, home=_home(spark, base))
 
 
 def _home(spark: SparkSession, base: str) -> str:
@@ -32,9 +32,9 @@ def _home(spark: SparkSession, base: str) -> str:
     return f"{output_root(spark)}/stored/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def _stored(spark: SparkSession, base: str, df: DataFrame, name: str) -> DataFrame:
+def _stored(spark: SparkSession, base: str, df: DataFrame, name: str, made_from: str | None = None) -> DataFrame:
     """Replaces a stored table and returns it as read back."""
-    return replace_table(spark, df, _home(spark, base), name)
+    return replace_table(spark, df, _home(spark, base), name, made_from)
 
 
 # Ledgers -----------------------------------------------------------------------------------
@@ -141,11 +141,11 @@ def owner_asset_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Stores the decoded layers, road buffers and quarantine, and returns the catalog."""
+    """Stores the boxed layers, road buffers and quarantine, which the ledgers then read; returns the catalog."""
     from landtake.plans.prepare import prepare_inputs
 
     inputs = _in(spark, base)
-    prepare_inputs(inputs, f"{output_root(spark)}/prepared", CFG)
+    prepare_inputs(inputs, _home(spark, base), CFG)
     return registers.layer_catalog(inputs)
 
 
@@ -244,8 +244,8 @@ def road_buffers(spark: SparkSession, base: str) -> DataFrame:
     from landtake.plans.prepare import stored_road_buffers
 
     inputs = _in(spark, base)
-    _stored(spark, base, stored_road_buffers(inputs, CFG), "road_buffers")
-    return corridor_reports.road_buffers(inputs, CFG).drop("buffer")
+    stored = _stored(spark, base, stored_road_buffers(inputs), "road_buffers", files_digest(spark, inputs.path("roads")))
+    return corridor_reports.measured_buffers(stored)
 
 
 def corridor_hits(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,7 @@ RECORDS = "_records"
 class Version:
     path: str
     rows: int | None
+    made_from: str | None = None
 
 
 class _Files:
@@ -105,11 +106,14 @@ class Publication:
         self.tables[name] = Version(path, None)
         return path
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Writes a new version of a table, counting its rows on the way, and returns it as read back."""
+    def write(self, name: str, df: DataFrame, made_from: str | None = None) -> DataFrame:
+        """Writes a new version of a table, counting its rows on the way, and returns it as read back.
+
+        ``made_from`` tells what it was derived from, for readers that use it only while that is unchanged.
+        """
         path, seen = f"{self.home}/{name}/{self.version}", Observation()
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        self.tables[name] = Version(path, seen.get.get("rows", 0))
+        self.tables[name] = Version(path, seen.get.get("rows", 0), made_from)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Publication:
@@ -126,10 +130,10 @@ class Publication:
                 return
 
 
-def replace_table(spark: SparkSession, df: DataFrame, home: str, name: str) -> DataFrame:
+def replace_table(spark: SparkSession, df: DataFrame, home: str, name: str, made_from: str | None = None) -> DataFrame:
     """Replaces one stored table whole and returns it as read back."""
     with Publication(spark, home) as new:
-        return new.write(name, df)
+        return new.write(name, df, made_from)
 
 
 def superseded(spark: SparkSession, home: str) -> list[str]:
