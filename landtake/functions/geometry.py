@@ -95,6 +95,11 @@ def distance_to_all(geom: ColumnOrName, others: ColumnOrName) -> Column:
     return _call("geom_distance_to_all", geom, others)
 
 
+def chainage(line: ColumnOrName, outline: ColumnOrName, reach: ColumnOrName) -> Column:
+    """Struct of from_m, to_m (the stretch of a line within reach of an outline) and distance; NULL if there is none."""
+    return _call("geom_chainage", line, outline, reach)
+
+
 def centroid(geom: ColumnOrName) -> Column:
     """Area-weighted centroid as struct(x, y)."""
     return _call("geom_centroid", geom)

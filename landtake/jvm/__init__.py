@@ -61,6 +61,8 @@ CONTACT_TYPE = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("points", T.IntegerType())]
 )
 
+CHAINAGE_TYPE = T.StructType([T.StructField(name, T.DoubleType()) for name in ("from_m", "to_m", "distance")])
+
 CELL_SHARE_TYPE = T.StructType(
     [
         T.StructField("area", T.DoubleType()),
@@ -90,6 +92,7 @@ FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geom_remainder": ("Remainder", REMAINDER_TYPE),
     "geom_distance": ("Distance", T.DoubleType()),
     "geom_distance_to_all": ("DistanceToAll", T.DoubleType()),
+    "geom_chainage": ("Chainage", CHAINAGE_TYPE),
     "geom_centroid": ("CentroidXY", POINT_TYPE),
     "geom_line_contact": ("LineContact", CONTACT_TYPE),
     "geom_polygon_parts": ("PolygonParts", T.ArrayType(T.BinaryType())),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
-from landtake.plans import assessment, audits, cadastre, corridor_reports, faults, households, public_map, registers, routes
+from landtake.plans import assessment, audits, cadastre, chainage, corridor_reports, faults, households, public_map, registers, routes
 from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
 from landtake.plans.reports import LAYOUTS, to_report
@@ -269,6 +269,12 @@ def parcel_remnants(spark: SparkSession, base: str) -> DataFrame:
     return corridor_reports.parcel_remnants(_in(spark, base), CFG)
 
 
+def road_chainage_list(spark: SparkSession, base: str) -> DataFrame:
+    """Writes every road's strip list: the assets in its way, in the order in which it reaches them."""
+    strips = chainage.road_chainage_list(_in(spark, base), CFG)
+    return _stored(spark, base, chainage.in_road_order(strips), "road_chainage_list")
+
+
 def severed_parcels(spark: SparkSession, base: str) -> DataFrame:
     return corridor_reports.severed_parcels(_in(spark, base), CFG)
 
