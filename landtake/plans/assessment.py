@@ -95,10 +95,16 @@ def assess_class(inputs: Inputs, asset: str, home: str, cfg: AssessmentConfig =
     (a folder for each format).
     """
     with Publication(inputs.spark, home) as new:
-        ledger = store_ledger(new, inputs, asset, cfg, report_formats)
-        new.write(f"{asset}_faults", stored_fault_table(inputs, asset))
-        new.write(f"{asset}_quarantine", quarantined(inputs.table(L.CLASSES[asset].layer), cfg.srid))
-        return ledger
+        return store_class(new, inputs, asset, cfg, report_formats)
+
+
+def store_class(new: Publication, inputs: Inputs, asset: str, cfg: AssessmentConfig = AssessmentConfig(),
+                report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
+    """Writes a class's ledger, report, faults and quarantine; returns the stored ledger."""
+    ledger = store_ledger(new, inputs, asset, cfg, report_formats)
+    new.write(f"{asset}_faults", stored_fault_table(inputs, asset))
+    new.write(f"{asset}_quarantine", quarantined(inputs.table(L.CLASSES[asset].layer), cfg.srid))
+    return ledger
 
 
 def store_totals(inputs: Inputs, home: str, fanout: bool = False, report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
@@ -106,11 +112,16 @@ def store_totals(inputs: Inputs, home: str, fanout: bool = False, report_formats
 
     With ``fanout`` both hold the amounts of joining before summing, under names of their own.
     """
-    name = "owner_totals_fanout" if fanout else "owner_totals"
     with Publication(inputs.spark, home) as new:
-        rows = new.write(name, owner_totals(inputs, fanout=fanout))
-        _store_report(new, rows, f"{name}_report", LAYOUTS["owner_totals"], report_formats)
-        return rows
+        return store_totals_of(new, owner_totals(inputs, fanout=fanout), "owner_totals_fanout" if fanout else "owner_totals", report_formats)
+
+
+def store_totals_of(new: Publication, totals: DataFrame, name: str = "owner_totals",
+                    report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
+    """Writes owner totals and their report; returns the stored totals."""
+    rows = new.write(name, totals)
+    _store_report(new, rows, f"{name}_report", LAYOUTS["owner_totals"], report_formats)
+    return rows
 
 
 def full_assessment(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConfig()) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landtake.config import AssessmentConfig
-from landtake.plans import assessment, audits, cadastre, chainage, corridor_reports, faults, households, public_map, registers, routes
+from landtake.plans import (
+    assessment, audits, cadastre, chainage, corrections, corridor_reports, faults, households, public_map, registers, routes,
+)
 from landtake.operators.layers import quarantined
 from landtake.plans import ledgers as L
 from landtake.plans.reports import LAYOUTS, to_report
@@ -95,6 +97,11 @@ def fault_repairs(spark: SparkSession, base: str) -> DataFrame:
     return faults.fault_repairs(_in(spark, base))
 
 
+def corrected_assessment(spark: SparkSession, base: str) -> DataFrame:
+    """Applies the unambiguous corrections, brings the stored assessment up to date and returns what changed."""
+    return corrections.corrected_assessment(_in(spark, base), _home(spark, base), CFG)
+
+
 def layer_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Replaces the stored quarantines of all layers together; returns their rows."""
     inputs = _in(spark, base)
