@@ -108,7 +108,7 @@ def covered_parts(hits: DataFrame, cfg: AssessmentConfig) -> DataFrame:
 
 def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
                  kept: list[DataFrame] | None = None, with_cover: bool = False,
-                 hits: DataFrame | None = None) -> DataFrame:
+                 hits: DataFrame | None = None, known: DataFrame | None = None) -> DataFrame:
     """One row per touched parcel number: ``num, outline, geom`` (clipped), ``area``.
 
     ``with_cover`` adds ``cover``, the road buffers that meet the outline as structs of ``r_key`` and ``r_geom``;
@@ -118,7 +118,8 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
     A number is dropped when its rows carry two different outlines. Boxed layers tell so themselves; of others only
     numbers that touch the corridor are checked, so the whole layer is never shuffled by number. The cached
     table of touched parcels is added to ``kept``, for callers that release it. ``hits`` are the layer's
-    ``hit_pairs``, where the caller has them already.
+    ``hit_pairs``, where the caller has them already. ``known`` are all rows to check for different outlines, where
+    ``layer`` is only some of them.
     """
     checked = layers.is_boxed(layer)
     if checked:
@@ -142,7 +143,7 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
     if kept is not None:
         kept.append(clipped)
     single = (
-        layers.single_outline(layers.present(layer).join(clipped.select("num"), "num", "left_semi"))
+        layers.single_outline(layers.present(layer if known is None else known).join(clipped.select("num"), "num", "left_semi"))
         .filter(~F.col("conflict"))
         .select("num")
     )
@@ -152,15 +153,18 @@ def clip_parcels(layer: DataFrame, pieces: DataFrame, cfg: AssessmentConfig,
 def land_ledger(inputs: Inputs, asset: AssetClass = FIELD,
                 cfg: AssessmentConfig = AssessmentConfig(), pieces: DataFrame | None = None,
                 with_geometry: bool = True, with_outline: bool = False, with_cover: bool = False,
-                kept: list[DataFrame] | None = None) -> DataFrame:
+                kept: list[DataFrame] | None = None, layer: DataFrame | None = None,
+                known: DataFrame | None = None) -> DataFrame:
     """Ledger of every parcel of a land class the corridor touches (fields or ponds).
 
     Columns are ``LAND_COLUMNS`` and, with ``with_geometry``, ``geom``: the clipped part as a
     multipolygon, empty when the parcel only touches the corridor. ``with_outline`` adds the whole
-    outline, ``with_cover`` the buffers that meet it. ``kept`` collects cached tables.
+    outline, ``with_cover`` the buffers that meet it. ``kept`` collects cached tables. ``layer`` takes the
+    place of the class's whole layer, and ``known`` tells which other rows its numbers have (see ``clip_parcels``).
     """
     pieces = pieces if pieces is not None else pieces_for(inputs, cfg)
-    clipped = clip_parcels(inputs.outlines(asset.layer), pieces, cfg, kept, with_cover)
+    layer = inputs.outlines(asset.layer) if layer is None else layer
+    clipped = clip_parcels(layer, pieces, cfg, kept, with_cover, known=known)
     joined = enrich(
         clipped.join(register_side(inputs.table(asset.register)), "num", "left"),
         inputs.table(asset.tariffs),

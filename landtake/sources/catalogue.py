@@ -30,8 +30,8 @@ class Version:
     made_from: str | None = None
 
 
-class _Files:
-    """The few file system calls that records need, on any file system that Spark reaches."""
+class SmallFiles:
+    """The few file system calls that small records in one folder need, on any file system that Spark reaches."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.java = spark.sparkContext._jvm
@@ -65,7 +65,7 @@ class _Files:
         return True
 
 
-def _newest(files: _Files) -> tuple[int, dict[str, Version]]:
+def _newest(files: SmallFiles) -> tuple[int, dict[str, Version]]:
     """Number of the last record and the tables of the last whole one."""
     numbers = sorted((int(n.removesuffix(".json")) for n in files.names() if n.endswith(".json") and n[0] != "."), reverse=True)
     for number in numbers:
@@ -79,7 +79,7 @@ def _newest(files: _Files) -> tuple[int, dict[str, Version]]:
 
 def current(spark: SparkSession, home: str) -> dict[str, Version]:
     """The current version of every table in the home."""
-    return _newest(_Files(spark, f"{home.rstrip('/')}/{RECORDS}"))[1]
+    return _newest(SmallFiles(spark, f"{home.rstrip('/')}/{RECORDS}"))[1]
 
 
 def read_table(spark: SparkSession, home: str, name: str) -> DataFrame | None:
@@ -122,7 +122,7 @@ class Publication:
     def __exit__(self, kind, *_) -> None:
         if kind is not None:
             return
-        files = _Files(self.spark, f"{self.home}/{RECORDS}")
+        files = SmallFiles(self.spark, f"{self.home}/{RECORDS}")
         while True:
             number, tables = _newest(files)
             tables |= self.tables
@@ -138,7 +138,7 @@ def replace_table(spark: SparkSession, df: DataFrame, home: str, name: str, made
 
 def superseded(spark: SparkSession, home: str) -> list[str]:
     """Version folders that an earlier record names and the current one doesn't, oldest first."""
-    files = _Files(spark, f"{home.rstrip('/')}/{RECORDS}")
+    files = SmallFiles(spark, f"{home.rstrip('/')}/{RECORDS}")
     used, old = {v.path for v in _newest(files)[1].values()}, []
     for name in sorted(n for n in files.names() if n.endswith(".json") and n[0] != "."):
         try:

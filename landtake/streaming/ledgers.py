@@ -3,8 +3,8 @@
 Layer rows (or register rows, or roads) arrive as a Structured Streaming file source; the other
 tables are read whole. Stateless work (the fault report) is a stream-static join written to a
 file sink, which the checkpoint makes exactly-once. Stateful work runs in ``foreachBatch``:
-each batch appends what it learned to a *facts* log and the rows it changed to a *changes* log,
-both keyed by the batch id. A batch replayed after a failure writes a second attempt under the same
+each batch appends what arrived or was learned to one log and the ledger rows it changed to a *changes*
+log, both keyed by the batch id. A batch replayed after a failure writes a second attempt under the same
 batch id, which may differ if a tariff changed meanwhile. Readers take the last finished attempt
 only, so no row is lost or counted twice. The current table is the newest change per key.
 """
@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from landtake import schemas
 from landtake.config import AssessmentConfig
@@ -27,47 +28,49 @@ from landtake.operators import layers
 from landtake.operators.lookups import find_faults, register_side
 from landtake.plans import ledgers as L
 from landtake.plans.totals import LedgerSet, owner_totals
-from landtake.sources.tables import Inputs, from_frames
+from landtake.sources.catalogue import SmallFiles
+from landtake.sources.tables import Inputs
 
-BUCKETS = 64
-ATTEMPTS = "batch long, attempt string"
+OUTLINES = "num string, geom binary"
+MONEY = "price int, type_name string, area_money double, members_price int, sum_money double, area double"
+OWNER = "id string, owner_name string, members int, phone string, address string"
+LAND_CHANGES = f"num string, type string, {MONEY}, {OWNER}, geom binary, deleted boolean"
+HOUSE_CHANGES = f"num string, type string, floor int, {MONEY}, {OWNER}, geom binary, deleted boolean"
 
 
 class BatchLog:
-    """Append-only log of per-batch results under ``root``: ``batch=<id>/attempt=<uuid>``."""
+    """Append-only log of per-batch results under ``root``: ``batch=<id>/attempt=<uuid>``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition: str | None = None):
+    An empty file in ``<root>-attempts`` names each finished attempt.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.schema = schema
-        self.partition = partition
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.finished = SmallFiles(spark, f"{self.root}-attempts")
+
+    def _path(self, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/batch={batch_id}/attempt={attempt}"
 
-    def append(self, df: DataFrame, batch_id: int) -> None:
-        """Writes a batch's rows as a new attempt, then names that attempt as the batch's valid one."""
+    def append(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Writes a batch's rows as a new attempt, then names that attempt as the batch's valid one; returns its rows."""
         attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-        writer = df.select(*self.schema.fieldNames()).write.mode("errorifexists")
-        if self.partition:
-            writer = writer.partitionBy(self.partition)
-        writer.parquet(f"{self.root}/batch={batch_id}/attempt={attempt}")
-        self.spark.createDataFrame([(batch_id, attempt)], ATTEMPTS).coalesce(1).write.parquet(f"{self.root}-attempts/{attempt}")
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._path(batch_id, attempt))
+        self.finished.create(f"{batch_id}-{attempt}", "")
+        return self.spark.read.schema(self.schema).parquet(self._path(batch_id, attempt))
 
     def read(self) -> DataFrame:
         """Rows of each batch's last finished attempt, with their ``batch`` id."""
-        full = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType()),
-                                                        T.StructField("attempt", T.StringType())])
-        try:
-            attempts = self.spark.read.schema(ATTEMPTS).parquet(f"{self.root}-attempts/*")
-            df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
-        except AnalysisException:
-            return self.spark.createDataFrame([], full).drop("attempt")
-        last = attempts.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        return df.join(last, ["batch", "attempt"], "left_semi").drop("attempt")
-
-
-def _static_frames(inputs: Inputs, **override: DataFrame) -> Inputs:
-    frames = {name: inputs.table(name) for name in schemas.TABLES}
-    frames.update(override)
-    return from_frames(inputs.spark, frames)
+        last: dict[int, str] = {}
+        for name in self.finished.names():
+            batch, _, attempt = name.partition("-")
+            last[int(batch)] = max(attempt, last.get(int(batch), ""))
+        full = T.StructType([*self.schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+        if not last:
+            return self.spark.createDataFrame([], full).limit(0).drop("attempt")
+        paths = [self._path(batch, attempt) for batch, attempt in last.items()]
+        return self.spark.read.schema(full).option("basePath", self.root).parquet(*paths).drop("attempt")
 
 
 def latest(changes: DataFrame, key: list[str]) -> DataFrame:
@@ -76,10 +79,19 @@ def latest(changes: DataFrame, key: list[str]) -> DataFrame:
     return changes.join(newest, key + ["batch"]).filter(~F.col("deleted")).drop("batch", "deleted")
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, query_name: str) -> None:
-    q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-         .queryName(query_name).trigger(availableNow=True).start())
-    q.awaitTermination()
+def _start(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, query_name: str) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+            .queryName(query_name).trigger(availableNow=True).start())
+
+
+def _finish(queries: list[StreamingQuery]) -> None:
+    """Waits for streams that run side by side; if one fails, the others are stopped."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def _read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -87,93 +99,87 @@ def _read_stream(spark: SparkSession, path: str, table: str, files_per_batch: in
             .parquet(path))
 
 
-def stream_land_ledger(inputs: Inputs, asset: str, stream_path: str, out: str, checkpoint: str,
-                       cfg: AssessmentConfig = AssessmentConfig(), files_per_batch: int = 1) -> DataFrame:
-    """Keeps a field or pond ledger current while parcel rows arrive; returns the current table."""
+def _start_land_ledger(inputs: Inputs, asset: str, stream_path: str, out: str, checkpoint: str, cfg: AssessmentConfig,
+                       files_per_batch: int, pieces: DataFrame) -> tuple[StreamingQuery, BatchLog]:
+    """Starts a field or pond ledger's stream; returns it with the log of ledger rows that it changes.
+
+    Only outlines that arrive are joined with the corridor. Earlier ones are read for the numbers this touches,
+    which lose their row if any of them differs.
+    """
     spark = inputs.spark
     cls = L.CLASSES[asset]
-    pieces = L.pieces_for(inputs, cfg).persist()
-    facts = BatchLog(spark, f"{out}/facts", T.StructType([
-        T.StructField("num", T.StringType()), T.StructField("lo", T.BinaryType()),
-        T.StructField("hi", T.BinaryType()), T.StructField("bucket", T.IntegerType())]), "bucket")
-    sample = L.land_ledger(inputs, cls, cfg, pieces).limit(0)
-    change_schema = T.StructType(list(sample.schema.fields) + [T.StructField("deleted", T.BooleanType())])
-    changes = BatchLog(spark, f"{out}/changes", change_schema)
+    arrived = BatchLog(spark, f"{out}/arrived", OUTLINES)
+    changes = BatchLog(spark, f"{out}/changes", LAND_CHANGES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = layers.present(batch)
-        new = rows.groupBy("num").agg(F.min("geom").alias("lo"), F.max("geom").alias("hi")) \
-            .withColumn("bucket", F.pmod(F.xxhash64("num"), F.lit(BUCKETS)).cast("int")).persist()
-        facts.append(new, batch_id)
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-        known = facts.read().filter(F.col("bucket").isin(buckets)).join(new.select("num"), "num", "left_semi")
-        cur = known.groupBy("num").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-        outlines = cur.filter(F.col("lo") == F.col("hi")).select("num", F.col("lo").alias("geom"))
-        view = _static_frames(inputs, **{cls.layer: outlines})
+        new = arrived.append(layers.present(batch), batch_id)
         kept: list[DataFrame] = []
-        led = L.land_ledger(view, cls, cfg, pieces, kept=kept).persist()
-        gone = new.select("num").join(led.select("num"), "num", "left_anti")
-        tomb = gone
-        for f in sample.schema.fields:
-            if f.name != "num":
-                tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
-        out_rows = led.withColumn("deleted", F.lit(False)).unionByName(tomb.withColumn("deleted", F.lit(True)))
-        changes.append(out_rows, batch_id)
-        for cached in (led, new, *kept):
+        led = L.land_ledger(inputs, cls, cfg, pieces, kept=kept, layer=new, known=arrived.read()).persist()
+        # A number that has a row and arrives anew keeps the row only if the corridor touches the same outline again.
+        had = changes.read().select("num").distinct()
+        gone = had.join(new, "num", "left_semi").join(led.select("num"), "num", "left_anti")
+        rows = led.withColumn("deleted", F.lit(False)).unionByName(
+            gone.withColumn("deleted", F.lit(True)), allowMissingColumns=True)
+        changes.append(rows, batch_id)
+        for cached in (led, *kept):
             cached.unpersist()
 
-    _run(_read_stream(spark, stream_path, cls.layer, files_per_batch), on_batch, checkpoint, f"{asset}_ledger")
-    pieces.unpersist()
+    return _start(_read_stream(spark, stream_path, cls.layer, files_per_batch), on_batch, checkpoint, f"{asset}_ledger"), changes
+
+
+def _land_rows(changes: BatchLog) -> DataFrame:
     return latest(changes.read(), ["num"]).select(*L.LAND_COLUMNS)
 
 
-def stream_house_ledger(inputs: Inputs, stream_path: str, out: str, checkpoint: str,
-                        cfg: AssessmentConfig = AssessmentConfig(), files_per_batch: int = 1) -> DataFrame:
-    """Keeps the house ledger current while footprints arrive, expanding touched compounds."""
-    spark = inputs.spark
+def stream_land_ledger(inputs: Inputs, asset: str, stream_path: str, out: str, checkpoint: str,
+                       cfg: AssessmentConfig = AssessmentConfig(), files_per_batch: int = 1) -> DataFrame:
+    """Keeps a field or pond ledger current while parcel rows arrive; returns the current table."""
     pieces = L.pieces_for(inputs, cfg).persist()
-    facts = BatchLog(spark, f"{out}/facts", T.StructType([
-        T.StructField("num", T.StringType()), T.StructField("lo", T.BinaryType()),
-        T.StructField("hi", T.BinaryType()), T.StructField("touched", T.BooleanType()),
-        T.StructField("bucket", T.IntegerType())]), "bucket")
-    sample = L.house_ledger(inputs, cfg, pieces).limit(0)
-    change_schema = T.StructType(list(sample.schema.fields) + [T.StructField("deleted", T.BooleanType())])
-    changes = BatchLog(spark, f"{out}/changes", change_schema)
+    query, changes = _start_land_ledger(inputs, asset, stream_path, out, checkpoint, cfg, files_per_batch, pieces)
+    _finish([query])
+    pieces.unpersist()
+    return _land_rows(changes)
+
 
-    def code(c):
-        return compound_code(c, cfg.compound_prefix)
+def _start_house_ledger(inputs: Inputs, stream_path: str, out: str, checkpoint: str, cfg: AssessmentConfig,
+                        files_per_batch: int, pieces: DataFrame) -> tuple[StreamingQuery, BatchLog]:
+    """Starts the house ledger's stream; returns it with the log of ledger rows that it changes.
+
+    A batch prices the buildings of compounds that it brings footprints of and that were touched by then.
+    """
+    spark = inputs.spark
+    arrived = BatchLog(spark, f"{out}/arrived", OUTLINES)
+    touched = BatchLog(spark, f"{out}/touched", "compound string")
+    changes = BatchLog(spark, f"{out}/changes", HOUSE_CHANGES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = layers.present(batch).persist()
-        touched = L.touched_footprints(rows, pieces, cfg).withColumn("touched", F.lit(True))
-        new = (rows.groupBy("num").agg(F.min("geom").alias("lo"), F.max("geom").alias("hi"))
-               .join(touched, "num", "left")
-               .withColumn("touched", F.coalesce("touched", F.lit(False)))
-               .withColumn("bucket", F.pmod(F.xxhash64(code(F.col("num"))), F.lit(BUCKETS)).cast("int"))
-               .persist())
-        facts.append(new, batch_id)
-        compounds = new.select(code(F.col("num")).alias("compound")).distinct()
-        buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-        known = facts.read().filter(F.col("bucket").isin(buckets)).join(
-            compounds, code(F.col("num")) == F.col("compound"), "left_semi")
-        cur = known.groupBy("num").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"),
-                                       F.max("touched").alias("touched"))
-        hit = cur.filter("touched").select(code(F.col("num")).alias("compound")).distinct()
-        houses = register_side(L.expand_compounds(hit, inputs.house_register, cfg.compound_prefix), with_floor=True)
-        single = cur.select("num", F.when(F.col("lo") == F.col("hi"), F.col("lo")).alias("geom"))
-        areas = single.select("num", "geom", F.when(
-            F.col("geom").isNotNull() & G.is_usable_polygon(F.col("geom")), G.area(F.col("geom"))).alias("area"))
-        led = L.price_houses(houses, areas, inputs, cfg)
+        new = arrived.append(layers.present(batch), batch_id)
+        touched.append(L.touched_compound_codes(new, pieces, cfg), batch_id)
+        brought = new.select(compound_code(F.col("num"), cfg.compound_prefix).alias("compound"))
+        compounds = touched.read().select("compound").distinct().join(brought, "compound", "left_semi")
+        houses = register_side(L.expand_compounds(compounds, inputs.house_register, cfg.compound_prefix), with_floor=True).persist()
+        led = L.price_houses(houses, L.footprint_areas(arrived.read(), houses.select("num")), inputs, cfg)
         changes.append(led.withColumn("deleted", F.lit(False)), batch_id)
-        new.unpersist()
-        rows.unpersist()
+        houses.unpersist()
 
-    _run(_read_stream(spark, stream_path, "house_footprints", files_per_batch), on_batch, checkpoint, "house_ledger")
-    pieces.unpersist()
+    return _start(_read_stream(spark, stream_path, "house_footprints", files_per_batch), on_batch, checkpoint, "house_ledger"), changes
+
+
+def _house_rows(changes: BatchLog) -> DataFrame:
     cols = [c for c in L.HOUSE_COLUMNS if c != "floor"] + ["floor"]
     return latest(changes.read(), ["num"]).select(*cols)
 
 
+def stream_house_ledger(inputs: Inputs, stream_path: str, out: str, checkpoint: str,
+                        cfg: AssessmentConfig = AssessmentConfig(), files_per_batch: int = 1) -> DataFrame:
+    """Keeps the house ledger current while footprints arrive, expanding touched compounds."""
+    pieces = L.pieces_for(inputs, cfg).persist()
+    query, changes = _start_house_ledger(inputs, stream_path, out, checkpoint, cfg, files_per_batch, pieces)
+    _finish([query])
+    pieces.unpersist()
+    return _house_rows(changes)
+
+
 def stream_fault_report(inputs: Inputs, stream_path: str, out: str, checkpoint: str,
                         files_per_batch: int = 1) -> DataFrame:
     """Field register faults reported as register rows arrive (stream-static joins, file sink)."""
@@ -208,7 +214,7 @@ def stream_corridor_hits(inputs: Inputs, stream_path: str, out: str, checkpoint:
         facts.append(parts[0].unionByName(parts[1]).unionByName(parts[2]), batch_id)
         pieces.unpersist()
 
-    _run(_read_stream(spark, stream_path, "roads", files_per_batch), on_batch, checkpoint, "corridor_hits")
+    _finish([_start(_read_stream(spark, stream_path, "roads", files_per_batch), on_batch, checkpoint, "corridor_hits")])
     seen = facts.read()
     return seen.groupBy("layer", "num").agg((~F.max("positive")).alias("contact_only"))
 
