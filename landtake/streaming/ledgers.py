@@ -221,10 +221,17 @@ def stream_corridor_hits(inputs: Inputs, stream_path: str, out: str, checkpoint:
 
 def stream_owner_totals(inputs: Inputs, stream_paths: dict[str, str], out: str, checkpoint: str,
                         cfg: AssessmentConfig = AssessmentConfig(), files_per_batch: int = 1) -> DataFrame:
-    """Per-owner totals while the three layers arrive as streams, from the current ledgers."""
-    frames = {
-        "field": stream_land_ledger(inputs, "field", stream_paths["field"], f"{out}/field", f"{checkpoint}/field", cfg, files_per_batch),
-        "pond": stream_land_ledger(inputs, "pond", stream_paths["pond"], f"{out}/pond", f"{checkpoint}/pond", cfg, files_per_batch),
-        "house": stream_house_ledger(inputs, stream_paths["house"], f"{out}/house", f"{checkpoint}/house", cfg, files_per_batch),
-    }
+    """Per-owner totals while the three layers arrive as streams side by side, from the current ledgers."""
+    pieces = L.pieces_for(inputs, cfg).persist()
+    running: dict[str, tuple[StreamingQuery, BatchLog]] = {}
+    try:
+        for asset in ("field", "pond"):
+            running[asset] = _start_land_ledger(inputs, asset, stream_paths[asset], f"{out}/{asset}", f"{checkpoint}/{asset}",
+                                                cfg, files_per_batch, pieces)
+        running["house"] = _start_house_ledger(inputs, stream_paths["house"], f"{out}/house", f"{checkpoint}/house",
+                                               cfg, files_per_batch, pieces)
+    finally:
+        _finish([query for query, _ in running.values()])
+    pieces.unpersist()
+    frames = {asset: (_house_rows if asset == "house" else _land_rows)(changes) for asset, (_, changes) in running.items()}
     return owner_totals(inputs, LedgerSet(inputs, cfg, frames=frames))
