@@ -70,10 +70,10 @@ def assess(inputs: Inputs, out_root: str, cfg: AssessmentConfig = AssessmentConf
 
 
 def store_ledger(new: Publication, inputs: Inputs, asset: str, cfg: AssessmentConfig = AssessmentConfig(),
-                 report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
+                 report_formats: tuple[str, ...] = ("csv", "xlsx"), pieces: DataFrame | None = None) -> DataFrame:
     """Writes a class's ledger (with geometry) and the report of the same rows; returns the stored ledger."""
     kept: list[DataFrame] = []
-    ledger = new.write(f"{asset}_ledger", L.ledger(inputs, asset, cfg, with_geometry=True, kept=kept))
+    ledger = new.write(f"{asset}_ledger", L.ledger(inputs, asset, cfg, pieces, with_geometry=True, kept=kept))
     for cached in kept:
         cached.unpersist()
     _store_report(new, ledger, f"{asset}_report", LAYOUTS[asset], report_formats)
@@ -99,9 +99,12 @@ def assess_class(inputs: Inputs, asset: str, home: str, cfg: AssessmentConfig =
 
 
 def store_class(new: Publication, inputs: Inputs, asset: str, cfg: AssessmentConfig = AssessmentConfig(),
-                report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
-    """Writes a class's ledger, report, faults and quarantine; returns the stored ledger."""
-    ledger = store_ledger(new, inputs, asset, cfg, report_formats)
+                report_formats: tuple[str, ...] = ("csv", "xlsx"), pieces: DataFrame | None = None) -> DataFrame:
+    """Writes a class's ledger, report, faults and quarantine; returns the stored ledger.
+
+    ``pieces`` are the road buffers, where the caller has them already.
+    """
+    ledger = store_ledger(new, inputs, asset, cfg, report_formats, pieces)
     new.write(f"{asset}_faults", stored_fault_table(inputs, asset))
     new.write(f"{asset}_quarantine", quarantined(inputs.table(L.CLASSES[asset].layer), cfg.srid))
     return ledger

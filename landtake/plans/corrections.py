@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landtake import schemas
 from landtake.config import AssessmentConfig
+from landtake.functions.codes import compound_code
+from landtake.operators.lookups import TARIFF_BROADCAST_BYTES, small_lookup
+from landtake.operators.sizing import within_bytes
 from landtake.plans import ledgers as L
 from landtake.plans.assessment import store_class, store_totals_of
 from landtake.plans.faults import fault_repairs
@@ -25,13 +28,17 @@ def _replaced(rows: DataFrame, column: str, repairs: DataFrame, by: list[str]) -
     return changed.unionByName(rows.filter(F.col(column).isNull()))
 
 
-def corrected_tables(inputs: Inputs) -> dict[str, DataFrame]:
+def corrected_tables(inputs: Inputs, repairs: DataFrame | None = None) -> dict[str, DataFrame]:
     """The registers and layers with every unambiguous proposal of ``fault_repairs`` applied, all at once.
 
     A proposal counts if it is the only one for its register row and lookup. Owners and tariffs change in the
     register; for geometry the outline takes the register's number, unless several register rows may have meant it.
+    ``repairs`` are the proposals, where the caller has stored them already.
     """
-    repairs = save_work(fault_repairs(inputs))
+    repairs = save_work(fault_repairs(inputs)) if repairs is None else repairs
+    # Where the proposals are few, the layers stay where they are instead of being shuffled to meet them.
+    few = within_bytes(repairs, F.concat("num", "stored", "proposed"), TARIFF_BROADCAST_BYTES)
+    side = F.broadcast if few else (lambda rows: rows)
     only = repairs.groupBy("class", "num", "lookup").agg(
         F.count(F.lit(1)).alias("n"), F.first("stored").alias("stored"), F.first("proposed").alias("proposed")).filter("n = 1")
     wanted = repairs.filter("lookup = 'geometry'").groupBy("class", "proposed").agg(F.countDistinct("num").alias("n")).filter("n = 1").drop("n")
@@ -41,10 +48,11 @@ def corrected_tables(inputs: Inputs) -> dict[str, DataFrame]:
         register = inputs.table(c.register)
         for column, lookup in (("id", "owner"), ("type", "tariff")):
             new = mine.filter(F.col("lookup") == lookup).select("num", F.col("stored").alias(column), F.col("proposed").alias("_new"))
-            register = _replaced(register, column, new, ["num", column])
+            register = _replaced(register, column, side(new), ["num", column])
         outlines = mine.filter("lookup = 'geometry'").join(wanted, ["class", "proposed"], "left_semi")
         tables[c.register] = register
-        tables[c.layer] = _replaced(inputs.table(c.layer), "num", outlines.select(F.col("proposed").alias("num"), F.col("num").alias("_new")), ["num"])
+        renamed = outlines.select(F.col("proposed").alias("num"), F.col("num").alias("_new"))
+        tables[c.layer] = _replaced(inputs.table(c.layer), "num", side(renamed), ["num"])
     return tables
 
 
@@ -58,6 +66,30 @@ def _changes(before: DataFrame, after: DataFrame, asset: str) -> DataFrame:
         F.col("_old.sum_money").alias("money_before"), F.col("_new.sum_money").alias("money_after"))
 
 
+def _group(asset: str, cfg: AssessmentConfig) -> Column:
+    """What decides over a number's ledger row: the number itself, for buildings the whole compound."""
+    return compound_code(F.col("num"), cfg.compound_prefix) if asset == "house" else F.col("num")
+
+
+def _ledger_changes(inputs: Inputs, ledger: DataFrame, asset: str, repairs: DataFrame, pieces: DataFrame,
+                    cfg: AssessmentConfig) -> DataFrame:
+    """``_changes`` from the uncorrected inputs to the new ledger.
+
+    Only numbers that a proposal names can change, in houses their compounds, so only these are assessed once more.
+    """
+    nums = F.array("num", F.when(F.col("lookup") == "geometry", F.col("proposed")))
+    named = repairs.filter(F.col("class") == asset).select(F.explode(nums).alias("num")).filter("num IS NOT NULL")
+    groups = small_lookup(named.select(_group(asset, cfg).alias("_group")).distinct())
+
+    def among(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_group", _group(asset, cfg)).join(groups, "_group", "left_semi").drop("_group")
+
+    layer = L.CLASSES[asset].layer
+    tables = {name: inputs.table(name) for name in schemas.TABLES} | {layer: among(inputs.table(layer))}
+    before = L.ledger(from_frames(inputs.spark, tables), asset, cfg, pieces)
+    return _changes(before, among(ledger), asset)
+
+
 def corrected_assessment(inputs: Inputs, home: str, cfg: AssessmentConfig = AssessmentConfig(),
                          report_formats: tuple[str, ...] = ("csv", "xlsx")) -> DataFrame:
     """Corrects the registers and layers, assesses them anew and returns the ledger rows that this changes.
@@ -66,9 +98,13 @@ def corrected_assessment(inputs: Inputs, home: str, cfg: AssessmentConfig = Asse
     current together; the inputs stay as they are.
     """
     with Publication(inputs.spark, home) as new:
-        frames = {name: new.write(f"{name}_corrected", rows) for name, rows in corrected_tables(inputs).items()}
+        repairs = save_work(fault_repairs(inputs))
+        frames = {name: new.write(f"{name}_corrected", rows) for name, rows in corrected_tables(inputs, repairs).items()}
         corrected = from_frames(inputs.spark, {name: frames.get(name, inputs.table(name)) for name in schemas.TABLES})
-        ledgers = {asset: store_class(new, corrected, asset, cfg, report_formats) for asset in L.CLASSES}
+        pieces = L.pieces_for(inputs, cfg).persist()
+        ledgers = {asset: store_class(new, corrected, asset, cfg, report_formats, pieces) for asset in L.CLASSES}
         store_totals_of(new, owner_totals(corrected, LedgerSet(corrected, cfg, frames=ledgers)), report_formats=report_formats)
-        changes = [_changes(L.ledger(inputs, asset, cfg), ledger.drop("geom"), asset) for asset, ledger in ledgers.items()]
-        return new.write("corrected_assessment", reduce(DataFrame.unionByName, changes))
+        changes = [_ledger_changes(inputs, ledger.drop("geom"), asset, repairs, pieces, cfg) for asset, ledger in ledgers.items()]
+        changed = new.write("corrected_assessment", reduce(DataFrame.unionByName, changes))
+        pieces.unpersist()
+        return changed

@@ -7,6 +7,7 @@ from landtake.sources.catalogue import read_table
 from landtake.sources.tables import from_frames
 
 import village
+from wkb import box
 
 CFG = AssessmentConfig(cell_size=50.0)
 
@@ -30,3 +31,20 @@ def test_corrections_reach_the_stored_assessment(spark, scratch_dir):
     again = corrected_tables(from_frames(spark, village.frames(spark) | tables))
     for name in ("field_register", "field_parcels"):
         assert again[name].exceptAll(tables[name]).count() == 0
+
+
+def test_only_what_corrections_name_is_assessed_twice(spark, scratch_dir, monkeypatch):
+    footprints = [row for row in village.HOUSE_FOOTPRINTS if row[0] != "H0000401"] + [("h0000401", box(70, -15, 80, -3))]
+    # H0000402 has no footprint: only its compound, which the corrected number joins to the road, brings it in.
+    register = village.HOUSE_REGISTER + [("H0000402", "O2", 1, "H1")]
+    inputs = village.inputs(spark, house_footprints=footprints, house_register=register)
+    assessed, ledger = [], L.ledger
+
+    def counted(tables, asset, *args, **kwargs):
+        assessed.append((asset, tables.table(L.CLASSES[asset].layer).count()))
+        return ledger(tables, asset, *args, **kwargs)
+
+    monkeypatch.setattr(L, "ledger", counted)
+    rows = {r["num"]: r["change"] for r in corrected_assessment(inputs, scratch_dir, CFG, ("csv",)).collect()}
+    assert rows == {"H0000401": "insert", "H0000402": "insert"}
+    assert assessed[-3:] == [("field", 0), ("pond", 0), ("house", 1)]
