@@ -1,13 +1,14 @@
 """Mines phrases whose words occur together more often than apart, by joins of occurrence relations.
 
-An occurrence relation has a row for each place where a frequent phrase of some length stands: the text,
-the position and the phrase. Two phrases of k words at neighbouring positions of a piece of text overlap
-in a phrase of k + 1 words, so merging a relation with itself by text and position gives the occurrences
-of the next length. These are counted by phrase, and only those of frequent phrases are stored, sorted,
-for the next length: no phrase is more frequent than its parts.
-
-Words lie side by side in the texts already, so pairs are read off there and words are never shuffled.
-Positions skip a number where a piece ends, so neighbours always belong to one piece.
+An occurrence relation tells where the phrases of some length stand: the text, the place and the phrase. Two
+phrases of k words at neighbouring places of a piece of text overlap in a phrase of k + 1 words, so merging a
+relation with itself by text and next place gives the occurrences of the next length. Only those of frequent
+phrases are merged: no phrase is more frequent than its parts.
+
+Relations are stored packed, with one row for each stretch of text: a list that names, place by place, one of the
+stretch's different phrases, or none where a piece or text ends. Only the different phrases of a stretch are
+shuffled, with how often they occur there. They are counted by phrase, and each stretch is told the numbers of
+its frequent ones. So neither a common phrase nor a long text gathers its occurrences in one task.
 """
 
 from __future__ import annotations
@@ -35,119 +36,180 @@ ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 SEPARATES = ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 SMALL_LETTER = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)
 
-
+#: Text in a stretch; a longer text makes a stretch of its own. Long stretches repeat more, which leaves less to count.
+STRETCH_BYTES = 4 << 20
 #: Text behind the phrases that are counted in one task.
-BUCKET_BYTES = 8 << 20
-#: Occurrences that are joined in one task.
-LOT = 500_000
+BUCKET_BYTES = 16 << 20
 
+#: A stretch's list of places, without a bucket, or its different phrases that are counted in a bucket.
+RELATION = "stretch long, bucket long, count long, size long, data binary"
+#: A frequent phrase with its number, or the numbers of a stretch's phrases within a bucket.
+COUNTED = "a long, number long, stretch long, bucket long, count long, data binary"
 
-def _read(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
-    """Row, position in the text, hash and small letters of every word, for some rows at a time."""
-    data, offsets = buffers(texts)
-    for i, j in slices(offsets):
-        words = Words(SMALL_LETTER[data[offsets[i] : offsets[j]]], offsets[i : j + 1] - offsets[i], SEPARATES)
-        bounds = np.concatenate([[0], np.cumsum(words.ends - words.starts)]).astype(np.int64)
-        letters = words.data[~SEPARATES[words.data]]
-        spelt = pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(bounds), pa.py_buffer(letters))
-        rows = words.rows
-        breaks = np.concatenate([[0], np.cumsum(ENDS_PIECE[words.data])])
-        place = np.arange(len(rows)) - words.bounds[rows] + breaks[words.starts] - breaks[words.offsets[rows]]
-        yield i + rows, place, words.hashes, spelt
 
+def _bytes(*columns: np.ndarray) -> bytes:
+    """Numbers with all their first bytes in front, then all second ones, which packs well."""
+    return b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
 
-def _pairs(rows: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Words that have a neighbour in their piece."""
-    return np.flatnonzero((rows[1:] == rows[:-1]) & (place[1:] == place[:-1] + 1))
 
+def _numbers(data: bytes, count: int, *kinds: str) -> list[np.ndarray]:
+    found, at = [], 0
+    for kind in map(np.dtype, kinds):
+        size = kind.itemsize * count
+        found.append(np.frombuffer(data, np.uint8, size, at).reshape(kind.itemsize, count).T.copy().view(kind).ravel())
+        at += size
+    return found
 
-def _joined(first: pa.Array, second: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(first, second, pa.scalar(" ", first.type))
 
+def _pack(data: bytes) -> bytes:
+    return pa.compress(data, "zstd", asbytes=True)
 
-def _counted(buckets: int):
-    """Words and pairs of words with their occurrences in some texts, packed for each language and bucket.
 
-    ``data`` holds the ``count`` numbers of occurrences, then the phrases, each with a line end behind it.
-    """
+def _unpack(data: pa.Scalar, size: int) -> bytes:
+    return pa.decompress(data.as_buffer(), size, "zstd", asbytes=True)
+
+
+def _stretch(stretch: int, places: np.ndarray, bucket: np.ndarray, begins: np.ndarray, data: list[bytes]) -> pa.Table:
+    """Packed rows of a stretch: its places, and its phrases for each bucket, which start at ``begins``."""
+    data = [_bytes(places), *data]
+    return pa.table({
+        "stretch": pa.array(np.full(len(data), stretch)), "bucket": pa.array([None, *bucket.tolist()], pa.int64()),
+        "count": pa.array([len(places), *np.diff(begins).tolist()], pa.int64()), "size": pa.array([len(d) for d in data], pa.int64()),
+        "data": pa.array([_pack(d) for d in data], pa.binary()),
+    })
+
+
+def _dealt(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Order of phrases by bucket, the number from 1 that each gets in it, the buckets, and where they begin and end."""
+    order = np.argsort(bucket, kind="stable")
+    name = np.empty(len(order), dtype=np.uint32)
+    name[order] = np.arange(1, len(order) + 1)
+    found, begins = np.unique(bucket[order], return_index=True)
+    return order, name, found, np.append(begins, len(order))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _words(buckets: int):
+    """The relation of single words, with the language of each stretch and its number ``n`` of words."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = batch.column("lang").dictionary_encode()
-            for rows, place, hashes, words in _read(batch.column("text")):
-                words = words.dictionary_encode()
-                # Numbered in alphabetical order, neighbours look alike and pack well.
-                order = pc.array_sort_indices(words.dictionary)
-                known, size = words.dictionary.take(order), max(1, len(order))
-                number = np.empty(len(order), dtype=np.int64)
-                number[order.to_numpy()] = np.arange(len(order))
-                word = number[words.indices.to_numpy()]
-                own, first = lang.indices.to_numpy()[rows] * size + word, _pairs(rows, place)
-                single, one, times = np.unique(own, return_index=True, return_counts=True)
-                double, two, often = np.unique(own[first] * size + word[first + 1], return_index=True, return_counts=True)
-                two = first[two]
-                phrases = pa.concat_arrays([known.take(pa.array(word[one])), _joined(known.take(pa.array(word[two])), known.take(pa.array(word[two + 1])))])
-                bucket = np.concatenate([hashes[one], mixed(hashes[two] * np.uint64(3) + hashes[two + 1])]) % np.uint64(buckets)
-                part = np.concatenate([single // size, double // size // size]) * buckets + bucket.astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                part, begins = np.unique(part[order], return_index=True)
-                ends = np.append(begins[1:], len(order))
-                lines = pc.binary_join_element_wise(phrases.take(pa.array(order)), pa.scalar("", phrases.type), pa.scalar("\n", phrases.type))
-                text, offsets = buffers(lines)
-                a = np.concatenate([times, often])[order].astype("<u4")
-                data = [a[i:j].tobytes() + text[offsets[i] : offsets[j]].tobytes() for i, j in zip(begins, ends, strict=True)]
-                yield pa.record_batch({
-                    "bucket": pa.array(part % buckets), "lang": lang.dictionary.take(pa.array(part // buckets)),
-                    "count": pa.array(ends - begins), "size": pa.array([len(d) for d in data], pa.int64()),
-                    "data": pa.array([pa.compress(d, "zstd", asbytes=True) for d in data], pa.binary()),
-                })
-
-    return counted
-
-
-def _summed(least: int):
-    """Occurrences of the words, and of the frequent pairs, of a bucket."""
-
-    def summed(packed: pa.Table) -> pa.Table:
+            for lang in batch.column("lang").unique():
+                own = batch.filter(pc.equal(batch.column("lang"), lang))
+                data, offsets = buffers(own.column("text"))
+                for i, j in slices(offsets, STRETCH_BYTES):
+                    read = Words(SMALL_LETTER[data[offsets[i] : offsets[j]]], offsets[i : j + 1] - offsets[i], SEPARATES)
+                    if len(read.starts):
+                        found = _stretch(own.column("row")[i].as_py(), *_different_words(read))
+                        n = [len(read.starts), *[0] * (len(found) - 1)]
+                        yield from found.append_column("lang", pa.array([lang.as_py()] * len(n))).append_column("n", pa.array(n)).to_batches()
+
+    def _different_words(read: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        bounds = np.concatenate([[0], np.cumsum(read.ends - read.starts)]).astype(np.int64)
+        letters = read.data[~SEPARATES[read.data]]
+        spelt = pa.LargeStringArray.from_buffers(len(read.starts), pa.py_buffer(bounds), pa.py_buffer(letters)).dictionary_encode()
+        # In alphabetical order, neighbours look alike and pack well.
+        order = pc.array_sort_indices(spelt.dictionary).to_numpy()
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        word = rank[spelt.indices.to_numpy()]
+        known = spelt.dictionary.take(pa.array(order))
+        lines = pc.binary_join_element_wise(known, pa.scalar("", known.type), pa.scalar("\n", known.type))
+        hashes = Words(*buffers(lines), SEPARATES).hashes
+        dealt, name, bucket, begins = _dealt((hashes % np.uint64(buckets)).astype(np.int64))
+        times = np.bincount(word)[dealt].astype("<u4")
+        text, ends = buffers(lines.take(pa.array(dealt)))
+        piece = np.cumsum(ENDS_PIECE[read.data])[read.starts]
+        apart = np.concatenate([[False], (np.diff(read.rows) > 0) | (np.diff(piece) > 0)])
+        places = np.zeros(len(word) + np.count_nonzero(apart), dtype="<u4")
+        places[np.arange(len(word)) + np.cumsum(apart)] = name[word]
+        data = [_bytes(times[i:j]) + text[ends[i] : ends[j]].tobytes() for i, j in zip(begins, begins[1:], strict=False)]
+        return places, bucket, begins, data
+
+    return words
+
+
+def _longer(buckets: int):
+    """Merges the places of a stretch with themselves by next place, where both phrases are frequent."""
+
+    def longer(places: pa.Table, numbers: pa.Table) -> pa.Table:
+        stretch, count, size = (places[c][0].as_py() for c in ("stretch", "count", "size"))
+        (name,) = _numbers(_unpack(places["data"][0], size), count, "<u4")
+        number = [np.zeros(1, np.int64)]
+        for row in np.argsort(numbers["bucket"].to_numpy()).tolist():
+            bucket, n = numbers["bucket"][row].as_py(), numbers["count"][row].as_py()
+            (within,) = _numbers(_unpack(numbers["data"][row], 4 * n), n, "<u4")
+            number.append(np.where(within > 0, within + (np.int64(bucket) << 32), 0))
+        number = np.concatenate(number)
+        frequent = number[name] > 0
+        at = np.flatnonzero(frequent[:-1] & frequent[1:])
+        both, pair, times = np.unique(name[at].astype(np.int64) << 32 | name[at + 1], return_inverse=True, return_counts=True)
+        first, following = number[both >> 32], number[both & 0xFFFFFFFF]
+        order, name, bucket, begins = _dealt((mixed(first.view(np.uint64) * np.uint64(3) + following.view(np.uint64)) % np.uint64(buckets)).astype(np.int64))
+        first, following, times = first[order], following[order], times[order].astype("<u4")
+        merged = np.zeros(max(0, count - 1), dtype="<u4")
+        merged[at] = name[pair]
+        data = [_bytes(times[i:j], first[i:j], following[i:j]) for i, j in zip(begins, begins[1:], strict=False)]
+        return _stretch(stretch, merged, bucket, begins, data)
+
+    return longer
+
+
+def _numbered(packed: pa.Table, times: np.ndarray, order: np.ndarray, new: np.ndarray, least: int) -> tuple[np.ndarray, pa.Table]:
+    """Counts the phrases of a bucket, and numbers the frequent ones.
+
+    ``order`` sorts the stretches' phrases, and ``new`` tells where another phrase begins in it. Returns one place of
+    each frequent phrase, and a table of these phrases followed by the stretches' numbers.
+    """
+    begins = np.flatnonzero(new)
+    total = np.add.reduceat(times[order].astype(np.int64), begins)
+    frequent = total >= least
+    within = np.empty(len(order), dtype="<u4")
+    within[order] = np.where(frequent, np.cumsum(frequent), 0)[np.cumsum(new) - 1]
+    bucket, count = packed["bucket"][0].as_py(), packed["count"].to_numpy()
+    ends = np.cumsum(count)
+    numbers = pa.table({"stretch": packed["stretch"], "bucket": packed["bucket"], "count": packed["count"],
+                        "data": pa.array([_pack(_bytes(within[j - n : j])) for j, n in zip(ends, count, strict=True)], pa.binary())})
+    phrases = pa.table({"a": total[frequent], "number": np.arange(1, np.count_nonzero(frequent) + 1) + (bucket << 32)})
+    return order[begins[frequent]], pa.concat_tables([phrases, numbers], promote_options="default")
+
+
+def _frequent_words(least: int):
+    def words(packed: pa.Table) -> pa.Table:
         lang, count = packed["lang"].combine_chunks().dictionary_encode(), packed["count"].to_numpy()
-        data = [pa.decompress(d.as_buffer(), n, "zstd", asbytes=True) for d, n in zip(packed["data"], packed["size"].to_pylist(), strict=True)]
-        a = np.concatenate([np.frombuffer(d, "<u4", n) for d, n in zip(data, count, strict=True)]).astype(np.int64)
+        data = [_unpack(d, n) for d, n in zip(packed["data"], packed["size"].to_pylist(), strict=True)]
+        times = np.concatenate([_numbers(d, n, "<u4")[0] for d, n in zip(data, count, strict=True)])
         text = b"".join(d[4 * n :] for d, n in zip(data, count, strict=True))
         ends = np.concatenate([[0], np.flatnonzero(np.frombuffer(text, np.uint8) == ord("\n")) + 1])
-        phrases = pa.LargeStringArray.from_buffers(len(a), pa.py_buffer(ends), pa.py_buffer(text)).dictionary_encode()
-        size = max(1, len(phrases.dictionary))
-        key = np.repeat(lang.indices.to_numpy().astype(np.int64), count) * size + phrases.indices.to_numpy()
+        words = pa.LargeStringArray.from_buffers(len(times), pa.py_buffer(ends), pa.py_buffer(text)).dictionary_encode()
+        rank = np.empty(len(words.dictionary), dtype=np.int64)
+        rank[pc.array_sort_indices(words.dictionary).to_numpy()] = np.arange(len(rank))
+        key = np.repeat(lang.indices.to_numpy().astype(np.int64), count) * len(rank) + rank[words.indices.to_numpy()]
         order = np.argsort(key, kind="stable")
-        key, begins = np.unique(key[order], return_index=True)
-        total = np.add.reduceat(a[order], begins) if len(key) else np.zeros(0, np.int64)
-        phrase = phrases.dictionary.take(pa.array(key % size))
-        wanted = pc.or_(pc.invert(pc.match_substring(phrase, " ")), pa.array(total >= least))
-        found = pa.table({"lang": lang.dictionary.take(pa.array(key // size)), "phrase": phrase, "a": total}).filter(wanted)
-        return found.set_column(1, "phrase", pc.utf8_slice_codeunits(found["phrase"], 0, -1).cast(pa.string()))
+        one, found = _numbered(packed, times, order, np.diff(key[order], prepend=-1) > 0, least)
+        spelt = pc.utf8_slice_codeunits(words.take(pa.array(one)).dictionary_decode(), 0, -1).cast(pa.string())
+        rest = len(found) - len(one)
+        spoken = lang.dictionary.take(pa.array(key[one] // len(rank)))
+        return found.add_column(0, "phrase", pa.chunked_array([spelt, pa.nulls(rest, spelt.type)])).add_column(
+            0, "lang", pa.chunked_array([spoken, pa.nulls(rest, spoken.type)]))
 
-    return summed
+    return words
 
 
-def _placed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, place, _, words in _read(batch.column("text")):
-            first = _pairs(rows, place)
-            at = pa.array(rows[first])
-            yield pa.record_batch({"lang": batch.column("lang").take(at), "row": batch.column("row").take(at), "place": pa.array(place[first]),
-                                   "phrase": _joined(words.take(pa.array(first)), words.take(pa.array(first + 1)))})
+def _frequent_pairs(least: int):
+    """Frequent phrases by the numbers of the two that overlap in them."""
 
+    def pairs(packed: pa.Table) -> pa.Table:
+        parts = [_numbers(_unpack(d, size), n, "<u4", "<i8", "<i8")
+                 for d, size, n in zip(packed["data"], packed["size"].to_pylist(), packed["count"].to_pylist(), strict=True)]
+        times, first, following = (np.concatenate(p) for p in zip(*parts, strict=True))
+        order = np.lexsort((following, first))
+        new = (np.diff(first[order], prepend=-1) != 0) | (np.diff(following[order], prepend=-1) != 0)
+        one, found = _numbered(packed, times, order, new, least)
+        rest = pa.nulls(len(found) - len(one), pa.int64())
+        return found.add_column(0, "next", pa.chunked_array([pa.array(following[one]), rest])).add_column(
+            0, "first", pa.chunked_array([pa.array(first[one]), rest]))
 
-def _neighbours(places: pa.Table) -> pa.Table:
-    """Merges occurrences, in order, with themselves by text and next position."""
-    places = places.sort_by([("row", "ascending"), ("place", "ascending")])
-    row, place, number = (places[c].to_numpy() for c in ("row", "place", "number"))
-    first = np.flatnonzero((row[1:] == row[:-1]) & (place[1:] == place[:-1] + 1))
-    return pa.table({"row": row[first], "place": place[first], "number": number[first], "next": number[first + 1]})
-
-
-def _stored(phrases: DataFrame) -> DataFrame:
-    """Stores phrases with a number for each, which stands for it in the occurrence relations."""
-    return save_work(phrases.withColumn("number", F.monotonically_increasing_id()))
+    return pairs
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -158,30 +220,29 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("row"))
-    buckets = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    buckets = (buckets or 0) // BUCKET_BYTES + 1
-    counted = save_work(
-        texts.select("lang", "text").mapInArrow(_counted(buckets), "bucket long, lang string, count long, size long, data binary")
-        .groupBy("bucket").applyInArrow(_summed(least), "lang string, phrase string, a long")
-    )
-    words, pairs = counted.filter(~F.contains("phrase", F.lit(" "))), counted.filter(F.contains("phrase", F.lit(" ")))
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    level = _stored(pairs)
-    found = [words.filter(F.col("a") >= least), level]
-    joined = texts.mapInArrow(_placed_pairs, "lang string, row long, place long, phrase string").join(level.drop("a"), ["lang", "phrase"])
-    for _ in range(3, longest + 1):
-        places = save_work(joined.select("row", "place", "number").sortWithinPartitions("row", "place"))
-        lot = F.pmod(F.xxhash64("row"), F.lit(places.count() // LOT + 1))
-        longer = save_work(places.groupBy(lot).applyInArrow(_neighbours, "row long, place long, number long, next long"))
-        counts = longer.groupBy("number", "next").agg(F.count("*").alias("a")).filter(F.col("a") >= least)
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    relation = save_work(texts.mapInArrow(_words(buckets), f"{RELATION}, lang string, n long"))
+    totals = relation.groupBy("lang").agg(F.sum("n").alias("n"))
+    in_buckets, numbered = F.col("bucket").isNotNull(), F.col("number").isNotNull()
+    counted = save_work(relation.filter(in_buckets).groupBy("bucket").applyInArrow(_frequent_words(least), f"lang string, phrase string, {COUNTED}"))
+    level = counted.filter(numbered).select("lang", "phrase", "a", "number")
+    found = [level]
+    for length in range(2, longest + 1):
+        places = relation.filter(~in_buckets).select("stretch", "count", "size", "data").groupBy("stretch")
+        numbers = counted.filter(~numbered).select("stretch", "bucket", "count", "data").groupBy("stretch")
+        relation = places.cogroup(numbers).applyInArrow(_longer(buckets), RELATION)
+        if length < longest:
+            relation = save_work(relation)
+        counted = relation.filter(in_buckets).groupBy("bucket").applyInArrow(_frequent_pairs(least), f"first long, next long, {COUNTED}")
+        if length < longest:
+            counted = save_work(counted)
         last = level.select(F.col("number").alias("next"), F.substring_index("phrase", " ", -1).alias("last"))
-        level = _stored(
-            counts.join(level.select("lang", "phrase", "number"), "number").join(last, "next")
-            .select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a", F.col("number").alias("first"), "next")
+        level = save_work(
+            counted.filter(numbered).select("first", "next", "a", "number")
+            .join(level.select("lang", "phrase", F.col("number").alias("first")), "first").join(last, "next")
+            .select("lang", F.concat_ws(" ", "phrase", "last").alias("phrase"), "a", "number")
         )
         found.append(level)
-        numbers = level.select(F.col("first").alias("number"), "next", F.col("number").alias("whole"))
-        joined = longer.join(numbers, ["number", "next"]).select("row", "place", F.col("whole").alias("number"))
     return reduce(DataFrame.unionByName, [f.select("lang", "phrase", "a") for f in found]), totals
 
 

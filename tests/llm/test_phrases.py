@@ -56,6 +56,27 @@ def test_equals_a_plain_count(spark):
         assert want and found(spark, rows, least=least, longest=longest, first=first) == want
 
 
+def test_phrases_counted_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "BUCKET_BYTES", 500)
+    dice = random.Random(5)
+    rows = [(dice.choice(["fr", "en"]), " ".join(dice.choice("abcde") for _ in range(90))) for _ in range(50)]
+    want = by_hand(rows, 4, 4, 2000)
+    assert len(want) > 200 and found(spark, rows, least=4) == want
+
+
+def test_stores_stretches_of_text_instead_of_single_occurrences(spark, monkeypatch):
+    stored, save = [], phrases.save_work
+
+    def noted(df):
+        saved = save(df)
+        stored.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(phrases, "save_work", noted)
+    assert found(spark, [("en", "one two three four. " * 50)] * 40)
+    assert stored and max(stored) < 40 * 50
+
+
 def test_phrases_never_cross_the_end_of_a_piece_or_text(spark):
     assert found(spark, [("en", "red. fox"), ("en", "red"), ("en", "fox")] * 40) == []
     assert [r[2] for r in found(spark, [("en", "the red\tfox")] * 40)] == ["the red fox"]
